@@ -1,0 +1,35 @@
+"""Joins against small derived tables, broadcast only after their size is checked.
+
+A derived table (frequent tests, per-group bounds, per-block offsets) is usually tiny, but nothing
+bounds it in general. `join_small` counts it first: at or below `max_rows` it is broadcast, so the
+large side is never shuffled; above, both sides shuffle on the key and adaptive execution splits
+skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest derived table (rows) that is shipped to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: list[str] | str,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join `big` with a derived table `small`, broadcasting it only if it has at most `max_rows` rows.
+
+    `small` is persisted before counting so the count and the join share one computation; if an
+    executor is lost its blocks are recomputed from lineage.
+    """
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    n = small.count()
+    if n <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
