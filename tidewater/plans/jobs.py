@@ -17,6 +17,7 @@ from tidewater.functions.geo import with_wgs84
 from tidewater.operators import cleaning as C
 from tidewater.operators import quality as Q
 from tidewater.operators import statistics as ST
+from tidewater.plans import build_sql as S
 from tidewater.plans.build import STAGES, CleanBuild, full_build
 from tidewater.sources import archive as A
 
@@ -211,3 +212,82 @@ unit_consistency = _report(Q.unit_consistency)
 def raw_unit_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw unit spelling of rows passing the filters, its standard unit, factor and rows."""
     return Q.raw_unit_spellings(full_build(spark, data_dir).removal_stages)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_RAW = "WITH " + S.chosen_ctes()
+
+# The file chosen per year.
+YEAR_FILE_SELECTION_SQL = _RAW + " SELECT year, file_name FROM chosen"
+
+# File year and dense global read rank of every chosen row.
+READ_ORDER_PROVENANCE_SQL = _RAW + """ SELECT source_file, line_no, file_year,
+  row_number() OVER (ORDER BY file_year, line_no) AS read_rank FROM raw"""
+
+# Rows kept after removing the placeholder grid reference.
+DROP_DUMMY_COORDINATES_SQL = (
+    f"SELECT source_file, line_no FROM measurements WHERE {S.keep_position(S.number('easting'), S.number('northing'))}"
+)
+
+# Rows of listed water types.
+WATER_TYPE_FILTER_SQL = (
+    f'SELECT source_file, line_no, material_type AS "Type" FROM measurements WHERE {S.keep_type("material_type")}'
+)
+
+# Rows without non-numeric units or tests.
+NON_QUANTITATIVE_FILTER_SQL = (
+    "SELECT source_file, line_no FROM measurements "
+    f"WHERE {S.keep_unit('determinand_unit')} AND {S.keep_test('determinand_definition')}"
+)
+
+# Rows of panel tests.
+ELECTROCHEMISTRY_PANEL_FILTER_SQL = (
+    'SELECT source_file, line_no, determinand_definition AS "Test" FROM measurements '
+    f"WHERE determinand_definition IN {S.in_list(rules.ELECTROCHEMISTRY_PANEL)}"
+)
+
+# Numeric results.
+PARSE_RESULTS_SQL = (
+    f"SELECT source_file, line_no, {S.number('result')} AS value FROM measurements WHERE {S.number('result')} IS NOT NULL"
+)
+
+# Parsed sample times with season and source year.
+PARSE_SAMPLE_DATES_SQL = f"""SELECT source_file, line_no, d AS "Date", {S.season('d')} AS "Season",
+  CAST(coalesce(year(d), TRY_CAST(regexp_extract(source_file, '^([0-9]{{4}})', 1) AS INTEGER)) AS BIGINT) AS "SourceYear"
+FROM (SELECT *, {S.timestamp('sample_date_time')} AS d FROM measurements)"""
+
+_STD = f"""(SELECT source_file, line_no, {S.test_alias('determinand_definition')} AS "Test",
+  {S.converted_unit('u0')} AS "Unit", {S.converted_result('u0', 'v0')} AS result
+  FROM (SELECT *, {S.spelled_unit('determinand_unit')} AS u0, {S.number('result')} AS v0 FROM measurements)
+  WHERE v0 IS NOT NULL)"""
+
+# Standardised test, unit and result of rows with a numeric result.
+STANDARDISE_UNITS_SQL = f"SELECT * FROM {_STD}"
+
+# Outlier flag of every standardised row.
+FLAG_OUTLIERS_SQL = f"""SELECT source_file, line_no, {S.outlier('"Test"', 'result')} AS outlier_flag FROM {_STD}"""
+
+# Raw rows per test over the chosen files.
+TEST_FREQUENCIES_SQL = _RAW + """ SELECT determinand_definition AS "Test", count(*) AS n FROM raw
+  WHERE determinand_definition IS NOT NULL GROUP BY 1"""
+
+# Tests found, kept and dropped at the default threshold.
+RARE_TEST_SUMMARY_SQL = _RAW + f""" SELECT count(*) AS tests_found,
+  count_if(n >= {rules.DEFAULT_MIN_TEST_COUNT}) AS tests_kept, count_if(n < {rules.DEFAULT_MIN_TEST_COUNT}) AS tests_dropped
+FROM (SELECT determinand_definition, count(*) AS n FROM raw WHERE determinand_definition IS NOT NULL GROUP BY 1)"""
+
+# Chosen rows of frequent tests.
+FREQUENT_TEST_ROWS_SQL = _RAW + f""" SELECT source_file, line_no, determinand_definition AS "Test" FROM raw
+WHERE determinand_definition IN (SELECT determinand_definition FROM raw WHERE determinand_definition IS NOT NULL
+  GROUP BY 1 HAVING count(*) >= {rules.DEFAULT_MIN_TEST_COUNT})"""
+
+# The clean tables of both modes.
+CLEAN_FULL_SQL = S.CLEAN_FULL_SQL
+CLEAN_ELECTROCHEMISTRY_SQL = S.CLEAN_ELECTROCHEMISTRY_SQL
+
+# Distinct grid pairs of the clean full-mode rows, and their conversion.
+DISTINCT_COORDINATES_SQL = S.clean_ctes() + """SELECT DISTINCT "Easting", "Northing" FROM clean
+  WHERE "Easting" IS NOT NULL AND "Northing" IS NOT NULL"""
+GRID_TO_WGS84_SQL = S.clean_ctes() + """SELECT DISTINCT "Easting", "Northing", "Latitude", "Longitude" FROM clean
+  WHERE "Easting" IS NOT NULL AND "Northing" IS NOT NULL"""
