@@ -15,11 +15,14 @@ from tidewater import rules
 from tidewater.functions import parsing as P
 from tidewater.functions.geo import with_wgs84
 from tidewater.operators import cleaning as C
+from tidewater.operators import exploration as X
+from tidewater.operators import spatial as G
 from tidewater.operators import quality as Q
 from tidewater.operators import statistics as ST
 from tidewater.plans import build_sql as S
 from tidewater.plans.build import STAGES, CleanBuild, full_build
 from tidewater.sources import archive as A
+from tidewater.sources import records as R
 
 
 def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +217,50 @@ def raw_unit_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.raw_unit_spellings(full_build(spark, data_dir).removal_stages)
 
 
+# ---------------------------------------------------------------- exploration
+
+def cross_file_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurement URIs that occur in more than one archive file."""
+    return X.cross_file_measurements(_measurements(spark, data_dir))
+
+
+def late_filed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows filed under a year other than their sample year, per (file year, sample year)."""
+    return X.late_filed_rows(full_build(spark, data_dir).raw)
+
+
+def site_coordinate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites reported at several grid positions."""
+    return X.site_coordinate_changes(full_build(spark, data_dir).raw)
+
+
+def label_variants_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites whose label is spelt in more than one way."""
+    return X.label_variants_per_site(full_build(spark, data_dir).raw)
+
+
+def grid_square_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows, sites and tests per 10 km grid square."""
+    return X.grid_square_summary(full_build(spark, data_dir).deduplicated)
+
+
+def sites_within_radius(spark: SparkSession, data_dir: str, radius_m: float = 1000.0) -> DataFrame:
+    """Pairs of clean-table sites within `radius_m` metres of each other."""
+    return G.sites_within_radius(G.site_positions(full_build(spark, data_dir).deduplicated), radius_m)
+
+
+# ---------------------------------------------------------------- raw records
+
+def encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw file: records, records that are not valid UTF-8, chosen charset."""
+    return R.encoding_audit(A.read_table(spark, data_dir, "file_records"))
+
+
+def record_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV records parsed into named text fields by each file's header."""
+    return R.record_parse(A.read_table(spark, data_dir, "file_records"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _RAW = "WITH " + S.chosen_ctes()
