@@ -8,12 +8,15 @@ tables whole and leaves execution to Spark; the only driver-side data is the lis
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import rules
 from tidewater.functions import parsing as P
 from tidewater.functions.geo import with_wgs84
+from tidewater.operators import approximate as AP
 from tidewater.operators import cleaning as C
 from tidewater.operators import exploration as X
 from tidewater.operators import spatial as G
@@ -22,7 +25,9 @@ from tidewater.operators import statistics as ST
 from tidewater.plans import build_sql as S
 from tidewater.plans.build import STAGES, CleanBuild, full_build
 from tidewater.sources import archive as A
+from tidewater.session import checkpoint_root
 from tidewater.sources import records as R
+from tidewater.streaming.test_counts import current_counts, run_test_count_stream
 
 
 def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,6 +266,33 @@ def record_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.record_parse(A.read_table(spark, data_dir, "file_records"))
 
 
+# ---------------------------------------------------------------- approximate and streaming
+
+def approx_distinct_sites_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct sites per sample year of the clean table (about 1% error)."""
+    return AP.approx_distinct_sites_per_year(full_build(spark, data_dir).clean)
+
+
+def approx_test_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p10, median and p90 per (Test, Unit) with exact row counts."""
+    return AP.approx_test_quantiles(full_build(spark, data_dir).clean)
+
+
+def stream_test_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per test counted by a restartable stream over the archive's measurement rows.
+
+    Stream progress and output live under the session's shared checkpoint folder, in a subfolder
+    keyed by the data folder, so running it again continues instead of recounting.
+    """
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    base = f"{checkpoint_root(spark)}/stream_test_counts/{key}"
+    archive = A.read_table(spark, data_dir, "archive_files")
+    run_test_count_stream(
+        spark, data_dir, archive, f"{base}/checkpoint", f"{base}/counts", file_glob="measurements.parquet"
+    )
+    return current_counts(spark, f"{base}/counts")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _RAW = "WITH " + S.chosen_ctes()
@@ -315,7 +347,7 @@ STANDARDISE_UNITS_SQL = f"SELECT * FROM {_STD}"
 # Outlier flag of every standardised row.
 FLAG_OUTLIERS_SQL = f"""SELECT source_file, line_no, {S.outlier('"Test"', 'result')} AS outlier_flag FROM {_STD}"""
 
-# Raw rows per test over the chosen files.
+# Raw rows per test over the chosen files (also the final state of the counting stream).
 TEST_FREQUENCIES_SQL = _RAW + """ SELECT determinand_definition AS "Test", count(*) AS n FROM raw
   WHERE determinand_definition IS NOT NULL GROUP BY 1"""
 
@@ -338,3 +370,4 @@ DISTINCT_COORDINATES_SQL = S.clean_ctes() + """SELECT DISTINCT "Easting", "North
   WHERE "Easting" IS NOT NULL AND "Northing" IS NOT NULL"""
 GRID_TO_WGS84_SQL = S.clean_ctes() + """SELECT DISTINCT "Easting", "Northing", "Latitude", "Longitude" FROM clean
   WHERE "Easting" IS NOT NULL AND "Northing" IS NOT NULL"""
+STREAM_TEST_COUNTS_SQL = TEST_FREQUENCIES_SQL

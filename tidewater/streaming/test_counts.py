@@ -1,0 +1,71 @@
+"""Raw row counts per test, maintained while archive rows arrive as a stream.
+
+The archive's Parquet folder is read with Structured Streaming; each micro-batch keeps only rows
+of the chosen files and updates a running count per test in the state store. Progress and state
+live in a checkpoint folder, and each micro-batch's updated counts are written to a folder named
+by its batch id (overwritten if the batch is replayed), so a stopped job restarts where it left
+off without counting a row twice. The current count of a test is its value in the latest batch
+that updated it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidewater.sources.archive import chosen_files
+
+
+def _counts_stream(
+    spark: SparkSession, source_folder: str, file_glob: str | None, file_names: list[str], max_files_per_trigger: int
+):
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    sample = spark.read
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+        sample = sample.option("pathGlobFilter", file_glob)
+    rows = reader.schema(sample.parquet(source_folder).schema).parquet(source_folder)
+    return (
+        rows.where(F.col("source_file").isin(file_names) & F.col("determinand_definition").isNotNull())
+        .groupBy(F.col("determinand_definition").alias("Test"))
+        .agg(F.count("*").alias("n"))
+    )
+
+
+def run_test_count_stream(
+    spark: SparkSession,
+    source_folder: str,
+    archive_files: DataFrame,
+    checkpoint_dir: str,
+    output_dir: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int = 1,
+) -> None:
+    """Process every measurement row available now, then stop; rerunning picks up only new files.
+
+    `source_folder` is watched for Parquet files of measurement rows (only names matching
+    `file_glob`, if given).
+    """
+    names = [name for _, name in chosen_files(archive_files)]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+
+    query = (
+        _counts_stream(spark, source_folder, file_glob, names, max_files_per_trigger)
+        .writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Latest count per test across all written micro-batches (Test, n).
+
+    Batch folders are discovered as the partition column `batch_id`.
+    """
+    batches = spark.read.parquet(output_dir)
+    return batches.groupBy("Test").agg(F.max_by("n", "batch_id").alias("n"))
