@@ -19,6 +19,7 @@ from tidewater.functions.geo import with_wgs84
 from tidewater.operators import approximate as AP
 from tidewater.operators import cleaning as C
 from tidewater.operators import exploration as X
+from tidewater.operators import models as M
 from tidewater.operators import spatial as G
 from tidewater.operators import quality as Q
 from tidewater.operators import statistics as ST
@@ -293,6 +294,28 @@ def stream_test_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_counts(spark, f"{base}/counts")
 
 
+# ---------------------------------------------------------------- models
+
+def site_position_clustering(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+    """Regional clusters of clean-table sites by grid position (k-means)."""
+    return M.site_position_clustering(G.site_positions(full_build(spark, data_dir).deduplicated), k)
+
+
+def result_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean row scored against its site, test, unit and season baseline."""
+    return M.result_anomaly_scores(full_build(spark, data_dir).clean)
+
+
+def missing_unit_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted units for rows that pass the filters without a unit."""
+    return M.missing_unit_inference(full_build(spark, data_dir).removal_stages)
+
+
+def monthly_mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-year monthly mean forecasts per site, test and unit."""
+    return M.monthly_mean_forecast(full_build(spark, data_dir).clean)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _RAW = "WITH " + S.chosen_ctes()
