@@ -316,6 +316,21 @@ def monthly_mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.monthly_mean_forecast(full_build(spark, data_dir).clean)
 
 
+# ---------------------------------------------------------------- whole run
+
+def write_report_set(spark: SparkSession, data_dir: str, mode: str = "full") -> DataFrame:
+    """Run a build and write the clean table and all reports; returns the written tables and rows.
+
+    Output goes under the session's shared checkpoint folder, in a subfolder keyed by the data
+    folder, replacing the previous run's output.
+    """
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    from tidewater.plans.build import BuildOptions
+    from tidewater.plans.report_set import run_build
+
+    return run_build(spark, data_dir, f"{checkpoint_root(spark)}/report_set/{key}", BuildOptions(mode=mode))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _RAW = "WITH " + S.chosen_ctes()
