@@ -94,7 +94,7 @@ def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
 
 
 def test_cleaning_plan_has_no_python_and_one_row_shuffle(spark, small_dir):
-    plan = full_build(spark, small_dir).clean._jdf.queryExecution().executedPlan().toString()
+    plan = full_build(spark, small_dir).deduplicated._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("hashpartitioning(Date") == 1
 

@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from tidewater import rules
 
-# Any Unicode white space, plus the ASCII separators that str.strip() also removes.
-_WS = r"[\s\x1c-\x1f]"
-_STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
-
-# White space, then an optionally signed decimal with an optional exponent or a signed infinity
-# (captured), then white space.
-_NUMBER_PATTERN = (
-    rf"(?U)^{_WS}*([+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    rf"|[iI][nN][fF](?:[iI][nN][iI][tT][yY])?)){_WS}*$"
+# White space as str.strip() sees it: Unicode spaces, line and paragraph separators, tabs and the
+# ASCII information separators.
+WHITE_SPACE = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Characters a decimal number with exponent can consist of, and the spellings of infinity.
+_NUMBER_CHARS = "0123456789+-.eE"
+_INFINITIES = ("inf", "+inf", "infinity", "+infinity")
+_NEG_INFINITIES = ("-inf", "-infinity")
+
 # ISO-like sample times: date, 'T' or space, time with optional fraction, optional zone suffix.
 _TIMESTAMP_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)"
@@ -36,7 +38,7 @@ def as_column(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (tabs, no-break spaces, ...)."""
-    return F.regexp_replace(as_column(c), _STRIP_PATTERN, "")
+    return F.btrim(as_column(c), F.lit(WHITE_SPACE))
 
 
 def null_if_token(c: Column | str, tokens: tuple[str, ...] = rules.NULL_TOKENS) -> Column:
@@ -50,10 +52,18 @@ def parse_number(c: Column | str) -> Column:
 
     Accepts signed decimals with optional exponent and signed infinities ('inf', 'Infinity'),
     after stripping white space. Rejects what a lenient cast would take: 'NaN', '1d', '0x1p3',
-    '1,250', '<0.5'. NaN can therefore never come out. One regex extraction, then a cast.
+    '1,250', '<0.5'. NaN can therefore never come out. Text made only of digits, signs, points and
+    exponent letters is cast (the cast rejects malformed arrangements such as '1-2' or '1e'); no
+    regular expression runs per row.
     """
-    text = F.regexp_extract(as_column(c), _NUMBER_PATTERN, 1)
-    return F.when(text != F.lit(""), text.try_cast("double"))
+    text = strip_space(c)
+    plain = (F.translate(text, _NUMBER_CHARS, "") == F.lit("")) & (text != F.lit(""))
+    lowered = F.lower(text)
+    return (
+        F.when(plain, text.try_cast("double"))
+        .when(lowered.isin(*_INFINITIES), F.lit(float("inf")))
+        .when(lowered.isin(*_NEG_INFINITIES), F.lit(float("-inf")))
+    )
 
 
 def parse_sample_time(c: Column | str) -> Column:

@@ -8,6 +8,8 @@ except the test-frequency count (a partially aggregated count per test) and the
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,10 +64,14 @@ def is_water_type(
     water_types: tuple[str, ...] = rules.WATER_TYPES,
     excluded_patterns: tuple[str, ...] = rules.EXCLUDED_TYPE_PATTERNS,
 ) -> Column:
-    """A listed water type (exact text) that matches no excluded non-water pattern; null is False."""
-    t = P.as_column(type_col)
-    excluded = F.coalesce(t.rlike(type_exclusion_regex(excluded_patterns)), F.lit(False))
-    return F.coalesce(~excluded & t.isin(*water_types), F.lit(False))
+    """A listed water type (exact text) that matches no excluded non-water pattern; null is False.
+
+    A kept type must equal a listed type, so the exclusion patterns are tested once per listed
+    type when the plan is built, and each row needs only a set lookup.
+    """
+    pattern = re.compile(type_exclusion_regex(excluded_patterns))
+    allowed = [w for w in water_types if not pattern.search(w)]
+    return F.coalesce(P.as_column(type_col).isin(*allowed), F.lit(False))
 
 
 def is_quantitative_unit(unit: Column | str = "Unit", units: tuple[str, ...] = rules.NON_QUANTITATIVE_UNITS) -> Column:

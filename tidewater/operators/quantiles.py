@@ -24,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import join_small
+from tidewater.operators.joins import BROADCAST_MAX_ROWS
 
 DEFAULT_BUCKETS = 32
 
@@ -62,7 +62,12 @@ def exact_quantiles(
     # Cut points: approximate quantiles of each group's distinct values.
     cut_probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.groupBy(*keys).agg(F.percentile_approx("_v", cut_probs, 2000).alias("_cuts"))
-    counts = join_small(counts, cuts, keys, "inner")
+    cuts = cuts.persist(StorageLevel.MEMORY_AND_DISK)
+    # One count bounds both derived tables: cuts has a row per group, offsets at most `buckets`.
+    n_groups = cuts.count()
+    if n_groups <= BROADCAST_MAX_ROWS:
+        cuts = F.broadcast(cuts)
+    counts = counts.join(cuts, keys, "inner")
     counts = counts.withColumn("_b", F.size(F.filter("_cuts", lambda x: x < F.col("_v")))).drop("_cuts")
 
     per_bucket = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
@@ -73,7 +78,9 @@ def exact_quantiles(
         (F.sum("_bc").over(by_group.orderBy("_b")) - F.col("_bc")).alias("_off"),
         F.sum("_bc").over(by_group).alias("n"),
     )
-    ranked = join_small(counts, offsets, [*keys, "_b"], "inner")
+    if n_groups * buckets <= BROADCAST_MAX_ROWS:
+        offsets = F.broadcast(offsets)
+    ranked = counts.join(offsets, [*keys, "_b"], "inner")
     within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranked.withColumn("_hi", F.col("_off") + F.sum("_c").over(within)).withColumn(
         "_lo", F.col("_hi") - F.col("_c")

@@ -24,6 +24,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,8 +142,12 @@ class CleanBuild:
 
     @cached_property
     def clean_with_grid(self) -> DataFrame:
-        """The clean rows with Latitude and Longitude, still carrying Easting, Northing and provenance."""
-        return with_wgs84(self.deduplicated)
+        """The clean rows with Latitude and Longitude, still carrying Easting, Northing and provenance.
+
+        Kept (memory, then disk) once computed: every report of a session reads this table, so the
+        cleaning runs once; lost blocks are recomputed from the plan.
+        """
+        return with_wgs84(self.deduplicated).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def clean(self) -> DataFrame:

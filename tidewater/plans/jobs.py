@@ -160,7 +160,7 @@ def _electro():
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed by each cleaning stage, in build order."""
     b = full_build(spark, data_dir)
-    return Q.filter_funnel(b.removal_stages, b.deduplicated, STAGES)
+    return Q.filter_funnel(b.removal_stages, b.clean_with_grid, STAGES)
 
 
 def file_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def file_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of a full build as metric and value pairs."""
     b = full_build(spark, data_dir)
-    return Q.run_audit(b.removal_stages, b.staged, b.deduplicated, b.clean)
+    return Q.run_audit(b.removal_stages, b.staged, b.clean_with_grid, b.clean)
 
 
 def run_result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def run_result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct grid pairs of the clean rows."""
-    d = full_build(spark, data_dir).deduplicated
+    d = full_build(spark, data_dir).clean_with_grid
     return d.where(F.col("Easting").isNotNull() & F.col("Northing").isNotNull()).select("Easting", "Northing").distinct()
 
 
@@ -247,12 +247,12 @@ def label_variants_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_square_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows, sites and tests per 10 km grid square."""
-    return X.grid_square_summary(full_build(spark, data_dir).deduplicated)
+    return X.grid_square_summary(full_build(spark, data_dir).clean_with_grid)
 
 
 def sites_within_radius(spark: SparkSession, data_dir: str, radius_m: float = 1000.0) -> DataFrame:
     """Pairs of clean-table sites within `radius_m` metres of each other."""
-    return G.sites_within_radius(G.site_positions(full_build(spark, data_dir).deduplicated), radius_m)
+    return G.sites_within_radius(G.site_positions(full_build(spark, data_dir).clean_with_grid), radius_m)
 
 
 # ---------------------------------------------------------------- raw records
@@ -298,7 +298,7 @@ def stream_test_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_position_clustering(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """Regional clusters of clean-table sites by grid position (k-means)."""
-    return M.site_position_clustering(G.site_positions(full_build(spark, data_dir).deduplicated), k)
+    return M.site_position_clustering(G.site_positions(full_build(spark, data_dir).clean_with_grid), k)
 
 
 def result_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:

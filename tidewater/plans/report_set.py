@@ -92,8 +92,8 @@ def write_report_set(
     if sw.save_log:
         reports.update(
             file_retention=Q.file_retention(build.removal_stages, build.choice),
-            filter_funnel=Q.filter_funnel(build.removal_stages, build.deduplicated, STAGES),
-            run_audit=Q.run_audit(build.removal_stages, build.staged, build.deduplicated, with_grid),
+            filter_funnel=Q.filter_funnel(build.removal_stages, with_grid, STAGES),
+            run_audit=Q.run_audit(build.removal_stages, build.staged, with_grid, with_grid),
             run_result_summary=Q.run_result_summary(build.raw, build.staged, public),
         )
     for name, df in reports.items():

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +18,23 @@ from tidewater import rules
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table `name` of a data folder."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table `name` of a data folder, spread over the cluster if its scan is narrow."""
+    return spread_narrow_scan(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Redistribute rows round-robin when the scan has fewer splits than the cluster has cores.
+
+    A large archive scans as thousands of splits and is returned unchanged: no shuffle, and every
+    filter and column selection reaches the Parquet scan. A table stored as a few small row groups
+    would otherwise run every per-row rule in one task, so it is spread and kept (memory, then
+    disk) for the session's jobs; filters then run after the spread, on all cores. Lost blocks are
+    recomputed from the file.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def listing_from_folder(spark: SparkSession, folder: str) -> DataFrame:
