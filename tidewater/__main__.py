@@ -1,6 +1,6 @@
 """Command line: build the clean table and reports from a folder of archive tables.
 
-    python -m tidewater --data-dir DATA --output-dir OUT [--mode full|electrochemistry]
+    python -m tidewater --data-dir DATA --output-dir OUT [--csv] [--mode full|electrochemistry]
         [--min-test-count 50] [--years 2000-2025] [--no-stats] [--no-qa] [--no-log]
         [--no-csv] [--no-parquet] [--master local[8]]
 """
@@ -22,6 +22,7 @@ def _years(text: str) -> tuple[int, ...]:
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="tidewater", description=__doc__.splitlines()[0])
     ap.add_argument("--data-dir", required=True, help="folder with measurements and archive_files tables")
+    ap.add_argument("--csv", action="store_true", help="the data folder holds the yearly CSV files themselves")
     ap.add_argument("--output-dir", required=True, help="folder for the clean table and reports")
     ap.add_argument("--mode", default="full", choices=["full", "electrochemistry"])
     ap.add_argument("--min-test-count", type=int, default=50)
@@ -38,7 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     options = BuildOptions(args.mode, args.years, args.min_test_count, not args.no_outlier_flag)
     switches = ReportSwitches(not args.no_csv, not args.no_parquet, not args.no_stats, not args.no_qa, not args.no_log)
-    run_build(spark, args.data_dir, args.output_dir, options, switches).orderBy("table").show(100, truncate=False)
+    result = run_build(spark, args.data_dir, args.output_dir, options, switches, csv_folder=args.csv)
+    result.orderBy("table").show(100, truncate=False)
 
 
 if __name__ == "__main__":

@@ -88,8 +88,18 @@ class CleanBuild:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, options: BuildOptions | None = None) -> CleanBuild:
+        """A build over the `measurements` and `archive_files` Parquet tables of a folder."""
         return cls(read_table(spark, data_dir, "measurements"), read_table(spark, data_dir, "archive_files"), options)
 
+    @classmethod
+    def from_csv_folder(cls, spark: SparkSession, folder: str, options: BuildOptions | None = None) -> CleanBuild:
+        """A build straight over a folder of yearly CSV exports."""
+        from tidewater.sources.csv_archive import read_csv_archive
+
+        years = (options or BuildOptions()).years
+        measurements, listing = read_csv_archive(spark, folder, years)
+        return cls(measurements, listing, options)
+
     # ------------------------------------------------------------ inputs
 
     @cached_property

@@ -115,6 +115,11 @@ def run_build(
     output_dir: str,
     options: BuildOptions | None = None,
     switches: ReportSwitches | None = None,
+    csv_folder: bool = False,
 ) -> DataFrame:
-    """Build from the tables of `data_dir` and write everything under `output_dir`."""
-    return write_report_set(CleanBuild.from_folder(spark, data_dir, options), output_dir, switches)
+    """Build from `data_dir` and write everything under `output_dir`.
+
+    `data_dir` holds the archive tables, or with `csv_folder` the yearly CSV files themselves.
+    """
+    build = (CleanBuild.from_csv_folder if csv_folder else CleanBuild.from_folder)(spark, data_dir, options)
+    return write_report_set(build, output_dir, switches)
