@@ -2,8 +2,8 @@
 
 These look at the raw archive (or the clean table) for the irregularities that decide what the
 build keeps: identifiers filed twice, samples filed under a later year, sites that move or are
-spelt several ways. Every list aggregated per key is first reduced to distinct values, so its
-length is bounded by the number of files, positions or spellings, never by rows.
+spelt several ways. Lists per key are sets combined map-side, so their length is bounded by the
+number of files or spellings, never by rows.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from tidewater.plans import build_sql as S
 def cross_file_measurements(measurements: DataFrame) -> DataFrame:
     """Measurement URIs found in two or more files: n_files, sorted file list, total rows."""
     rows = measurements.where(F.col("measurement_uri").isNotNull())
-    per_file = rows.groupBy("measurement_uri", "source_file").agg(F.count("*").alias("_n"))
-    per_uri = per_file.groupBy("measurement_uri").agg(
-        F.count("*").alias("n_files"),
-        F.array_join(F.array_sort(F.collect_list("source_file")), ", ").alias("files"),
-        F.sum("_n").alias("n_rows"),
+    per_uri = rows.groupBy("measurement_uri").agg(
+        F.array_sort(F.collect_set("source_file")).alias("_files"), F.count("*").alias("n_rows")
     )
-    return per_uri.where(F.col("n_files") >= 2)
+    return per_uri.select(
+        "measurement_uri", F.size("_files").cast("long").alias("n_files"),
+        F.array_join("_files", ", ").alias("files"), "n_rows",
+    ).where(F.col("n_files") >= 2)
 
 
 def late_filed_rows(raw: DataFrame) -> DataFrame:
@@ -54,12 +54,10 @@ def site_coordinate_changes(raw: DataFrame) -> DataFrame:
 
 def label_variants_per_site(raw: DataFrame) -> DataFrame:
     """Site codes with two or more distinct label spellings, listed sorted and joined with ' | '."""
-    pairs = (
-        raw.where(F.col("sampling_point_notation").isNotNull() & F.col("sampling_point_label").isNotNull())
-        .select(F.col("sampling_point_notation").alias("notation"), F.col("sampling_point_label").alias("label"))
-        .distinct()
+    rows = raw.where(F.col("sampling_point_notation").isNotNull() & F.col("sampling_point_label").isNotNull())
+    per_site = rows.groupBy(F.col("sampling_point_notation").alias("notation")).agg(
+        F.array_sort(F.collect_set("sampling_point_label")).alias("_labels")
     )
-    per_site = pairs.groupBy("notation").agg(F.array_sort(F.collect_list("label")).alias("_labels"))
     return per_site.select(
         "notation", F.size("_labels").cast("long").alias("n_labels"), F.array_join("_labels", " | ").alias("labels")
     ).where(F.col("n_labels") >= 2)

@@ -7,7 +7,7 @@ Quantiles are exact (see `quantiles.exact_quantiles`); moments are ordinary part
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater import rules
@@ -128,21 +128,25 @@ def outlier_summary(clean: DataFrame) -> DataFrame:
 def multi_unit_tests(clean: DataFrame) -> DataFrame:
     """Tests with two or more distinct units: the units sorted by code point and joined, and their number.
 
-    Distinct (Test, Unit) pairs are found first, so the per-test list holds units, not rows.
+    The unit set per test is combined map-side, so it holds units, not rows.
     """
-    pairs = _non_null(clean, "Test", "Unit").select("Test", "Unit").distinct()
-    per_test = pairs.groupBy("Test").agg(F.array_sort(F.collect_list("Unit")).alias("_units"))
+    rows = _non_null(clean, "Test", "Unit")
+    per_test = rows.groupBy("Test").agg(F.array_sort(F.collect_set("Unit")).alias("_units"))
     return per_test.select(
         "Test", F.array_join("_units", ", ").alias("Units"), F.size("_units").cast("long").alias("n_units")
     ).where(F.col("n_units") > 1)
 
 
 def type_mix_per_year(clean: DataFrame) -> DataFrame:
-    """Per (SourceYear, Type): rows and their share of all clean rows of that year."""
-    per_type = clean.where(F.col("Type").isNotNull()).groupBy("SourceYear", "Type").agg(F.count("*").alias("rows"))
-    per_year = clean.groupBy("SourceYear").agg(F.count("*").alias("_year_rows"))
-    return per_type.join(per_year, "SourceYear").select(
-        "SourceYear", "Type", "rows", (F.lit(100.0) * F.col("rows") / F.col("_year_rows")).alias("pct")
+    """Per (SourceYear, Type): rows and their share of all clean rows of that year.
+
+    One pass over the rows; year totals are a window over the small per-(year, type) counts.
+    """
+    per_type = clean.groupBy("SourceYear", "Type").agg(F.count("*").alias("rows"))
+    year_rows = F.sum("rows").over(Window.partitionBy("SourceYear"))
+    return (
+        per_type.select("SourceYear", "Type", "rows", (F.lit(100.0) * F.col("rows") / year_rows).alias("pct"))
+        .where(F.col("Type").isNotNull())
     )
 
 
