@@ -129,3 +129,15 @@ def test_season_grid(spark):
 
     got = {r["Season"]: r["count"] for r in seasonal_stats(build(spark, [{}]).clean).collect()}
     assert got == {"Winter": 1, "Spring": 0, "Summer": 0, "Autumn": 0}
+
+
+def test_missing_required_column_fails_early(spark):
+    m = measurement_rows(spark, [{}]).drop("determinand_unit")
+    with pytest.raises(ValueError, match="determinand_unit"):
+        CleanBuild(m, archive(spark, ["2020.csv"]), BuildOptions(min_test_count=0)).clean
+
+
+def test_missing_coordinates_give_null_positions(spark):
+    m = measurement_rows(spark, [{}]).drop("easting", "northing")
+    rows = CleanBuild(m, archive(spark, ["2020.csv"]), BuildOptions(min_test_count=0)).clean.collect()
+    assert len(rows) == 1 and rows[0]["Latitude"] is None

@@ -20,14 +20,27 @@ from tidewater.operators.joins import join_small
 
 PROVENANCE = ("source_file", "line_no", "file_year")
 
+# Raw columns a build cannot do without; grid coordinates are optional (null position when absent).
+REQUIRED_COLUMNS = (
+    "sampling_point_label", "sample_date_time", "material_type", "determinand_definition", "determinand_unit",
+    "result", "source_file", "line_no",
+)
+
 
 def shape_rows(raw: DataFrame) -> DataFrame:
     """Keep the build's columns under their public names and parse coordinates and sample time.
 
     Adds `Season` and `SourceYear` (the sample's year, else the file's). The raw result stays text
     in `result_text` until the unit rules run. Columns the build neither keeps nor drops (such as
-    `sampling_point_region`) pass through after the known ones.
+    `sampling_point_region`) pass through after the known ones. Raises ValueError when a required
+    column is missing; missing coordinates give null positions.
     """
+    missing = [c for c in REQUIRED_COLUMNS if c not in raw.columns]
+    if missing:
+        raise ValueError(f"measurement rows lack required columns: {', '.join(missing)}")
+    for c in ("easting", "northing"):
+        if c not in raw.columns:
+            raw = raw.withColumn(c, F.lit(None).cast("string"))
     known = set(rules.KEPT_COLUMNS) | set(rules.DROPPED_COLUMNS) | set(PROVENANCE)
     extra = [c for c in raw.columns if c not in known]
     shaped = raw.select(

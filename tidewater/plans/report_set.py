@@ -33,6 +33,22 @@ def _write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
+def _sorted_report(name: str, df: DataFrame) -> DataFrame:
+    """Order a small report for reading: by its keys, seasons in calendar order, unit lists by size."""
+    if name == "seasonal_stats":
+        return ST.sort_seasonal(df)
+    if name == "multi_unit_tests":
+        return df.orderBy(F.desc("n_units"), "Test")
+    if name.startswith("top_"):
+        return df.orderBy(F.desc("rows"), df.columns[0])
+    keys = {
+        "test_statistics": ["Test", "Unit"], "type_test_stats": ["Type", "Test"], "rows_per_year": ["SourceYear"],
+        "outlier_summary": ["Test", "Type"], "unit_consistency": ["Test"], "file_retention": ["year"],
+        "filter_funnel": ["step"],
+    }.get(name)
+    return df.orderBy(*[F.col(f"`{k}`") for k in keys]) if keys else df
+
+
 def write_report_set(
     build: CleanBuild, output_dir: str, switches: ReportSwitches | None = None
 ) -> DataFrame:
@@ -97,7 +113,7 @@ def write_report_set(
             run_result_summary=Q.run_result_summary(build.raw, build.staged, public),
         )
     for name, df in reports.items():
-        _write_parquet(df, path(name))
+        _write_parquet(_sorted_report(name, df), path(name))
         written.append((name, path(name)))
 
     listing = spark.createDataFrame(written, "table string, path string")
