@@ -20,8 +20,7 @@ converted per row with no join.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -64,13 +63,12 @@ class BuildOptions:
     years: tuple[int, ...] = rules.DEFAULT_YEARS
     min_test_count: int = rules.DEFAULT_MIN_TEST_COUNT
     flag_outliers: bool = True
-    extra: dict = field(default_factory=dict)
 
     def normalised(self) -> BuildOptions:
         mode = self.mode.strip().lower()
         if mode not in rules.MODES:
             raise ValueError(f"mode must be 'full' or 'electrochemistry', got {self.mode!r}")
-        return BuildOptions(mode, tuple(self.years), self.min_test_count, self.flag_outliers, self.extra)
+        return BuildOptions(mode, tuple(self.years), self.min_test_count, self.flag_outliers)
 
 
 class CleanBuild:
@@ -180,7 +178,6 @@ class CleanBuild:
         Stage 7 (duplicates) needs the deduplication and is counted from `deduplicated`.
         """
         df = self.shaped
-        test_ok: Column
         if self.options.mode == "electrochemistry":
             df = df.withColumn("_test_ok", C.is_panel_test())
         elif self.uses_frequency_filter:
@@ -214,7 +211,3 @@ def clean_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_electrochemistry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table of an electrochemistry-mode build with default settings."""
     return electrochemistry_build(spark, data_dir).clean
-
-
-def years_of(choice: Iterable[tuple[int, str]]) -> list[int]:
-    return [y for y, _ in choice]
