@@ -63,9 +63,12 @@ def exact_quantiles(
     cut_probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.groupBy(*keys).agg(F.percentile_approx("_v", cut_probs, 2000).alias("_cuts"))
     cuts = cuts.persist(StorageLevel.MEMORY_AND_DISK)
-    # One count bounds both derived tables: cuts has a row per group, offsets at most `buckets`.
+    # One count bounds both derived tables: cuts has a row of `buckets - 1` cut points per group,
+    # offsets at most `buckets` rows per group. Both are broadcast only while groups x buckets
+    # stays within the broadcast row budget; beyond it they join by shuffle.
     n_groups = cuts.count()
-    if n_groups <= BROADCAST_MAX_ROWS:
+    small = n_groups * buckets <= BROADCAST_MAX_ROWS
+    if small:
         cuts = F.broadcast(cuts)
     counts = counts.join(cuts, keys, "inner")
     counts = counts.withColumn("_b", F.size(F.filter("_cuts", lambda x: x < F.col("_v")))).drop("_cuts")
@@ -78,7 +81,7 @@ def exact_quantiles(
         (F.sum("_bc").over(by_group.orderBy("_b")) - F.col("_bc")).alias("_off"),
         F.sum("_bc").over(by_group).alias("n"),
     )
-    if n_groups * buckets <= BROADCAST_MAX_ROWS:
+    if small:
         offsets = F.broadcast(offsets)
     ranked = counts.join(offsets, [*keys, "_b"], "inner")
     within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
