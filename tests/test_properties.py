@@ -103,3 +103,19 @@ def test_cleaning_plan_has_no_python_and_one_row_shuffle(spark, small_dir):
 def test_neighbour_pairs_are_unordered_and_distinct(spark, small_dir, name):
     pairs = getattr(jobs, name)(spark, small_dir)
     assert pairs.where(F.col("site_a") >= F.col("site_b")).count() == 0
+
+
+def test_shuffle_joins_give_the_same_results_as_broadcasts(spark, small_dir, monkeypatch):
+    from tidewater.operators import joins, quantiles
+
+    broadcast = sorted(jobs.test_statistics(spark, small_dir).collect())
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", -1)
+    monkeypatch.setattr(quantiles, "BROADCAST_MAX_ROWS", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sorted(jobs.test_statistics(spark, small_dir).collect())
+        plan = full_build(spark, small_dir).staged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastExchange" not in plan
+    assert shuffled == broadcast

@@ -21,15 +21,16 @@ def join_small(
     small: DataFrame,
     on: list[str] | str,
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join `big` with a derived table `small`, broadcasting it only if it has at most `max_rows` rows.
 
     `small` is persisted before counting so the count and the join share one computation; if an
     executor is lost its blocks are recomputed from lineage.
     """
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
     n = small.count()
-    if n <= max_rows:
+    if n <= limit:
         small = F.broadcast(small)
     return big.join(small, on, how)
