@@ -24,7 +24,7 @@ from tidewater.operators import spatial as G
 from tidewater.operators import quality as Q
 from tidewater.operators import statistics as ST
 from tidewater.plans import build_sql as S
-from tidewater.plans.build import STAGES, CleanBuild, full_build
+from tidewater.plans.build import STAGES, BuildOptions, CleanBuild, full_build
 from tidewater.sources import archive as A
 from tidewater.session import checkpoint_root
 from tidewater.sources import records as R
@@ -148,13 +148,7 @@ def clean_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_electrochemistry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table of an electrochemistry-mode build."""
-    return CleanBuild.from_folder(spark, data_dir, _electro()).clean
-
-
-def _electro():
-    from tidewater.plans.build import BuildOptions
-
-    return BuildOptions(mode="electrochemistry")
+    return CleanBuild.from_folder(spark, data_dir, BuildOptions(mode="electrochemistry")).clean
 
 
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,7 +319,6 @@ def write_report_set(spark: SparkSession, data_dir: str, mode: str = "full") ->
     folder, replacing the previous run's output.
     """
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    from tidewater.plans.build import BuildOptions
     from tidewater.plans.report_set import run_build
 
     return run_build(spark, data_dir, f"{checkpoint_root(spark)}/report_set/{key}", BuildOptions(mode=mode))
