@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 from tidewater import rules
 
 
+# Tables with one row per archive file: small and fixed, never worth spreading.
+LISTING_TABLES = ("archive_files",)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table `name` of a data folder, spread over the cluster if its scan is narrow."""
-    return spread_narrow_scan(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    """Read one Parquet table `name` of a data folder; row tables are spread if their scan is narrow."""
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return df if name in LISTING_TABLES else spread_narrow_scan(df)
 
 
 def spread_narrow_scan(df: DataFrame) -> DataFrame:
