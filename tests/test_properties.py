@@ -119,3 +119,19 @@ def test_shuffle_joins_give_the_same_results_as_broadcasts(spark, small_dir, mon
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastExchange" not in plan
     assert shuffled == broadcast
+
+
+def test_read_ranks_across_many_blocks_match_a_global_ranking(spark, small_dir):
+    from pyspark.sql import Window
+
+    from tidewater.sources import archive as A
+
+    m = A.read_table(spark, small_dir, "measurements")
+    files = A.read_table(spark, small_dir, "archive_files")
+    blocked = A.read_order_provenance(m, files, lines_per_block=7)
+    whole = A.chosen_rows(m, A.chosen_files(files)).select(
+        "source_file", "line_no", F.row_number().over(Window.orderBy("file_year", "line_no")).alias("want")
+    )
+    joined = blocked.join(whole, ["source_file", "line_no"])
+    assert joined.count() == whole.count()
+    assert joined.where(F.col("read_rank") != F.col("want")).count() == 0
