@@ -12,7 +12,7 @@ def spark():
     session = build_session(
         "local[4]",
         app_name="tidewater-tests",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": ckpt},
+        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": ckpt, "spark.driver.memory": "6g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -169,6 +169,12 @@ class CleanBuild:
             "Latitude", "Longitude", "source_file", "line_no", "file_year",
         )
 
+    def release(self) -> None:
+        """Drop the tables this build keeps in executor storage (the clean table, frequent tests)."""
+        for name in ("clean_with_grid", "frequent"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     # ------------------------------------------------------------ accounting
 
     @cached_property
