@@ -170,10 +170,9 @@ class CleanBuild:
         )
 
     def release(self) -> None:
-        """Drop the tables this build keeps in executor storage (the clean table, frequent tests)."""
-        for name in ("clean_with_grid", "frequent"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
+        """Drop the clean table this build keeps in executor storage (for long-lived sessions)."""
+        if "clean_with_grid" in self.__dict__:
+            self.__dict__["clean_with_grid"].unpersist()
 
     # ------------------------------------------------------------ accounting
 
