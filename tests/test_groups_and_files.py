@@ -141,3 +141,11 @@ def test_missing_coordinates_give_null_positions(spark):
     m = measurement_rows(spark, [{}]).drop("easting", "northing")
     rows = CleanBuild(m, archive(spark, ["2020.csv"]), BuildOptions(min_test_count=0)).clean.collect()
     assert len(rows) == 1 and rows[0]["Latitude"] is None
+
+
+def test_report_set_fails_when_nothing_survives(spark, scratch):
+    from tidewater.plans.report_set import write_report_set
+
+    b = build(spark, [{"material_type": "SOIL"}])
+    with pytest.raises(ValueError, match="no row survived"):
+        write_report_set(b, f"{scratch}/out")

@@ -115,3 +115,49 @@ def test_report_set_writes_every_table(spark, small_dir):
 
 def test_reference_sql_helper_runs(small_dir):
     assert len(duckdb_frame("SELECT count(*) AS n FROM measurements", small_dir)) == 1
+
+
+def test_forecast_matches_a_brute_force_computation(spark, small_dir):
+    import numpy as np
+
+    clean = jobs.clean_full(spark, small_dir).select("`Sampling Point`", "Test", "Unit", "Date", "result").toPandas()
+    clean = clean.dropna(subset=["Sampling Point", "Test", "Unit", "Date"])
+    clean["year"] = clean["Date"].dt.year
+    clean["month"] = clean["Date"].dt.month
+    keys = ["Sampling Point", "Test", "Unit"]
+    monthly = clean.groupby(keys + ["year", "month"])["result"].mean().rename("m").reset_index()
+    annual = monthly.groupby(keys + ["year"])["m"].mean().rename("a").reset_index()
+    want = {}
+    for key, g in annual.groupby(keys):
+        x, y = g["year"].astype(float).to_numpy(), g["a"].to_numpy()
+        slope = float(np.cov(x, y, ddof=1)[0, 1] / np.var(x, ddof=1)) if len(x) > 1 and np.var(x) > 0 else 0.0
+        last = int(g["year"].max())
+        for month, mg in monthly.merge(g[keys].drop_duplicates(), on=keys).groupby("month"):
+            want[(*key, last + 1, month)] = mg["m"].mean() + slope * (last + 1 - mg["year"].mean())
+    got = {(r["Sampling Point"], r["Test"], r["Unit"], r["forecast_month"].year, r["forecast_month"].month): r["forecast_mean"]
+           for r in jobs.monthly_mean_forecast(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert abs(got[k] - v) <= 1e-6 * max(1.0, abs(v)), k
+
+
+def test_anomaly_scores_match_a_brute_force_computation(spark, small_dir):
+    rows = jobs.clean_full(spark, small_dir).where(F.col("Test").isNotNull() & F.col("Unit").isNotNull())
+    pdf = rows.select("`Sampling Point`", "Test", "Unit", "Season", "result", "source_file", "line_no").toPandas()
+    pdf["season"] = pdf["Season"].fillna("Undated")
+    site = pdf.groupby(["Sampling Point", "Test", "Unit", "season"], dropna=False)["result"].agg(["count", "mean", "std"])
+    test = pdf.groupby(["Test", "Unit", "season"])["result"].agg(["count", "mean", "std"])
+    got = {(r["source_file"], r["line_no"]): r["score"] for r in jobs.result_anomaly_model(spark, small_dir).collect()}
+    for r in pdf.itertuples(index=False):
+        s = site.loc[(r[0], r.Test, r.Unit, r.season)] if isinstance(r[0], str) else None
+        t = test.loc[(r.Test, r.Unit, r.season)]
+        if s is not None and s["count"] >= 5 and s["std"] > 0:
+            want = (r.result - s["mean"]) / s["std"]
+        elif t["count"] >= 5 and t["std"] > 0:
+            want = (r.result - t["mean"]) / t["std"]
+        else:
+            want = None
+        score = got[(r.source_file, r.line_no)]
+        assert (score is None) == (want is None)
+        if want is not None:
+            assert abs(score - want) <= 1e-6 * max(1.0, abs(want))
