@@ -78,25 +78,39 @@ class CleanBuild:
     `clean` is the analysis-ready table.
     """
 
-    def __init__(self, measurements: DataFrame, archive_files: DataFrame, options: BuildOptions | None = None):
+    def __init__(
+        self,
+        measurements: DataFrame,
+        archive_files: DataFrame,
+        options: BuildOptions | None = None,
+        keep_clean: bool = True,
+    ):
+        """`keep_clean` keeps the clean table in executor storage for the reports of a session; a
+        run that writes the table and reads it back (the report writer) turns it off."""
+        self.keep_clean = keep_clean
         self.options = (options or BuildOptions()).normalised()
         self.choice = chosen_files(archive_files, self.options.years)
         self.archive_files = archive_files
         self.measurements = measurements
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, options: BuildOptions | None = None) -> CleanBuild:
+    def from_folder(
+        cls, spark: SparkSession, data_dir: str, options: BuildOptions | None = None, keep_clean: bool = True
+    ) -> CleanBuild:
         """A build over the `measurements` and `archive_files` Parquet tables of a folder."""
-        return cls(read_table(spark, data_dir, "measurements"), read_table(spark, data_dir, "archive_files"), options)
+        m, files = read_table(spark, data_dir, "measurements"), read_table(spark, data_dir, "archive_files")
+        return cls(m, files, options, keep_clean)
 
     @classmethod
-    def from_csv_folder(cls, spark: SparkSession, folder: str, options: BuildOptions | None = None) -> CleanBuild:
+    def from_csv_folder(
+        cls, spark: SparkSession, folder: str, options: BuildOptions | None = None, keep_clean: bool = True
+    ) -> CleanBuild:
         """A build straight over a folder of yearly CSV exports."""
         from tidewater.sources.csv_archive import read_csv_archive
 
         years = (options or BuildOptions()).years
         measurements, listing = read_csv_archive(spark, folder, years)
-        return cls(measurements, listing, options)
+        return cls(measurements, listing, options, keep_clean)
 
     # ------------------------------------------------------------ inputs
 
@@ -152,10 +166,11 @@ class CleanBuild:
     def clean_with_grid(self) -> DataFrame:
         """The clean rows with Latitude and Longitude, still carrying Easting, Northing and provenance.
 
-        Kept (memory, then disk) once computed: every report of a session reads this table, so the
-        cleaning runs once; lost blocks are recomputed from the plan.
+        With `keep_clean`, kept (memory, then disk) once computed: every report of a session reads
+        this table, so the cleaning runs once; lost blocks are recomputed from the plan.
         """
-        return with_wgs84(self.deduplicated).persist(StorageLevel.MEMORY_AND_DISK)
+        df = with_wgs84(self.deduplicated)
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.keep_clean else df
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -137,5 +137,8 @@ def run_build(
 
     `data_dir` holds the archive tables, or with `csv_folder` the yearly CSV files themselves.
     """
-    build = (CleanBuild.from_csv_folder if csv_folder else CleanBuild.from_folder)(spark, data_dir, options)
+    # The writer materialises the clean table as Parquet, so the build need not also keep it.
+    build = (CleanBuild.from_csv_folder if csv_folder else CleanBuild.from_folder)(
+        spark, data_dir, options, keep_clean=False
+    )
     return write_report_set(build, output_dir, switches)
