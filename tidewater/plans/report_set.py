@@ -1,9 +1,10 @@
 """Run a whole build and write its clean table and every report, each behind its switch.
 
-The clean table is written first (CSV and zstd Parquet, replacing earlier output). All reports
-then read the written Parquet table, not the build's plan, so the expensive cleaning runs once and
-every report's lineage starts at durable storage: a lost executor recomputes from the written
-table, never from the raw archive. Outputs are folders named `<table>_<mode>` under `output_dir`.
+The clean table is written first, once, as zstd Parquet (public columns plus the grid reference),
+and exported as CSV from that copy. All reports then read the written table, not the build's plan,
+so the expensive cleaning runs once and every report's lineage starts at durable storage: a lost
+executor recomputes from the written table, never from the raw archive. Outputs are folders named
+`<table>_<mode>` under `output_dir`, replacing earlier output.
 """
 
 from __future__ import annotations
@@ -20,7 +21,11 @@ from tidewater.plans.build import STAGES, BuildOptions, CleanBuild
 
 @dataclass(frozen=True)
 class ReportSwitches:
-    """Which outputs to write: clean table formats, statistics, QA tables and the audit log tables."""
+    """Which outputs to write: clean table formats, statistics, QA tables and the audit log tables.
+
+    The Parquet clean table is always written because every report reads it; `write_parquet` only
+    decides whether it is listed as an output.
+    """
 
     write_csv: bool = True
     write_parquet: bool = True
@@ -64,16 +69,17 @@ def write_report_set(
     def path(name: str) -> str:
         return f"{out}/{name}_{mode}"
 
+    # The clean table is written once, as Parquet with the grid reference kept beside latitude and
+    # longitude; every report and the CSV export read that copy.
     clean_path = path("clean")
-    _write_parquet(build.clean_with_grid, f"{out}/_clean_with_grid_{mode}")
-    with_grid = spark.read.parquet(f"{out}/_clean_with_grid_{mode}")
+    public_columns = build.clean.columns
+    _write_parquet(build.clean_with_grid.select(*[F.col(f"`{c}`") for c in public_columns], "Easting", "Northing"),
+                   clean_path)
+    with_grid = spark.read.parquet(clean_path)
     if with_grid.isEmpty():
         raise ValueError("no row survived the cleaning filters; check the input files and mode")
-    public = with_grid.select(*build.clean.columns)
-    written: list[tuple[str, str]] = []
-    if sw.write_parquet:
-        _write_parquet(public, clean_path)
-        written.append(("clean", clean_path))
+    public = with_grid.select(*[F.col(f"`{c}`") for c in public_columns])
+    written: list[tuple[str, str]] = [("clean", clean_path)] if sw.write_parquet else []
     if sw.write_csv:
         (
             public.write.mode("overwrite")
