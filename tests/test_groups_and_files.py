@@ -83,7 +83,7 @@ def test_header_only_file_has_zero_retention(spark):
     from tidewater.operators.quality import file_retention
 
     b = build(spark, [{"source_file": "2020.csv"}], files=("2019.csv", "2020.csv"))
-    got = {r["file_name"]: (r["raw_rows"], r["pct_kept"]) for r in file_retention(b.removal_stages, b.choice).collect()}
+    got = {r["file_name"]: (r["raw_rows"], r["pct_kept"]) for r in file_retention(b.stage_counts, b.choice).collect()}
     assert got["2019.csv"] == (0, 0.0) and got["2020.csv"] == (1, 100.0)
 
 

@@ -146,66 +146,84 @@ def conversion_catalog(spark) -> DataFrame:
 
 # ---------------------------------------------------------------- row accounting
 
-def file_retention(removal_stages: DataFrame, choice: list[tuple[int, str]]) -> DataFrame:
+def stage_counts(removal_stages: DataFrame) -> DataFrame:
+    """Rows per (file, removal stage) in one pass over the raw rows: the basis of all row accounting.
+
+    Columns: source_file, removed_at (0 = kept), rows, and for kept rows the late re-checks
+    (late_type: not a water type; late_null: no numeric result), which a complete first pass
+    leaves at 0. The table has at most files x stages rows.
+    """
+    from tidewater.operators.cleaning import has_result, is_water_type
+
+    kept = F.col("removed_at") == 0
+    return removal_stages.groupBy("source_file", "removed_at").agg(
+        F.count("*").alias("rows"),
+        F.count_if(kept & ~is_water_type()).alias("late_type"),
+        F.count_if(kept & ~has_result()).alias("late_null"),
+    )
+
+
+def _totals(counts: DataFrame, n_stages: int) -> DataFrame:
+    """One row from the stage counts: raw rows, rows removed per stage 1..n-1, kept rows, late checks."""
+    return counts.agg(
+        F.sum("rows").alias("raw"),
+        *[F.coalesce(F.sum(F.when(F.col("removed_at") == i, F.col("rows"))), F.lit(0)).alias(f"s{i}")
+          for i in range(1, n_stages)],
+        F.coalesce(F.sum(F.when(F.col("removed_at") == 0, F.col("rows"))), F.lit(0)).alias("kept"),
+        F.sum("late_type").alias("late_type_removals"),
+        F.sum("late_null").alias("late_null_results"),
+    )
+
+
+def file_retention(counts: DataFrame, choice: list[tuple[int, str]]) -> DataFrame:
     """Per chosen file: raw rows, rows passing every filter before deduplication, removed, pct kept."""
-    spark = removal_stages.sparkSession
+    spark = counts.sparkSession
     files = spark.createDataFrame(choice, "year int, file_name string")
-    per_file = removal_stages.groupBy(F.col("source_file").alias("file_name")).agg(
-        F.count("*").alias("raw_rows"), F.count_if(F.col("removed_at") == 0).alias("clean_rows")
+    per_file = counts.groupBy(F.col("source_file").alias("file_name")).agg(
+        F.sum("rows").alias("raw_rows"),
+        F.coalesce(F.sum(F.when(F.col("removed_at") == 0, F.col("rows"))), F.lit(0)).alias("clean_rows"),
     )
     joined = files.join(per_file, "file_name", "left").fillna(0, ["raw_rows", "clean_rows"])
     return joined.select(
-        "year", "file_name", "raw_rows", "clean_rows",
-        (F.col("raw_rows") - F.col("clean_rows")).alias("removed"),
+        "year", "file_name", F.col("raw_rows").cast("long").alias("raw_rows"),
+        F.col("clean_rows").cast("long").alias("clean_rows"),
+        (F.col("raw_rows") - F.col("clean_rows")).cast("long").alias("removed"),
         F.when(F.col("raw_rows") > 0, F.lit(100.0) * F.col("clean_rows") / F.col("raw_rows"))
         .otherwise(F.lit(0.0)).alias("pct_kept"),
     )
 
 
-def _stage_counts(removal_stages: DataFrame, deduplicated: DataFrame, n_stages: int) -> DataFrame:
-    """One row: raw count, rows removed at each stage 1..n-1, and the deduplicated count."""
-    counts = removal_stages.agg(
-        F.count("*").alias("raw"),
-        *[F.count_if(F.col("removed_at") == i).alias(f"s{i}") for i in range(1, n_stages)],
-        F.count_if(F.col("removed_at") == 0).alias("kept"),
-    )
-    return _attach_one_row(counts, deduplicated.agg(F.count("*").alias("final")))
-
-
-def filter_funnel(removal_stages: DataFrame, deduplicated: DataFrame, stages: tuple[str, ...]) -> DataFrame:
-    """One row per stage, in build order: rows_in, rows_removed, rows_out."""
-    row = _stage_counts(removal_stages, deduplicated, len(stages)).withColumn(
-        f"s{len(stages)}", F.col("kept") - F.col("final")
+def filter_funnel(counts: DataFrame, clean: DataFrame, stages: tuple[str, ...]) -> DataFrame:
+    """One row per stage, in build order: rows_in, rows_removed, rows_out (duplicates last)."""
+    n = len(stages)
+    row = _attach_one_row(_totals(counts, n), clean.agg(F.count("*").alias("final"))).withColumn(
+        f"s{n}", F.col("kept") - F.col("final")
     )
     items = []
     before = F.col("raw")
     for i, name in enumerate(stages, start=1):
         removed = F.col(f"s{i}")
-        items.append(F.struct(F.lit(i).alias("step"), F.lit(name).alias("stage"), before.alias("rows_in"),
-                              removed.alias("rows_removed"), (before - removed).alias("rows_out")))
+        items.append(F.struct(F.lit(i).alias("step"), F.lit(name).alias("stage"), before.cast("long").alias("rows_in"),
+                              removed.cast("long").alias("rows_removed"), (before - removed).cast("long").alias("rows_out")))
         before = before - removed
     return row.select(F.inline(F.array(*items)))
 
 
-def run_audit(removal_stages: DataFrame, staged: DataFrame, deduplicated: DataFrame, clean: DataFrame) -> DataFrame:
+def run_audit(counts: DataFrame, clean_with_grid: DataFrame, n_stages: int) -> DataFrame:
     """Totals of one build as (metric, value) pairs.
 
-    The late checks repeat the type and result checks on the combined pre-deduplication rows, so a
+    The late checks repeat the type and result checks on the rows that passed the filters, so a
     complete first pass shows 0 for them.
     """
-    from tidewater.operators.cleaning import is_water_type
-
-    raw = removal_stages.agg(F.count("*").alias("raw_rows"))
-    pre = staged.agg(
-        F.count("*").alias("rows_before_dedup"),
-        F.count_if(~is_water_type()).alias("late_type_removals"),
-        F.count_if(F.col("result").isNull()).alias("late_null_results"),
+    totals = _totals(counts, n_stages).select(
+        F.col("raw").alias("raw_rows"), F.col("kept").alias("rows_before_dedup"),
+        "late_type_removals", "late_null_results",
     )
-    pairs = deduplicated.where(F.col("Easting").isNotNull() & F.col("Northing").isNotNull()).select(
+    pairs = clean_with_grid.where(F.col("Easting").isNotNull() & F.col("Northing").isNotNull()).select(
         "Easting", "Northing"
     ).distinct().agg(F.count("*").alias("coordinate_pairs_converted"))
-    post = clean.agg(F.count("*").alias("clean_rows"), F.count("Latitude").alias("rows_with_coordinates"))
-    row = _attach_one_row(_attach_one_row(_attach_one_row(raw, pre), pairs), post).withColumn(
+    post = clean_with_grid.agg(F.count("*").alias("clean_rows"), F.count("Latitude").alias("rows_with_coordinates"))
+    row = _attach_one_row(_attach_one_row(totals, pairs), post).withColumn(
         "duplicates_removed", F.col("rows_before_dedup") - F.col("clean_rows")
     )
     names = ["raw_rows", "rows_before_dedup", "late_type_removals", "late_null_results", "duplicates_removed",
@@ -214,15 +232,12 @@ def run_audit(removal_stages: DataFrame, staged: DataFrame, deduplicated: DataFr
     return row.select(F.inline(items))
 
 
-def run_result_summary(raw: DataFrame, staged: DataFrame, clean: DataFrame) -> DataFrame:
+def run_result_summary(counts: DataFrame, clean: DataFrame, n_stages: int) -> DataFrame:
     """One-row data-quality summary of a run, as the build returns it."""
-    totals = _attach_one_row(
-        raw.agg(F.count("*").alias("total_raw_rows")), staged.agg(F.count("*").alias("_before"))
-    )
-    row = _attach_one_row(totals, _overview_row(clean))
+    row = _attach_one_row(_totals(counts, n_stages), _overview_row(clean))
     return row.select(
-        F.col("total_rows").alias("final_rows"), "total_raw_rows",
-        (F.col("_before") - F.col("total_rows")).alias("duplicates_removed"),
+        F.col("total_rows").alias("final_rows"), F.col("raw").cast("long").alias("total_raw_rows"),
+        (F.col("kept") - F.col("total_rows")).cast("long").alias("duplicates_removed"),
         "unique_sampling_points", "unique_tests", "unique_types", "unique_units",
         "date_min", "date_max", "outliers_flagged", F.col("rows_with_coordinates").alias("records_with_coordinates"),
     )

@@ -191,6 +191,13 @@ class CleanBuild:
 
     # ------------------------------------------------------------ accounting
 
+    @cached_property
+    def stage_counts(self) -> DataFrame:
+        """Rows per (file, removal stage) from one pass over the raw rows; kept once computed."""
+        from tidewater.operators.quality import stage_counts
+
+        return stage_counts(self.removal_stages).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def removal_stages(self) -> DataFrame:
         """Every chosen row with `removed_at`: the first stage (1-6) that removes it, or 0 if kept.

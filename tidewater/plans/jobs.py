@@ -154,25 +154,25 @@ def clean_electrochemistry(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed by each cleaning stage, in build order."""
     b = full_build(spark, data_dir)
-    return Q.filter_funnel(b.removal_stages, b.clean_with_grid, STAGES)
+    return Q.filter_funnel(b.stage_counts, b.clean_with_grid, STAGES)
 
 
 def file_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per chosen file: raw rows, rows surviving the filters, removed and share kept."""
     b = full_build(spark, data_dir)
-    return Q.file_retention(b.removal_stages, b.choice)
+    return Q.file_retention(b.stage_counts, b.choice)
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of a full build as metric and value pairs."""
     b = full_build(spark, data_dir)
-    return Q.run_audit(b.removal_stages, b.staged, b.clean_with_grid, b.clean)
+    return Q.run_audit(b.stage_counts, b.clean_with_grid, len(STAGES))
 
 
 def run_result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row data-quality summary of a full build."""
     b = full_build(spark, data_dir)
-    return Q.run_result_summary(b.raw, b.staged, b.clean)
+    return Q.run_result_summary(b.stage_counts, b.clean, len(STAGES))
 
 
 def distinct_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,11 +112,13 @@ def write_report_set(
             conversion_catalog=Q.conversion_catalog(spark),
         )
     if sw.save_log:
+        # One pass over the raw rows gives every row count of the accounting tables.
+        counts = build.stage_counts
         reports.update(
-            file_retention=Q.file_retention(build.removal_stages, build.choice),
-            filter_funnel=Q.filter_funnel(build.removal_stages, with_grid, STAGES),
-            run_audit=Q.run_audit(build.removal_stages, build.staged, with_grid, with_grid),
-            run_result_summary=Q.run_result_summary(build.raw, build.staged, public),
+            file_retention=Q.file_retention(counts, build.choice),
+            filter_funnel=Q.filter_funnel(counts, with_grid, STAGES),
+            run_audit=Q.run_audit(counts, with_grid, len(STAGES)),
+            run_result_summary=Q.run_result_summary(counts, public, len(STAGES)),
         )
     for name, df in reports.items():
         _write_parquet(_sorted_report(name, df), path(name))
