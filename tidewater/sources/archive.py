@@ -28,16 +28,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Redistribute rows round-robin when the scan has fewer splits than the cluster has cores.
+    """Redistribute rows round-robin when the scan is far narrower than the cluster.
 
     A large archive scans as thousands of splits and is returned unchanged: no shuffle, and every
-    filter and column selection reaches the Parquet scan. A table stored as a few small row groups
-    would otherwise run every per-row rule in one task, so it is spread and kept (memory, then
-    disk) for the session's jobs; filters then run after the spread, on all cores. Lost blocks are
-    recomputed from the file.
+    filter and column selection reaches the Parquet scan. Only a scan with fewer splits than a
+    quarter of the cores is spread (so at most a quarter split per core is moved): a table stored as
+    a few small row groups would otherwise run every per-row rule in a handful of tasks. It is kept
+    (memory, then disk) for the session's jobs, and filters run after the spread, on all cores.
+    Lost blocks are recomputed from the file.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() * 4 >= cores:
         return df
     return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
 
