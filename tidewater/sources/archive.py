@@ -20,26 +20,38 @@ from tidewater import rules
 # Tables with one row per archive file: small and fixed, never worth spreading.
 LISTING_TABLES = ("archive_files",)
 
+# Largest table (bytes on storage) that is spread over all cores and kept for the session.
+SPREAD_MAX_BYTES = 1 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table `name` of a data folder; row tables are spread if their scan is narrow."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return df if name in LISTING_TABLES else spread_narrow_scan(df)
+    """Read one Parquet table `name` of a data folder; small row tables are spread over all cores."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    if name in LISTING_TABLES:
+        return df
+    return spread_small_table(df, stored_bytes(spark, path))
+
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under `path`, from file metadata only (no content is read)."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    total = files.agg(F.sum("length").alias("n")).first()["n"]
+    return int(total or 0)
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Redistribute rows round-robin when the scan is far narrower than the cluster.
 
-    A large archive scans as thousands of splits and is returned unchanged: no shuffle, and every
-    filter and column selection reaches the Parquet scan. Only a scan with fewer splits than a
-    quarter of the cores is spread (so at most a quarter split per core is moved): a table stored as
-    a few small row groups would otherwise run every per-row rule in a handful of tasks. It is kept
-    (memory, then disk) for the session's jobs, and filters run after the spread, on all cores.
-    Lost blocks are recomputed from the file.
+def spread_small_table(df: DataFrame, size_bytes: int, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Redistribute a small table round-robin over all cores and keep it for the session's jobs.
+
+    Parquet parallelism follows row groups, so a small table stored as one or a few row groups
+    would run every per-row rule in a handful of tasks. At most `max_bytes` are ever moved this
+    way; anything larger is returned unchanged (no shuffle, every filter and column selection
+    reaches the Parquet scan). A kept table is held in memory, then disk; lost blocks are
+    recomputed from the files.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 >= cores:
+    if size_bytes > max_bytes:
         return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
 
 
