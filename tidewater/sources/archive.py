@@ -33,11 +33,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_small_table(df, stored_bytes(spark, path))
 
 
+# Sizes already measured in this application, by path. The size only decides whether a table is
+# spread, never what a query returns, so a size that went stale cannot change any result.
+_SIZES: dict[tuple[str, str], int] = {}
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under `path`, from file metadata only (no content is read)."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    total = files.agg(F.sum("length").alias("n")).first()["n"]
-    return int(total or 0)
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _SIZES:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        total = files.agg(F.sum("length").alias("n")).first()["n"]
+        _SIZES[key] = int(total or 0)
+    return _SIZES[key]
 
 
 def spread_small_table(df: DataFrame, size_bytes: int, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
