@@ -4,21 +4,30 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """The same rows, computed once and kept in the folder the session names in `spark.checkpoint.dir`.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
 
-    Later steps read the files, so they neither repeat the work nor need the executors that did it.
-    With `spark.cleaner.referenceTracking.cleanCheckpoints` on, Spark deletes the files once nothing
-    refers to them. A local session without the setting gets a folder of its own; on a cluster a
-    missing setting is an error, since a machine-local folder would lose rows.
+    A local session without `spark.checkpoint.dir` gets a folder of its own; on a cluster a missing
+    setting is an error, since a machine-local folder would lose rows.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and not context.master.startswith("local["):
             raise ValueError("spark.checkpoint.dir is not set; point it at storage all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="run-"))
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the folder the session names in `spark.checkpoint.dir`.
+
+    Later steps read the files, so they neither repeat the work nor need the executors that did it.
+    With `spark.cleaner.referenceTracking.cleanCheckpoints` on, Spark deletes the files once nothing
+    refers to them.
+    """
+    shared_folder(df.sparkSession)
     return df.checkpoint()
