@@ -27,6 +27,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -45,7 +46,7 @@ STEP = 0.02
 END = 1
 
 COUNTS = pa.schema({"word": pa.int64(), "n": pa.int64()})
-PAIRS = pa.schema({"shard": pa.int64(), "words": pa.binary(), "runs": pa.binary(), "before": pa.binary(), "n": pa.binary()})
+PAIRS = pa.schema({"shard": pa.int64(), "words": pa.binary(), "runs": pa.binary(), "before": pa.binary(), "n": pa.binary(), "docs": pa.binary()})
 TRIE = pa.schema({"shard": pa.int64(), "words": pa.binary(), "totals": pa.binary(), "pairs": pa.binary(), "gains": pa.binary()})
 SCORES = pa.schema({
     "doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "words": pa.float64(), "gains": pa.float64()
@@ -75,6 +76,17 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(n)], schema=COUNTS)
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes: all last bytes, then all those before them, and so on."""
+    head = bytes([values.dtype.itemsize])
+    return head + zstandard.compress(values.view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes(), 1)
+
+
+def restored(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(f"<u{data[0]}")
+
+
 def packed(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     values = ([x.tobytes() if isinstance(x, np.ndarray) else x for x in row] for row in rows)
     return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in values], schema)
@@ -85,7 +97,7 @@ def pack_tokens(
 ) -> Iterator[pa.RecordBatch]:
     """Each batch's tokens by shard: distinct pairs with counts to train on, or every token to score.
 
-    To score, `n` holds the document ids after the tokens' places among them.
+    To score, `n` holds each token's place among the document ids in `docs`.
     """
     for batch in batches:
         word, before, doc = tokens(batch, held_out)
@@ -98,20 +110,22 @@ def pack_tokens(
             a, b = np.searchsorted(shard, [s, s + np.uint64(1)])
             w, v = word[a:b], before[a:b]
             if held_out:
-                mine, place = np.unique(doc[a:b], return_inverse=True)
-                n = np.concatenate([place.astype("<i8").astype("<u4").view(np.uint8), ids[mine].view(np.uint8)])
+                mine, n = np.unique(doc[a:b], return_inverse=True)
+                docs = ids[mine].tobytes()
+                n = n.astype(np.uint16 if len(mine) <= 2**16 else np.uint32)
             else:
                 first = np.flatnonzero(np.append(True, (w[1:] != w[:-1]) | (v[1:] != v[:-1])))
-                n = np.diff(np.append(first, len(w))).astype(np.uint32)
+                n, docs = np.diff(np.append(first, len(w))).astype(np.uint32), None
                 w, v = w[first], v[first]
             start = np.flatnonzero(np.append(True, w[1:] != w[:-1]))
-            rows.append((int(s), w[start], np.diff(np.append(start, len(w))).astype(np.uint32), v, n))
+            runs = np.diff(np.append(start, len(w))).astype(np.uint32)
+            rows.append((int(s), *map(squeezed, (w[start], runs, v, n)), docs))
         yield packed(rows, PAIRS)
 
 
 def unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words, runs = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["runs"], np.uint32)
-    return np.repeat(words, runs), np.frombuffer(row["before"], np.uint32), np.frombuffer(row["n"], np.uint8)
+    words, runs, before, n = (restored(row[c]) for c in ("words", "runs", "before", "n"))
+    return np.repeat(words, runs), before, n
 
 
 def counts_of(words: np.ndarray, totals: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -128,7 +142,7 @@ def build_trie(
     """One shard of the model from its packed pairs."""
     parts = [unpacked(row) for row in table.to_pylist()]
     word, before = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
-    n = np.concatenate([p[2].view(np.uint32) for p in parts]).astype(np.int64)
+    n = np.concatenate([p[2] for p in parts]).astype(np.int64)
     order = np.lexsort((before, word))
     word, before = word[order], before[order]
     first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (before[1:] != before[:-1])))
@@ -158,8 +172,8 @@ def look_up(frequent: np.ndarray, counts: np.ndarray, texts: pa.Table, trie: pa.
         )
     out = []
     for row in texts.to_pylist():
-        word, before, rest = unpacked(row)
-        place, ids = rest[: 4 * len(word)].view(np.uint32), rest[4 * len(word) :].view(np.int64)
+        word, before, place = unpacked(row)
+        ids = np.frombuffer(row["docs"], np.int64)
         count, gain = np.zeros(len(word), np.int64), np.zeros(len(word))
         if model:
             rank, found = levels["words"].successor(word)
