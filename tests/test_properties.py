@@ -105,12 +105,8 @@ def test_neighbour_pairs_are_unordered_and_distinct(spark, small_dir, name):
     assert pairs.where(F.col("site_a") >= F.col("site_b")).count() == 0
 
 
-def test_shuffle_joins_give_the_same_results_as_broadcasts(spark, small_dir, monkeypatch):
-    from tidewater.operators import joins, quantiles
-
+def test_shuffle_joins_give_the_same_results_as_broadcasts(spark, small_dir):
     broadcast = sorted(jobs.test_statistics(spark, small_dir).collect())
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", -1)
-    monkeypatch.setattr(quantiles, "BROADCAST_MAX_ROWS", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         shuffled = sorted(jobs.test_statistics(spark, small_dir).collect())
@@ -135,3 +131,35 @@ def test_read_ranks_across_many_blocks_match_a_global_ranking(spark, small_dir):
     joined = blocked.join(whole, ["source_file", "line_no"])
     assert joined.count() == whole.count()
     assert joined.where(F.col("read_rank") != F.col("want")).count() == 0
+
+
+def test_quantiles_of_infinite_values_are_not_nan(spark):
+    from tidewater.operators.quantiles import exact_quantiles
+
+    values = [1.0, *[float("inf")] * 4]
+    df = spark.createDataFrame([("t", v) for v in values], "k string, v double")
+    row = exact_quantiles(df, ["k"], "v", {"p10": 0.1, "p90": 0.9}).first()
+    assert (row.p10, row.p90) == (float("inf"), float("inf"))
+
+
+def test_infinite_positions_lie_in_no_square_and_near_no_site(spark):
+    from tidewater.operators import exploration, spatial
+
+    rows = [("a", "t", 100.0, 100.0), ("b", "t", 200.0, 100.0), ("c", "t", float("inf"), 100.0)]
+    df = spark.createDataFrame(rows, "`Sampling Point` string, Test string, Easting double, Northing double")
+    assert [r.rows for r in exploration.grid_square_summary(df).collect()] == [2]
+    sites = df.selectExpr("`Sampling Point` AS site", "Easting AS easting", "Northing AS northing")
+    assert [(r.site_a, r.site_b) for r in spatial.sites_within_radius(sites).collect()] == [("a", "b")]
+
+
+def test_quality_reports_of_an_empty_table(spark, small_dir):
+    from tidewater.operators import quality
+
+    empty = jobs.clean_full(spark, small_dir).limit(0)
+    assert quality.qa_overview(empty).first().total_rows == 0
+    assert {r.n for r in quality.qa_checks(empty).collect()} == {0}
+
+
+def test_plans_read_only_what_they_need(spark, small_dir):
+    plan = jobs.rows_per_year(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryRelation" not in plan and "measurement_uri" not in plan

@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duckdb_frame
@@ -96,8 +97,44 @@ def test_clusters_cover_each_site_once(spark, small_dir):
 
 
 def test_anomaly_scores_one_row_per_clean_row(spark, small_dir):
-    clean = jobs.clean_full(spark, small_dir).where(F.col("Test").isNotNull() & F.col("Unit").isNotNull())
-    assert jobs.result_anomaly_model(spark, small_dir).count() == clean.count()
+    assert jobs.result_anomaly_model(spark, small_dir).count() == jobs.clean_full(spark, small_dir).count()
+
+
+@pytest.mark.parametrize("size", [5, 9, 14])
+def test_one_gross_error_in_a_small_group_is_found(spark, size):
+    values = [1 + i / 100 for i in range(size - 1)] + [1e6]
+    rows = [("s", "t", None, None, None, v, "f", i) for i, v in enumerate(values)]
+    rows += [("s", "u", "mg/l", "Winter", None, v, "g", i) for i, v in enumerate([*values[:-1], float("inf")])]
+    schema = ("`Sampling Point` string, Test string, Unit string, Season string, Date timestamp_ntz, result double, "
+              "source_file string, line_no long")
+    scored = M.result_anomaly_scores(spark.createDataFrame(rows, schema)).collect()
+    assert len(scored) == 2 * size
+    assert {(r.source_file, r.line_no) for r in scored if r.is_anomaly} == {("f", size - 1), ("g", size - 1)}
+
+
+def test_stream_follows_the_file_choice_as_files_arrive(spark, scratch):
+    from tidewater.streaming.running_counts import current_counts, run_test_count_stream
+
+    def counts_after(name, rows, listing):
+        df = spark.createDataFrame([(name, "t")] * rows, "source_file string, determinand_definition string")
+        df.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        run_test_count_stream(spark, f"{scratch}/in", f"{scratch}/state", f"{scratch}/out")
+        files = spark.createDataFrame([(n,) for n in listing], "file_name string")
+        return [r.n for r in current_counts(spark, f"{scratch}/out", files).collect()]
+
+    assert counts_after("2020_a.csv", 2, ["2020_a.csv"]) == [2]
+    assert counts_after("2020.csv", 1, ["2020_a.csv", "2020.csv"]) == [1]
+    assert counts_after("2021.csv", 4, ["2020_a.csv", "2020.csv", "2021.csv"]) == [5]
+
+
+def test_byte_order_mark_of_a_latin_file(spark):
+    from tidewater.sources.records import record_parse
+
+    lines = ["\ufeff@id,result".encode(), "a\u00b5,1".encode("latin-1")]
+    df = spark.createDataFrame([("f.csv", i + 1, bytearray(c)) for i, c in enumerate(lines)],
+                               "file_name string, record_no long, content binary")
+    row = record_parse(df).first()
+    assert (row.measurement_uri, row.result) == ("a\u00b5", "1")
 
 
 def test_forecast_months_are_unique_per_series(spark, small_dir):
@@ -139,25 +176,3 @@ def test_forecast_matches_a_brute_force_computation(spark, small_dir):
     assert set(got) == set(want)
     for k, v in want.items():
         assert abs(got[k] - v) <= 1e-6 * max(1.0, abs(v)), k
-
-
-def test_anomaly_scores_match_a_brute_force_computation(spark, small_dir):
-    rows = jobs.clean_full(spark, small_dir).where(F.col("Test").isNotNull() & F.col("Unit").isNotNull())
-    pdf = rows.select("`Sampling Point`", "Test", "Unit", "Season", "result", "source_file", "line_no").toPandas()
-    pdf["season"] = pdf["Season"].fillna("Undated")
-    site = pdf.groupby(["Sampling Point", "Test", "Unit", "season"], dropna=False)["result"].agg(["count", "mean", "std"])
-    test = pdf.groupby(["Test", "Unit", "season"])["result"].agg(["count", "mean", "std"])
-    got = {(r["source_file"], r["line_no"]): r["score"] for r in jobs.result_anomaly_model(spark, small_dir).collect()}
-    for r in pdf.itertuples(index=False):
-        s = site.loc[(r[0], r.Test, r.Unit, r.season)] if isinstance(r[0], str) else None
-        t = test.loc[(r.Test, r.Unit, r.season)]
-        if s is not None and s["count"] >= 5 and s["std"] > 0:
-            want = (r.result - s["mean"]) / s["std"]
-        elif t["count"] >= 5 and t["std"] > 0:
-            want = (r.result - t["mean"]) / t["std"]
-        else:
-            want = None
-        score = got[(r.source_file, r.line_no)]
-        assert (score is None) == (want is None)
-        if want is not None:
-            assert abs(score - want) <= 1e-6 * max(1.0, abs(want))

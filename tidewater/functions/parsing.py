@@ -106,3 +106,8 @@ def file_name_year(file_name: Column | str) -> Column:
 def round_half_even_4(c: Column | str) -> Column:
     """Round to four decimals, ties to even on the scaled binary value (as numpy does)."""
     return F.rint(as_column(c) * F.lit(10000.0)) / F.lit(10000.0)
+
+
+def is_finite(number: Column) -> Column:
+    """Whether a number is neither missing, NaN nor infinite."""
+    return F.coalesce(F.abs(number) < F.lit(float("inf")), F.lit(False))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tidewater import rules
 from tidewater.functions import parsing as P
 from tidewater.functions import units as U
-from tidewater.operators.joins import join_small
 
 PROVENANCE = ("source_file", "line_no", "file_year")
 
@@ -154,7 +153,7 @@ def frequent_tests(raw: DataFrame, min_test_count: int, test_col: str = "determi
 
 def keep_frequent_tests(df: DataFrame, frequent: DataFrame, test_col: str = "Test") -> DataFrame:
     """Semi-join on the frequent test names; the name table is broadcast only if its size allows."""
-    return join_small(df, frequent.withColumnRenamed("Test", test_col), test_col, "left_semi")
+    return df.join(frequent.withColumnRenamed("Test", test_col), test_col, "left_semi")
 
 
 def keep_first_per_key(

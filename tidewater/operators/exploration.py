@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import parsing as P
+from tidewater.functions.parsing import is_finite
 from tidewater.plans import build_sql as S
 
 
@@ -64,9 +65,12 @@ def label_variants_per_site(raw: DataFrame) -> DataFrame:
 
 
 def grid_square_summary(clean_with_grid: DataFrame, square_m: float = 10000.0) -> DataFrame:
-    """Rows, distinct sites and distinct tests per national-grid square (default 10 km)."""
+    """Rows, distinct sites and distinct tests per national-grid square (default 10 km).
+
+    Rows without a position, or with an infinite one, lie in no square.
+    """
     km = square_m / 1000.0
-    rows = clean_with_grid.where(F.col("Easting").isNotNull() & F.col("Northing").isNotNull()).select(
+    rows = clean_with_grid.where(is_finite(F.col("Easting")) & is_finite(F.col("Northing"))).select(
         (F.floor(F.col("Easting") / F.lit(square_m)) * F.lit(int(km))).cast("long").alias("e_km"),
         (F.floor(F.col("Northing") / F.lit(square_m)) * F.lit(int(km))).cast("long").alias("n_km"),
         F.col("`Sampling Point`").alias("site"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import parsing as P
 from tidewater.functions import units as U
-from tidewater.operators.joins import join_small
+from tidewater.functions.parsing import is_finite
 
 
 def _c(name: str) -> Column:
@@ -40,37 +40,55 @@ def site_position_clustering(positions: DataFrame, k: int = 12, seed: int = 7) -
     centres = model_out.groupBy("cluster").agg(
         F.avg("easting").alias("centre_easting"), F.avg("northing").alias("centre_northing")
     )
-    out = join_small(model_out.drop("_xy"), centres, "cluster", "inner")
+    out = model_out.drop("_xy").join(centres, "cluster")
     dist = F.sqrt(F.pow(F.col("easting") - F.col("centre_easting"), 2) + F.pow(F.col("northing") - F.col("centre_northing"), 2))
     return out.select("site", "easting", "northing", "cluster", "centre_easting", "centre_northing", dist.alias("distance_m"))
 
 
 # ---------------------------------------------------------------- anomaly scores
 
-def result_anomaly_scores(clean: DataFrame, min_rows: int = 5, threshold: float = 3.5) -> DataFrame:
-    """Score every clean row against typical levels of its site, test, unit and season.
+def _without_row(prefix: str) -> tuple[Column, Column, Column]:
+    """Count, mean and standard deviation of a group's finite results without the row at hand."""
+    counted = is_finite(F.col("result"))
+    n, mean, squares = F.col(f"{prefix}_n"), F.col(f"{prefix}_mean"), F.col(f"{prefix}_squares")
+    x = F.col("result")
+    rest_mean = mean - F.try_divide(x - mean, n - 1)
+    rest_squares = F.greatest(squares - (x - mean) * (x - rest_mean), F.lit(0.0))
+    return (
+        F.when(counted, n - 1).otherwise(n),
+        F.when(counted, rest_mean).otherwise(mean),
+        F.sqrt(F.when(counted, F.try_divide(rest_squares, n - 2)).otherwise(F.try_divide(squares, n - 1))),
+    )
+
+
+def result_anomaly_scores(clean: DataFrame, min_rows: int = 4, threshold: float = 3.5) -> DataFrame:
+    """Score every clean row against the other rows of its site, test, unit and season.
 
-    The baseline is the mean and sample standard deviation per (site, test, unit, season); groups
-    with fewer than `min_rows` rows or no spread fall back to the same test, unit and season over
-    all sites. score = (result - expected) / spread; `is_anomaly` when |score| > `threshold`.
-    Rows without a usable baseline get a null score and are not anomalies.
+    The row itself is left out of its baseline, so one gross error in a small group stands out.
+    Groups with fewer than `min_rows` other rows or no spread among them fall back to the same test,
+    unit and season over all sites. score = (result - expected) / spread; `is_anomaly` when
+    |score| > `threshold`. Infinite results never enter a baseline and are anomalies where there is one;
+    missing keys are keys of their own; rows without a usable baseline get a null score.
     """
-    season = F.coalesce(_c("Season"), F.lit("Undated")).alias("_season")
-    rows = clean.where(_c("Test").isNotNull() & _c("Unit").isNotNull()).select("*", season)
-    site_keys = ["Sampling Point", "Test", "Unit", "_season"]
-    test_keys = ["Test", "Unit", "_season"]
-    site_base = rows.groupBy(*[_c(k) for k in site_keys]).agg(
-        F.count("*").alias("_sn"), F.avg("result").alias("_smean"), F.stddev_samp("result").alias("_ssd")
-    )
-    test_base = rows.groupBy(*[_c(k) for k in test_keys]).agg(
-        F.count("*").alias("_tn"), F.avg("result").alias("_tmean"), F.stddev_samp("result").alias("_tsd")
-    )
-    scored = rows.join(site_base, site_keys, "left")
-    scored = join_small(scored, test_base, test_keys, "left")
-    use_site = (F.col("_sn") >= F.lit(min_rows)) & (F.col("_ssd") > F.lit(0.0))
-    use_test = (F.col("_tn") >= F.lit(min_rows)) & (F.col("_tsd") > F.lit(0.0))
-    expected = F.when(use_site, F.col("_smean")).when(use_test, F.col("_tmean"))
-    spread = F.when(use_site, F.col("_ssd")).when(use_test, F.col("_tsd"))
+    keys = {"_site": "Sampling Point", "_test": "Test", "_unit": "Unit", "_season": "Season"}
+    # a leading mark keeps missing keys apart from empty ones
+    rows = clean.withColumns({k: F.coalesce(F.concat(F.lit("="), _c(c)), F.lit("")) for k, c in keys.items()})
+    value = F.when(is_finite(F.col("result")), F.col("result"))
+
+    def baseline(by: list[str], prefix: str) -> DataFrame:
+        return rows.groupBy(*by).agg(
+            F.count(value).alias(f"{prefix}_n"), F.avg(value).alias(f"{prefix}_mean"),
+            (F.coalesce(F.var_pop(value), F.lit(0.0)) * F.count(value)).alias(f"{prefix}_squares"),
+        )
+
+    by_site, by_test = list(keys), [k for k in keys if k != "_site"]
+    scored = rows.join(baseline(by_site, "_s"), by_site).join(baseline(by_test, "_t"), by_test)
+    site_n, site_mean, site_spread = _without_row("_s")
+    test_n, test_mean, test_spread = _without_row("_t")
+    use_site = (site_n >= min_rows) & (site_spread > 0)
+    use_test = (test_n >= min_rows) & (test_spread > 0)
+    expected = F.when(use_site, site_mean).when(use_test, test_mean)
+    spread = F.when(use_site, site_spread).when(use_test, test_spread)
     score = (F.col("result") - expected) / spread
     return scored.select(
         _c("Sampling Point"), "Test", "Unit", "Season", "Date", "result",
@@ -124,7 +142,7 @@ def apply_unit_model(rows: DataFrame, by_magnitude: DataFrame, by_test: DataFram
     """Predict a unit for each row from its test and magnitude, falling back to the test alone."""
     m = by_magnitude.withColumnsRenamed({"unit": "_mu", "_share": "_ms"})
     t = by_test.withColumnsRenamed({"unit": "_tu", "_share": "_ts"})
-    out = join_small(join_small(rows, m, ["Test", "magnitude"], "left"), t, ["Test"], "left")
+    out = rows.join(m, ["Test", "magnitude"], "left").join(t, ["Test"], "left")
     return out.withColumns(
         {
             "predicted_unit": F.coalesce("_mu", "_tu"),

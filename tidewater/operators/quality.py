@@ -7,11 +7,12 @@ per task, then one tiny merge); nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater import rules
 from tidewater.functions import units as U
+from tidewater.functions.parsing import is_finite
 from tidewater.plans import build_sql as S
 
 
@@ -93,7 +94,7 @@ def qa_overview(clean: DataFrame) -> DataFrame:
         "total_rows", "unique_sampling_points", "unique_tests", "unique_types", "unique_units",
         F.to_date("date_min").alias("date_start"), F.to_date("date_max").alias("date_end"),
         "year_min", "year_max", "rows_with_coordinates",
-        (F.lit(100.0) * F.col("rows_with_coordinates") / F.col("total_rows")).alias("pct_with_coordinates"),
+        F.try_divide(F.lit(100.0) * F.col("rows_with_coordinates"), F.col("total_rows")).alias("pct_with_coordinates"),
     )
 
 
@@ -109,13 +110,13 @@ def qa_checks(clean: DataFrame, outlier_pct_limit: float = 5.0) -> DataFrame:
     )
 
     def pct(c: str) -> Column:
-        return F.lit(100.0) * F.col(c) / F.col("_n")
+        return F.try_divide(F.lit(100.0) * F.col(c), F.col("_n"))
 
     checks = [
         ("duplicate_keys", F.when(F.col("duplicate_keys") == 0, "PASS").otherwise("FAIL")),
         ("null_results", F.when(F.col("null_results") == 0, "PASS").otherwise("FAIL")),
         ("null_dates", F.when(F.col("null_dates") == 0, "PASS").otherwise("WARNING")),
-        ("outliers", F.when(pct("outliers") < F.lit(outlier_pct_limit), "OK").otherwise("CHECK")),
+        ("outliers", F.when(pct("outliers") >= F.lit(outlier_pct_limit), "CHECK").otherwise("OK")),
     ]
     items = F.array(
         *[F.struct(F.lit(name).alias("check"), F.col(name).alias("n"), pct(name).alias("pct"), status.alias("status"))
@@ -124,6 +125,33 @@ def qa_checks(clean: DataFrame, outlier_pct_limit: float = 5.0) -> DataFrame:
     return row.select(F.inline(items))
 
 
+def rare_test_summary(frequencies: DataFrame, min_test_count: int) -> DataFrame:
+    """Distinct tests found, kept and dropped by the frequency threshold."""
+    kept = F.col("n") >= F.lit(min_test_count) if min_test_count > 0 else F.lit(True)
+    return frequencies.agg(
+        F.count("*").alias("tests_found"), F.count_if(kept).alias("tests_kept"), F.count_if(~kept).alias("tests_dropped")
+    )
+
+
+def duplicate_conflicts(staged: DataFrame) -> DataFrame:
+    """Rows removed as duplicates whose unit or result differs from that of the row kept for their key.
+
+    `staged` holds the rows before deduplication. Results within 1e-9 of the larger size are equal, as are
+    equal infinities; a missing unit equals only a missing unit.
+    """
+    key = Window.partitionBy(*[_c(k) for k in rules.DEDUP_KEY]).orderBy("file_year", "line_no")
+    kept = F.first(F.struct("source_file", "line_no", "result", "Unit")).over(key)
+    rows = staged.withColumns({"_kept": kept, "_place": F.row_number().over(key)}).where("_place > 1")
+    x, y = F.col("result"), F.col("_kept.result")
+    same = (x == y) | (F.abs(x - y) <= 1e-9 * F.greatest(F.abs(x), F.abs(y))) & is_finite(x) & is_finite(y)
+    return rows.where(~same | ~F.col("Unit").eqNullSafe(F.col("_kept.Unit"))).select(
+        "source_file", "line_no", "Date", _c("Sampling Point").alias("sampling_point"), "Type", "Test",
+        x.alias("removed_result"), F.col("Unit").alias("removed_unit"),
+        F.col("_kept.source_file").alias("kept_source_file"), F.col("_kept.line_no").alias("kept_line_no"),
+        y.alias("kept_result"), F.col("_kept.Unit").alias("kept_unit"),
+    )
+
+
 def unit_consistency(clean: DataFrame, order: tuple[str, ...] = ("file_year", "line_no")) -> DataFrame:
     """Tests with several units, units listed in the order of their first clean row in read order."""
     rows = clean.where(_c("Test").isNotNull() & _c("Unit").isNotNull())
@@ -138,14 +166,6 @@ def unit_consistency(clean: DataFrame, order: tuple[str, ...] = ("file_year", "l
     ).where(F.col("n_units") > 1)
 
 
-def conversion_catalog(spark) -> DataFrame:
-    """The unit conversions the build applies (From, To, Factor, Rationale), from the rule set."""
-    rows = [(r.label, r.target, r.factor_text, r.rationale) for r in rules.UNIT_RULES if not r.exact or r.multiplier != 1.0]
-    return spark.createDataFrame(rows, "From string, To string, Factor string, Rationale string")
-
-
-# ---------------------------------------------------------------- row accounting
-
 def stage_counts(removal_stages: DataFrame) -> DataFrame:
     """Rows per (file, removal stage) in one pass over the raw rows: the basis of all row accounting.
 

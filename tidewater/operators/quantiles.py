@@ -20,18 +20,18 @@ midpoint (x_a + x_b) / 2 of the middle pair (the middle value for odd n).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import BROADCAST_MAX_ROWS
-
 DEFAULT_BUCKETS = 32
+# Parts into which each group's values are dealt when they meet the group's cut points.
+SALTS = 32
 
 
 def _lerp(a: Column, b: Column, t: Column) -> Column:
     diff = b - a
-    return F.when(t < F.lit(0.5), a + diff * t).otherwise(b - diff * (F.lit(1.0) - t))
+    infinite = F.lit(float("inf"))
+    return F.when((a == b) | (F.abs(a) == infinite), a).when(F.abs(b) == infinite, b).when(t < F.lit(0.5), a + diff * t).otherwise(b - diff * (F.lit(1.0) - t))
 
 
 def exact_quantiles(
@@ -52,25 +52,14 @@ def exact_quantiles(
     present = v.isNotNull()
     for c in g:
         present = present & c.isNotNull()
-    # Persisted: the cut points, the bucket offsets and the final ranking all read it, and it is
-    # much smaller than the rows (one row per distinct value of each group).
-    counts = (
-        df.where(present).groupBy(*g, v.alias("_v")).agg(F.count("*").alias("_c"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    counts = df.where(present).groupBy(*g, v.alias("_v")).agg(F.count("*").alias("_c"))
 
     # Cut points: approximate quantiles of each group's distinct values.
     cut_probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.groupBy(*keys).agg(F.percentile_approx("_v", cut_probs, 2000).alias("_cuts"))
-    cuts = cuts.persist(StorageLevel.MEMORY_AND_DISK)
-    # One count bounds both derived tables: cuts has a row of `buckets - 1` cut points per group,
-    # offsets at most `buckets` rows per group. Both are broadcast only while groups x buckets
-    # stays within the broadcast row budget; beyond it they join by shuffle.
-    n_groups = cuts.count()
-    small = n_groups * buckets <= BROADCAST_MAX_ROWS
-    if small:
-        cuts = F.broadcast(cuts)
-    counts = counts.join(cuts, keys, "inner")
+    # Every group's values meet its cut points in several parts, so that no task gets a whole group.
+    cuts = cuts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    counts = counts.withColumn("_salt", F.pmod(F.hash("_v"), F.lit(SALTS))).join(cuts, [*keys, "_salt"]).drop("_salt")
     counts = counts.withColumn("_b", F.size(F.filter("_cuts", lambda x: x < F.col("_v")))).drop("_cuts")
 
     per_bucket = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
@@ -81,8 +70,6 @@ def exact_quantiles(
         (F.sum("_bc").over(by_group.orderBy("_b")) - F.col("_bc")).alias("_off"),
         F.sum("_bc").over(by_group).alias("n"),
     )
-    if small:
-        offsets = F.broadcast(offsets)
     ranked = counts.join(offsets, [*keys, "_b"], "inner")
     within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranked.withColumn("_hi", F.col("_off") + F.sum("_c").over(within)).withColumn(

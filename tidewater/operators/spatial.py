@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.parsing import is_finite
 from tidewater.plans import build_sql as S
 
 
@@ -30,7 +31,7 @@ def site_positions(clean_with_grid: DataFrame, order: tuple[str, ...] = ("file_y
 
 def sites_within_radius(positions: DataFrame, radius_m: float = 1000.0) -> DataFrame:
     """Every unordered pair of distinct sites at most `radius_m` apart: site_a < site_b, distance_m."""
-    cells = positions.withColumns(
+    cells = positions.where(is_finite(F.col("easting")) & is_finite(F.col("northing"))).withColumns(
         {
             "_cx": F.floor(F.col("easting") / F.lit(radius_m)).cast("long"),
             "_cy": F.floor(F.col("northing") / F.lit(radius_m)).cast("long"),

@@ -23,14 +23,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import rules
 from tidewater.functions.geo import with_wgs84
 from tidewater.operators import cleaning as C
-from tidewater.operators.joins import join_small
 from tidewater.sources.archive import chosen_files, chosen_rows, read_table
 
 # Removal stages in the order the build applies them.
@@ -67,7 +65,7 @@ class BuildOptions:
     def normalised(self) -> BuildOptions:
         mode = self.mode.strip().lower()
         if mode not in rules.MODES:
-            raise ValueError(f"mode must be 'full' or 'electrochemistry', got {self.mode!r}")
+            raise ValueError(f"unknown mode {self.mode!r}; choose one of {', '.join(rules.MODES)}")
         return BuildOptions(mode, tuple(self.years), self.min_test_count, self.flag_outliers)
 
 
@@ -83,11 +81,7 @@ class CleanBuild:
         measurements: DataFrame,
         archive_files: DataFrame,
         options: BuildOptions | None = None,
-        keep_clean: bool = True,
     ):
-        """`keep_clean` keeps the clean table in executor storage for the reports of a session; a
-        run that writes the table and reads it back (the report writer) turns it off."""
-        self.keep_clean = keep_clean
         self.options = (options or BuildOptions()).normalised()
         self.choice = chosen_files(archive_files, self.options.years)
         self.archive_files = archive_files
@@ -95,22 +89,22 @@ class CleanBuild:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, data_dir: str, options: BuildOptions | None = None, keep_clean: bool = True
+        cls, spark: SparkSession, data_dir: str, options: BuildOptions | None = None
     ) -> CleanBuild:
         """A build over the `measurements` and `archive_files` Parquet tables of a folder."""
         m, files = read_table(spark, data_dir, "measurements"), read_table(spark, data_dir, "archive_files")
-        return cls(m, files, options, keep_clean)
+        return cls(m, files, options)
 
     @classmethod
     def from_csv_folder(
-        cls, spark: SparkSession, folder: str, options: BuildOptions | None = None, keep_clean: bool = True
+        cls, spark: SparkSession, folder: str, options: BuildOptions | None = None
     ) -> CleanBuild:
         """A build straight over a folder of yearly CSV exports."""
         from tidewater.sources.csv_archive import read_csv_archive
 
         years = (options or BuildOptions()).years
         measurements, listing = read_csv_archive(spark, folder, years)
-        return cls(measurements, listing, options, keep_clean)
+        return cls(measurements, listing, options)
 
     # ------------------------------------------------------------ inputs
 
@@ -164,13 +158,8 @@ class CleanBuild:
 
     @cached_property
     def clean_with_grid(self) -> DataFrame:
-        """The clean rows with Latitude and Longitude, still carrying Easting, Northing and provenance.
-
-        With `keep_clean`, kept (memory, then disk) once computed: every report of a session reads
-        this table, so the cleaning runs once; lost blocks are recomputed from the plan.
-        """
-        df = with_wgs84(self.deduplicated)
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.keep_clean else df
+        """The clean rows with Latitude and Longitude, still carrying Easting, Northing and provenance."""
+        return with_wgs84(self.deduplicated)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -184,19 +173,14 @@ class CleanBuild:
             "Latitude", "Longitude", "source_file", "line_no", "file_year",
         )
 
-    def release(self) -> None:
-        """Drop the clean table this build keeps in executor storage (for long-lived sessions)."""
-        if "clean_with_grid" in self.__dict__:
-            self.__dict__["clean_with_grid"].unpersist()
-
     # ------------------------------------------------------------ accounting
 
     @cached_property
     def stage_counts(self) -> DataFrame:
-        """Rows per (file, removal stage) from one pass over the raw rows; kept once computed."""
+        """Rows per (file, removal stage) from one pass over the raw rows."""
         from tidewater.operators.quality import stage_counts
 
-        return stage_counts(self.removal_stages).persist(StorageLevel.MEMORY_AND_DISK)
+        return stage_counts(self.removal_stages)
 
     @cached_property
     def removal_stages(self) -> DataFrame:
@@ -209,7 +193,7 @@ class CleanBuild:
             df = df.withColumn("_test_ok", C.is_panel_test())
         elif self.uses_frequency_filter:
             flags = self.frequent.withColumn("_test_ok", F.lit(True))
-            df = join_small(df, flags, "Test", "left").withColumn("_test_ok", F.coalesce("_test_ok", F.lit(False)))
+            df = df.join(flags, "Test", "left").withColumn("_test_ok", F.coalesce("_test_ok", F.lit(False)))
         else:
             df = df.withColumn("_test_ok", F.lit(True))
         test_ok = F.col("_test_ok")

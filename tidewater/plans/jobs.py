@@ -28,7 +28,7 @@ from tidewater.plans.build import STAGES, BuildOptions, CleanBuild, full_build
 from tidewater.session import checkpoint_root
 from tidewater.sources import archive as A
 from tidewater.sources import records as R
-from tidewater.streaming.test_counts import current_counts, run_test_count_stream
+from tidewater.streaming.running_counts import current_counts, run_test_count_stream
 
 
 def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +123,7 @@ def test_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rare_test_summary(spark: SparkSession, data_dir: str, min_test_count: int = rules.DEFAULT_MIN_TEST_COUNT) -> DataFrame:
     """Distinct tests found, kept and dropped by the frequency threshold."""
-    freq = C.test_frequencies(full_build(spark, data_dir).raw)
-    kept = F.col("n") >= F.lit(min_test_count) if min_test_count > 0 else F.lit(True)
-    return freq.agg(
-        F.count("*").alias("tests_found"), F.count_if(kept).alias("tests_kept"), F.count_if(~kept).alias("tests_dropped")
-    )
+    return Q.rare_test_summary(C.test_frequencies(full_build(spark, data_dir).raw), min_test_count)
 
 
 def frequent_test_rows(spark: SparkSession, data_dir: str, min_test_count: int = rules.DEFAULT_MIN_TEST_COUNT) -> DataFrame:
@@ -273,6 +269,11 @@ def approx_test_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return AP.approx_test_quantiles(full_build(spark, data_dir).clean)
 
 
+def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows removed as duplicates whose value or unit differs from the kept row's."""
+    return Q.duplicate_conflicts(full_build(spark, data_dir).staged)
+
+
 def stream_test_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows per test counted by a restartable stream over the archive's measurement rows.
 
@@ -281,11 +282,8 @@ def stream_test_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     base = f"{checkpoint_root(spark)}/stream_test_counts/{key}"
-    archive = A.read_table(spark, data_dir, "archive_files")
-    run_test_count_stream(
-        spark, data_dir, archive, f"{base}/checkpoint", f"{base}/counts", file_glob="measurements.parquet"
-    )
-    return current_counts(spark, f"{base}/counts")
+    run_test_count_stream(spark, data_dir, f"{base}/checkpoint", f"{base}/counts", file_glob="measurements.parquet")
+    return current_counts(spark, f"{base}/counts", A.read_table(spark, data_dir, "archive_files"))
 
 
 # ---------------------------------------------------------------- models

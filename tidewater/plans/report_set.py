@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators import cleaning as C
 from tidewater.operators import quality as Q
 from tidewater.operators import statistics as ST
 from tidewater.plans.build import STAGES, BuildOptions, CleanBuild
@@ -69,6 +70,11 @@ def write_report_set(
     def path(name: str) -> str:
         return f"{out}/{name}_{mode}"
 
+    # Deduplication keeps a row of every key, so the rows before it tell whether any will be left; an
+    # earlier output stays as it is if none is.
+    if build.staged.isEmpty():
+        raise ValueError("no row survived the cleaning filters; check the input files and mode")
+
     # The clean table is written once, as Parquet with the grid reference kept beside latitude and
     # longitude; every report and the CSV export read that copy.
     clean_path = path("clean")
@@ -76,8 +82,6 @@ def write_report_set(
     _write_parquet(build.clean_with_grid.select(*[F.col(f"`{c}`") for c in public_columns], "Easting", "Northing"),
                    clean_path)
     with_grid = spark.read.parquet(clean_path)
-    if with_grid.isEmpty():
-        raise ValueError("no row survived the cleaning filters; check the input files and mode")
     public = with_grid.select(*[F.col(f"`{c}`") for c in public_columns])
     written: list[tuple[str, str]] = [("clean", clean_path)] if sw.write_parquet else []
     if sw.write_csv:
@@ -109,12 +113,14 @@ def write_report_set(
             top_tests=Q.top_tests(public),
             top_units=Q.top_units(public),
             unit_consistency=Q.unit_consistency(public),
-            conversion_catalog=Q.conversion_catalog(spark),
         )
     if sw.save_log:
         # One pass over the raw rows gives every row count of the accounting tables.
-        counts = build.stage_counts
+        _write_parquet(build.stage_counts, path("stage_counts"))
+        written.append(("stage_counts", path("stage_counts")))
+        counts = spark.read.parquet(path("stage_counts"))
         reports.update(
+            rare_test_summary=Q.rare_test_summary(C.test_frequencies(build.raw), build.options.min_test_count),
             file_retention=Q.file_retention(counts, build.choice),
             filter_funnel=Q.filter_funnel(counts, with_grid, STAGES),
             run_audit=Q.run_audit(counts, with_grid, len(STAGES)),
@@ -145,8 +151,7 @@ def run_build(
 
     `data_dir` holds the archive tables, or with `csv_folder` the yearly CSV files themselves.
     """
-    # The writer materialises the clean table as Parquet, so the build need not also keep it.
     build = (CleanBuild.from_csv_folder if csv_folder else CleanBuild.from_folder)(
-        spark, data_dir, options, keep_clean=False
+        spark, data_dir, options
     )
     return write_report_set(build, output_dir, switches)

@@ -10,57 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater import rules
 
 
-# Tables with one row per archive file: small and fixed, never worth spreading.
-LISTING_TABLES = ("archive_files",)
-
-# Largest table (bytes on storage) that is spread over all cores and kept for the session.
-SPREAD_MAX_BYTES = 1 << 30
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table `name` of a data folder; small row tables are spread over all cores."""
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
-    if name in LISTING_TABLES:
-        return df
-    return spread_small_table(df, stored_bytes(spark, path))
-
-
-# Sizes already measured in this application, by path. The size only decides whether a table is
-# spread, never what a query returns, so a size that went stale cannot change any result.
-_SIZES: dict[tuple[str, str], int] = {}
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under `path`, from file metadata only (no content is read)."""
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _SIZES:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-        total = files.agg(F.sum("length").alias("n")).first()["n"]
-        _SIZES[key] = int(total or 0)
-    return _SIZES[key]
-
-
-def spread_small_table(df: DataFrame, size_bytes: int, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Redistribute a small table round-robin over all cores and keep it for the session's jobs.
-
-    Parquet parallelism follows row groups, so a small table stored as one or a few row groups
-    would run every per-row rule in a handful of tasks. At most `max_bytes` are ever moved this
-    way; anything larger is returned unchanged (no shuffle, every filter and column selection
-    reaches the Parquet scan). A kept table is held in memory, then disk; lost blocks are
-    recomputed from the files.
-    """
-    if size_bytes > max_bytes:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+    """One Parquet table `name` of a data folder."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def listing_from_folder(spark: SparkSession, folder: str) -> DataFrame:

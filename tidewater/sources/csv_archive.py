@@ -27,8 +27,6 @@ from tidewater.sources.archive import chosen_files, listing_from_folder
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
 
-# Rows per task index bits in the read position (16.7 million rows per split).
-_INDEX_BITS = 24
 # A field value that never occurs, so empty fields stay empty text until the null tokens apply.
 _NO_NULL = "\u0000\u0001"
 
@@ -58,23 +56,24 @@ def file_charsets(spark: SparkSession, paths: list[str]) -> dict[str, str]:
 
 
 def read_csv_file(spark: SparkSession, path: str, charset: str, file_name: str) -> DataFrame:
-    """One archive file as raw text columns named like the measurements table, plus provenance."""
+    """One archive file as raw text columns named like the measurements table, plus provenance.
+
+    A quoted field may hold line breaks, so a file is read by one task from start to end; its rows are
+    numbered as they come.
+    """
     raw = (
         spark.read.options(
-            header=True, quote='"', escape='"', encoding=charset, mode="PERMISSIVE", multiLine=False,
+            header=True, quote='"', escape='"', encoding=charset, mode="PERMISSIVE", multiLine=True,
             nullValue=_NO_NULL, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
             enforceSchema=False,
         )
         .csv(path)
     )
     renamed = raw.toDF(*[_column_name(c) for c in raw.columns])
-    position = (F.col("_metadata.file_block_start") * F.lit(1 << _INDEX_BITS)) + (
-        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
-    )
     return renamed.select(
         *[null_if_token(F.col(c)).alias(c) for c in renamed.columns],
         F.lit(file_name).alias("source_file"),
-        position.cast("long").alias("line_no"),
+        F.monotonically_increasing_id().alias("line_no"),
     )
 
 

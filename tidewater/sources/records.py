@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from tidewater import rules
 from tidewater.functions.parsing import null_if_token
-from tidewater.operators.joins import join_small
 
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
-BOM = "﻿"
+BOM_HEX = "EFBBBF"
 
 
 def encoding_audit(records: DataFrame) -> DataFrame:
@@ -35,9 +34,12 @@ def encoding_audit(records: DataFrame) -> DataFrame:
 def decoded_records(records: DataFrame, audit: DataFrame | None = None) -> DataFrame:
     """Records with `text`: the content decoded by the file's charset, a leading BOM removed."""
     audit = encoding_audit(records) if audit is None else audit
-    with_charset = join_small(records, audit.select("file_name", "encoding"), "file_name", "inner")
-    text = F.when(F.col("encoding") == F.lit(UTF8), F.decode("content", UTF8)).otherwise(F.decode("content", LATIN1))
-    return with_charset.withColumn("text", F.regexp_replace(text, f"^{BOM}", ""))
+    with_charset = records.join(audit.select("file_name", "encoding"), "file_name")
+    # the mark is three bytes whatever charset the rest of the file is read with
+    marked = (F.col("record_no") == 1) & (F.hex(F.substring("content", 1, 3)) == F.lit(BOM_HEX))
+    content = F.when(marked, F.substring("content", 4, 2**31 - 1)).otherwise(F.col("content"))
+    text = F.when(F.col("encoding") == F.lit(UTF8), F.decode(content, UTF8)).otherwise(F.decode(content, LATIN1))
+    return with_charset.withColumn("text", text)
 
 
 def _csv_fields(text: str, width: int):
@@ -65,7 +67,7 @@ def record_parse(records: DataFrame, max_fields: int | None = None) -> DataFrame
         F.transform(_csv_fields("text", max_fields), lambda h: F.coalesce(F.element_at(name_map, h), h)).alias("_names"),
     )
     data = decoded.where(F.col("record_no") > 1).select("file_name", "record_no", _csv_fields("text", max_fields).alias("_fields"))
-    joined = join_small(data, header_cols, "file_name", "inner")
+    joined = data.join(header_cols, "file_name")
 
     def field(col: str):
         pos = F.array_position("_names", F.lit(col))
