@@ -163,3 +163,17 @@ def test_quality_reports_of_an_empty_table(spark, small_dir):
 def test_plans_read_only_what_they_need(spark, small_dir):
     plan = jobs.rows_per_year(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "InMemoryRelation" not in plan and "measurement_uri" not in plan
+
+
+def test_duplicate_conflicts_compare_with_the_kept_row_only(spark):
+    from tidewater.operators.quality import duplicate_conflicts
+
+    inf = float("inf")
+    rows = [("a", 1, 0.5, "mg/l"), ("a", 2, 0.5, "mg/l"), ("a", 3, 0.6, "mg/l"), ("a", 4, 0.5, None),
+            ("b", 5, inf, None), ("b", 6, inf, None), ("b", 7, 1.0, None)]
+    df = spark.createDataFrame(
+        [("f", n, 2001, None, site, "river", "t", v, u) for site, n, v, u in rows],
+        "source_file string, line_no long, file_year int, Date timestamp_ntz, `Sampling Point` string, Type string, "
+        "Test string, result double, Unit string",
+    )
+    assert {(r.line_no, r.kept_line_no) for r in duplicate_conflicts(df).collect()} == {(3, 1), (4, 1), (7, 5)}
