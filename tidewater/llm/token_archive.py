@@ -17,6 +17,7 @@ gives an archive without blocks; documents without an id come first. Only the na
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -44,6 +45,8 @@ LEVEL = 3
 BLOCK_BYTES = 4_000_000
 #: Words whose ids a worker remembers; it starts afresh beyond that.
 REMEMBERED_WORDS = 1_000_000
+#: New words given to the tokenizer together.
+WORDS_AT_ONCE = 10_000
 
 LONGS = pa.list_(pa.int64())
 BLOCK_SCHEMA = pa.schema({
@@ -60,51 +63,75 @@ UNPACKED_SCHEMA = pa.schema({
 class WordEncoder:
     """Encodes batches of texts, asking the tokenizer once for each distinct word.
 
-    Right for tokenizers that drop white space and never join letters with the marks behind them, since
-    the ids of a text are then those of its words in order; a probe text shows whether that holds, and
-    whole texts are encoded if not.
+    Right for tokenizers that ignore white space and ASCII case and never join letters with the marks behind
+    them, since the ids of a text are then those of its words in order; a probe text shows whether that
+    holds, and whole texts are encoded if not.
     """
 
     def __init__(self, model: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_str(model)
-        self.words: dict[str, list[int]] = {}
-        self.by_word = True
+        suffix = json.loads(model)["model"].get("end_of_word_suffix")
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.forget()
         probe = pa.array(["It's a 1st: don't\tsplit... \n(Ünïcode) — words!!, 漢字 x_y. 2024 <|endoftext|>, 's 're"])
-        self.by_word = self.encode(probe)[0].tolist() == self.whole(probe.to_pylist())[0]
+        self.by_word = True
+        self.by_word = self.encode(probe)[0].tolist() == self.whole(probe.to_pylist())[0].tolist()
 
-    def whole(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def forget(self) -> None:
+        """Start with no words known; the ids of word k are pool[starts[k] : starts[k + 1]]."""
+        self.known: dict[str, int] = {}
+        self.pool, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def ids_of(self, words: list[str]) -> list[list[int]]:
-        """The ids of distinct words."""
-        known = self.words
-        if new := [w for w in words if w not in known]:
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known.clear()
+    def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and how many each text has."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()), sizes
+
+    def words_at_once(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As `whole`, for words of letters alone: encoded as one text, which is cut at the tokens that end words."""
+        ids, _ = self.whole([" ".join(words)])
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self.whole(words)
+
+    def learn(self, words: list[str]) -> None:
+        letters = [w for w in words if w.isalpha()]
+        others = [w for w in words if not w.isalpha()]
+        for group, encode in ((letters, self.words_at_once), (others, self.whole)):
+            for i in range(0, len(group), WORDS_AT_ONCE):
+                part = group[i : i + WORDS_AT_ONCE]
+                ids, sizes = encode(part)
+                self.known.update(zip(part, range(len(self.known), len(self.known) + len(part))))
+                self.pool = np.concatenate([self.pool, ids])
+                self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """The numbers of distinct words among those known, after learning the new ones."""
+        if new := [w for w in words if w not in self.known]:
+            if len(self.known) + len(new) > REMEMBERED_WORDS:
+                self.forget()
                 new = words
-            known.update(zip(new, self.whole(new)))
-        return [known[w] for w in words]
+            self.learn(new)
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids begin, with the end appended."""
         texts = texts.fill_null("")
-        if self.by_word:
-            spaced = pc.replace_substring_regex(texts, r"([a-z])([.,;:!?*#$%&]+)(\s|$)", r"\1 \2\3")
-            words = pc.ascii_split_whitespace(spaced)
-            first = words.offsets.to_numpy()
-            coded = words.flatten().dictionary_encode()
-            ids, index = self.ids_of(coded.dictionary.to_pylist()), coded.indices.to_numpy()
-        else:
-            ids, index = self.whole(texts.to_pylist()), np.arange(len(texts))
-            first = np.arange(len(texts) + 1)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        pool = np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())
-        taken = sizes[index]
+        if not self.by_word:
+            ids, sizes = self.whole(texts.to_pylist())
+            return ids, np.concatenate([[0], np.cumsum(sizes)])
+        spaced = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([.,;:!?*#$%&]+)(\s|$)", r"\1 \2\3")
+        words = pc.ascii_split_whitespace(spaced)
+        coded = words.flatten().dictionary_encode()
+        place = self.places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        first = self.starts[place]
+        taken = self.starts[place + 1] - first
         ends = np.cumsum(taken)
-        shift = (np.cumsum(sizes) - sizes)[index] - (ends - taken)
-        starts = np.concatenate([[0], ends])[first]
-        return pool[np.repeat(shift, taken) + np.arange(taken.sum())], starts
+        starts = np.concatenate([[0], ends])[words.offsets.to_numpy()]
+        return self.pool[np.repeat(first - (ends - taken), taken) + np.arange(taken.sum())], starts
 
 
 @lru_cache(maxsize=1)
