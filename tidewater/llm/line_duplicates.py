@@ -45,8 +45,11 @@ def segment(length: Column, i: int) -> tuple[Column, Column]:
     return size * i + F.greatest(F.lit(0), i - first_longer), size + F.when(i >= first_longer, 1).otherwise(0)
 
 
-def segment_keys(line: Column) -> tuple[Column, Column]:
-    """Keys of the line's own segments, and of the substrings that may be a segment of a repeat."""
+def segment_keys(line: Column) -> tuple[list[Column], list[Column]]:
+    """Keys of the line's own segments, and of all substrings that may be a segment of a repeat.
+
+    A repeat may have the line's own length, so the second list holds the first.
+    """
     length = F.length(line)
 
     def key(of: Column, i: int, start: Column, size: Column) -> Column:
@@ -61,19 +64,30 @@ def segment_keys(line: Column) -> tuple[Column, Column]:
             # i edits at most lie before the segment, and EDITS - i behind it
             for shift in range(max(-i, shorter - (EDITS - i)), min(i, shorter + EDITS - i) + 1):
                 probes.append(key(other, i, start + shift, size))
-    return F.array(*own), F.array(*probes)
+    return own, probes
+
+
+def different_lines(lines: DataFrame) -> DataFrame:
+    """One row per different line: its first document, how often it occurs, and its keys (none if short)."""
+    _, probes = segment_keys(F.col("line"))
+    keys = {f"key{i}": F.when(F.length("line") >= LEAST_CHARS, key) for i, key in enumerate(probes)}
+    return lines.select("doc_id", "id", *[key.alias(name) for name, key in keys.items()]).groupBy("id").agg(
+        F.min("doc_id").alias("owner"), F.count("*").alias("n"), *[F.max(name).alias(name) for name in keys]
+    )
 
 
-def repeated_pairs(lines: DataFrame) -> DataFrame:
+def repeated_pairs(lines: DataFrame, different: DataFrame) -> DataFrame:
     """Links (a, b) between the ids of different lines that are at most EDITS edits apart."""
-    long = lines.where(F.length("line") >= LEAST_CHARS)
-    own, probes = segment_keys(F.col("line"))
-    keyed = long.select("id", F.explode(F.array_distinct(F.concat(own, probes))).alias("key"))
+    names = [c for c in different.columns if c.startswith("key")]
+    keyed = different.where(F.col(names[0]).isNotNull()).select("id", F.explode(F.array_distinct(F.array(*names))).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     met = stored(keyed.join(shared.select("key"), "key", "left_semi").select("id").distinct())
-    near = stored(long.join(met, "id", "left_semi").dropDuplicates(["id"]))
-    index = near.select(F.col("id").alias("a"), F.col("line").alias("left"), F.explode(own).alias("key"))
-    probe = near.select(F.col("id").alias("b"), F.col("line").alias("right"), F.explode(F.array_distinct(probes)).alias("key"))
+    near = stored(lines.select("id", "line").join(met, "id", "left_semi").dropDuplicates(["id"]))
+    own, probes = segment_keys(F.col("line"))
+    index = near.select(F.col("id").alias("a"), F.col("line").alias("left"), F.explode(F.array(*own)).alias("key"))
+    probe = near.select(
+        F.col("id").alias("b"), F.col("line").alias("right"), F.explode(F.array_distinct(F.array(*probes))).alias("key")
+    )
     alike = F.levenshtein("left", "right", EDITS) >= 0
     return index.join(probe, (index.key == probe.key) & (F.col("a") != F.col("b")) & alike).select("a", "b").distinct()
 
@@ -84,8 +98,8 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     lines = texts.select("doc_id", F.explode(text_lines(F.col("text"))).alias("line")).select(
         "doc_id", line_id(F.col("line")).alias("id"), "line"
     )
-    owners = stored(lines.groupBy("id").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n")))
-    classes = stored(connected_components(repeated_pairs(lines.select("id", "line"))))
+    owners = stored(different_lines(lines))
+    classes = stored(connected_components(repeated_pairs(lines, owners)))
     keepers = (
         classes.join(owners, "id").groupBy("component").agg(F.min(F.struct("owner", "id")).alias("keeper"))
     )
