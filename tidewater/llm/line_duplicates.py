@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
-from tidewater.llm.storage import stored
+from tidewater.llm.storage import stored, stored_table
 
 EDITS = 1
 LEAST_CHARS = 20
@@ -45,15 +45,16 @@ def segment(length: Column, i: int) -> tuple[Column, Column]:
     return size * i + F.greatest(F.lit(0), i - first_longer), size + F.when(i >= first_longer, 1).otherwise(0)
 
 
-def segment_keys(line: Column) -> tuple[list[Column], list[Column]]:
+def segment_keys() -> tuple[list[Column], list[Column]]:
     """Keys of the line's own segments, and of all substrings that may be a segment of a repeat.
 
-    A repeat may have the line's own length, so the second list holds the first.
+    Reads the columns `line` and `length`. A repeat may have the line's own length, so the second list holds
+    the first.
     """
-    length = F.length(line)
+    length = F.col("length")
 
     def key(of: Column, i: int, start: Column, size: Column) -> Column:
-        return F.xxhash64(of, F.lit(i), F.substring(line, (start + 1).cast("int"), size.cast("int")))
+        return F.xxhash64(of, F.lit(i), F.substring("line", (start + 1).cast("int"), size.cast("int")))
 
     own = [key(length, i, *segment(length, i)) for i in range(EDITS + 1)]
     probes = []
@@ -69,8 +70,8 @@ def segment_keys(line: Column) -> tuple[list[Column], list[Column]]:
 
 def different_lines(lines: DataFrame) -> DataFrame:
     """One row per different line: its first document, how often it occurs, and its keys (none if short)."""
-    _, probes = segment_keys(F.col("line"))
-    keys = {f"key{i}": F.when(F.length("line") >= LEAST_CHARS, key) for i, key in enumerate(probes)}
+    _, probes = segment_keys()
+    keys = {f"key{i}": F.when(F.col("length") >= LEAST_CHARS, key) for i, key in enumerate(probes)}
     return lines.select("doc_id", "id", *[key.alias(name) for name, key in keys.items()]).groupBy("id").agg(
         F.min("doc_id").alias("owner"), F.count("*").alias("n"), *[F.max(name).alias(name) for name in keys]
     )
@@ -81,9 +82,11 @@ def repeated_pairs(lines: DataFrame, different: DataFrame) -> DataFrame:
     names = [c for c in different.columns if c.startswith("key")]
     keyed = different.where(F.col(names[0]).isNotNull()).select("id", F.explode(F.array_distinct(F.array(*names))).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    met = stored(keyed.join(shared.select("key"), "key", "left_semi").select("id").distinct())
-    near = stored(lines.select("id", "line").join(met, "id", "left_semi").dropDuplicates(["id"]))
-    own, probes = segment_keys(F.col("line"))
+    # both tables are written, so that the joins with them are planned by their true sizes
+    shared = stored_table(shared.select("key"))
+    met = stored_table(keyed.join(shared, "key", "left_semi").select("id").distinct())
+    near = stored(lines.select("id", "line", "length").join(met, "id", "left_semi").dropDuplicates(["id"]))
+    own, probes = segment_keys()
     index = near.select(F.col("id").alias("a"), F.col("line").alias("left"), F.explode(F.array(*own)).alias("key"))
     probe = near.select(
         F.col("id").alias("b"), F.col("line").alias("right"), F.explode(F.array_distinct(F.array(*probes))).alias("key")
@@ -96,7 +99,7 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     """One row per document: its text without repeated lines, its lines and how many were removed."""
     texts = documents.select("doc_id", "text")
     lines = texts.select("doc_id", F.explode(text_lines(F.col("text"))).alias("line")).select(
-        "doc_id", line_id(F.col("line")).alias("id"), "line"
+        "doc_id", line_id(F.col("line")).alias("id"), "line", F.length("line").alias("length")
     )
     owners = stored(different_lines(lines))
     classes = stored(connected_components(repeated_pairs(lines, owners)))
