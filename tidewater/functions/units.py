@@ -79,6 +79,12 @@ def conversion_factor(unit: Column | str, unit_rules: tuple[rules.UnitRule, ...]
     return expr.otherwise(F.lit(1.0))
 
 
+def conversion_rule(unit: Column | str, unit_rules: tuple[rules.UnitRule, ...] = rules.UNIT_RULES) -> Column:
+    """Position, from 1, of the rule that converts a respelled unit; null when none does."""
+    u = as_column(unit)
+    return F.coalesce(*[F.when(_rule_matches(u, rule), F.lit(i)) for i, rule in enumerate(unit_rules, start=1)])
+
+
 def outlier_flag(
     test: Column | str,
     result: Column | str,

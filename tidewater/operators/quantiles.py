@@ -34,6 +34,37 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
     return F.when((a == b) | (F.abs(a) == infinite), a).when(F.abs(b) == infinite, b).when(t < F.lit(0.5), a + diff * t).otherwise(b - diff * (F.lit(1.0) - t))
 
 
+def with_value_ranges(counts: DataFrame, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Adds `_b`, the number of the value range of its group in which each distinct value `_v` lies."""
+    # Cut points: approximate quantiles of each group's distinct values.
+    cut_probs = [i / buckets for i in range(1, buckets)]
+    cuts = counts.groupBy(*keys).agg(F.percentile_approx("_v", cut_probs, 2000).alias("_cuts"))
+    # Every group's values meet its cut points in several parts, so that no task gets a whole group.
+    cuts = cuts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    counts = counts.withColumn("_salt", F.pmod(F.hash("_v"), F.lit(SALTS))).join(cuts, [*keys, "_salt"]).drop("_salt")
+    return counts.withColumn("_b", F.size(F.filter("_cuts", lambda x: x < F.col("_v")))).drop("_cuts")
+
+
+def with_running_total(
+    ranged: DataFrame, keys: list[str], amount: Column, name: str, descending: bool = False
+) -> DataFrame:
+    """Adds the sum of `amount` over the group's values up to and including each one, in order of `_v`.
+
+    Sums run within value ranges and start from the total of the ranges before, so no task holds a group.
+    """
+
+    def order(c: str) -> Column:
+        return F.desc(c) if descending else F.asc(c)
+
+    by_range = Window.partitionBy(*keys).orderBy(order("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy(*keys, "_b").agg(F.sum(amount).alias("_total")).select(
+        *keys, "_b", F.sum("_total").over(by_range).alias("_start")
+    )
+    within = Window.partitionBy(*keys, "_b").orderBy(order("_v")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum(amount).over(within) + F.coalesce("_start", F.lit(0))
+    return ranged.join(starts, [*keys, "_b"]).withColumn(name, total).drop("_start")
+
+
 def exact_quantiles(
     df: DataFrame,
     group_cols: list[str],
@@ -54,13 +85,7 @@ def exact_quantiles(
         present = present & c.isNotNull()
     counts = df.where(present).groupBy(*g, v.alias("_v")).agg(F.count("*").alias("_c"))
 
-    # Cut points: approximate quantiles of each group's distinct values.
-    cut_probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.groupBy(*keys).agg(F.percentile_approx("_v", cut_probs, 2000).alias("_cuts"))
-    # Every group's values meet its cut points in several parts, so that no task gets a whole group.
-    cuts = cuts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    counts = counts.withColumn("_salt", F.pmod(F.hash("_v"), F.lit(SALTS))).join(cuts, [*keys, "_salt"]).drop("_salt")
-    counts = counts.withColumn("_b", F.size(F.filter("_cuts", lambda x: x < F.col("_v")))).drop("_cuts")
+    counts = with_value_ranges(counts, keys, buckets)
 
     per_bucket = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     by_group = Window.partitionBy(*keys)

@@ -9,6 +9,7 @@ tables whole and leaves execution to Spark; the only driver-side data is the lis
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,17 @@ from tidewater.functions import parsing as P
 from tidewater.functions.geo import with_wgs84
 from tidewater.operators import approximate as AP
 from tidewater.operators import cleaning as C
+from tidewater.operators import detection_limits as DL
 from tidewater.operators import exploration as X
 from tidewater.operators import models as M
 from tidewater.operators import quality as Q
 from tidewater.operators import spatial as G
 from tidewater.operators import statistics as ST
+from tidewater.operators import trends as TR
+from tidewater.operators.conversions import conversion_usage
 from tidewater.plans import build_sql as S
 from tidewater.plans.build import STAGES, BuildOptions, CleanBuild, full_build
+from tidewater.plans.update import create_clean_table, read_clean_table, update_clean_table
 from tidewater.session import checkpoint_root
 from tidewater.sources import archive as A
 from tidewater.sources import records as R
@@ -274,6 +279,40 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.duplicate_conflicts(full_build(spark, data_dir).staged)
 
 
+def _clean_with(spark: SparkSession, data_dir: str, **carried: str) -> DataFrame:
+    """The clean table of a full build with raw columns carried along, each under the name given."""
+    m = _measurements(spark, data_dir).withColumns({name: F.col(raw) for name, raw in carried.items()})
+    return CleanBuild(m, A.read_table(spark, data_dir, "archive_files")).clean
+
+
+def conversion_catalog_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows converted by each unit rule, with their value range before and after."""
+    return conversion_usage(_clean_with(spark, data_dir, reported_unit="determinand_unit", reported_result="result"))
+
+
+def detection_limit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles per test and unit that treat results below the detection limit as such."""
+    return DL.detection_limit_statistics(_clean_with(spark, data_dir, reported_qualifier="result_qualifier"))
+
+
+def site_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each measured quantity rises or falls over the years at every site."""
+    return TR.site_trends(full_build(spark, data_dir).clean)
+
+
+def clean_table_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table built from the files up to 2023, then updated with those of 2024 and of 2025."""
+    path = f"{checkpoint_root(spark)}/clean-table-{uuid.uuid4().hex}"
+    archive = _measurements(spark, data_dir), A.read_table(spark, data_dir, "archive_files")
+    create_clean_table(*archive, path, range(2000, 2024))
+    for year in (2024, 2025):
+        update_clean_table(*archive, path, [year])
+    return read_clean_table(spark, path).select(
+        "source_file", "line_no", "file_year", F.col("Sampling Point").alias("sampling_point"), "Type", "Date", "Test",
+        "result", "Unit", "Season", "SourceYear", "outlier_flag", "sampling_point_region", "Latitude", "Longitude", "added_in",
+    )
+
+
 def stream_test_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows per test counted by a restartable stream over the archive's measurement rows.
 
