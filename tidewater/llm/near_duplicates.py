@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
 from tidewater.llm.rows import map_rows
-from tidewater.llm.storage import stored
+from tidewater.llm.storage import stored, stored_table
 
 #: Minima in a band.
 ROWS = 7
@@ -277,5 +277,5 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents that stand for their groups, with the columns they came with."""
-    dropped = group_near_duplicates(documents, words, percent).where(~F.col("kept")).select("doc_id")
+    dropped = stored_table(group_near_duplicates(documents, words, percent).where(~F.col("kept")).select("doc_id"))
     return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)

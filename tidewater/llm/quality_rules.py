@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import stored
+from tidewater.llm.storage import stored, stored_table
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -157,5 +157,5 @@ def rate_documents(documents: DataFrame) -> DataFrame:
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The documents that pass, with the columns they came with; one without doc_id always stays."""
-    rejected = rate_documents(documents).where(~F.col("kept")).select("doc_id")
+    rejected = stored_table(rate_documents(documents).where(~F.col("kept")).select("doc_id"))
     return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
