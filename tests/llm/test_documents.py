@@ -128,7 +128,9 @@ def test_lines_within_an_edit_are_removed(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {1: "A line that several texts have.\n\nshort", 2: "own", 3: None, 4: ""}
 
 
-def test_language_model_matches_its_formulas(documents, texts):
+@pytest.mark.parametrize("shard_tokens", [language_model.SHARD_TOKENS, 100])
+def test_language_model_matches_its_formulas(documents, texts, monkeypatch, shard_tokens):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", shard_tokens)
     count, pairs, scored = {}, {}, language_model.score_documents(documents).collect()
     tokens = {i: [*(t or "").lower().split(), None] for i, t in enumerate(texts)}
     for i, mine in tokens.items():
@@ -141,6 +143,7 @@ def test_language_model_matches_its_formulas(documents, texts):
     for r in scored:
         mine = tokens[r.doc_id]
         chance = [(count.get(w, 0) + 0.1) / whole for w in mine]
+        assert r.n_known == sum(w in count for w in mine)
         assert math.isclose(r.base_score, sum(map(math.log10, chance)), rel_tol=1e-9)
         m = language_model.M
         exact = sum(

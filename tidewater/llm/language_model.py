@@ -129,7 +129,7 @@ def unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def counts_of(words: np.ndarray, totals: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Training counts of a shard's words; those of spread words are known for the whole corpus."""
+    """Training counts of words from their shard's; those of spread words are known for the whole corpus."""
     if len(frequent):
         place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
         totals = np.where(frequent[place] == words, counts[place], totals)
@@ -167,9 +167,7 @@ def look_up(frequent: np.ndarray, counts: np.ndarray, texts: pa.Table, trie: pa.
     if model:
         levels = {c: monotone.Monotone(model[c]) for c in ("words", "totals", "pairs")}
         gains = np.frombuffer(model["gains"], np.uint8)
-        known_counts = counts_of(
-            levels["words"].values(), np.diff(levels["totals"].values().astype(np.int64), prepend=0), frequent, counts
-        )
+        own = np.diff(levels["totals"].values().astype(np.int64), prepend=0)
     out = []
     for row in texts.to_pylist():
         word, before, place = unpacked(row)
@@ -177,10 +175,12 @@ def look_up(frequent: np.ndarray, counts: np.ndarray, texts: pa.Table, trie: pa.
         count, gain = np.zeros(len(word), np.int64), np.zeros(len(word))
         if model:
             rank, found = levels["words"].successor(word)
-            count[found] = known_counts[rank[found]]
+            count[found] = own[rank[found]]
             wanted = rank[found].astype(np.uint64) << np.uint64(32) | before[found]
             pair, seen = levels["pairs"].successor(wanted)
             gain[np.flatnonzero(found)[seen]] = gains[pair[seen]] * STEP
+        # a spread word may follow one that it never followed in training, so its shard need not hold it
+        count = counts_of(word, count, frequent, counts)
         # each word but the end mark is also what stands before the next token
         gain -= np.where(word == END, 0, np.log10(1 + count / M))
         sums = [np.bincount(place, x, len(ids)) for x in (count > 0, np.log10(count + 0.1), gain)]
