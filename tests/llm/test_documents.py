@@ -10,6 +10,8 @@ import os
 import random
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidewater.llm import (
@@ -152,6 +154,19 @@ def test_language_model_matches_its_formulas(documents, texts, monkeypatch, shar
         assert abs(r.score - exact) <= language_model.STEP * len(mine)
 
 
+def test_gains_of_rare_words_in_a_large_corpus_are_whole():
+    none, total = np.empty(0, np.int64), 5_000_000_000
+    batch = pa.RecordBatch.from_pylist([{"doc_id": 1, "text": "rare word", "held_out": False}])
+    train, score = (
+        pa.Table.from_batches(language_model.pack_tokens(1, none, held_out, [batch])) for held_out in (False, True)
+    )
+    trie = language_model.build_trie(none, none, total, 10, train)
+    got = language_model.look_up(none, none, score, trie).column("gains")[0].as_py()
+    m = language_model.M
+    exact = 3 * math.log10(1 + (total + 1.1) / (1.1 * m)) - 2 * math.log10(1 + 1 / m)
+    assert abs(got - exact) <= 3 * language_model.STEP
+
+
 def test_benchmark_passages_are_hit_word_by_word(spark):
     item = "What is the boiling point of sea water at ten bars, exactly?"
     rows = [(1, f"So: {item.upper()} Well."), (2, "what is the boiling point of sea water"), (3, None), (4, "a tiny item, yes")]

@@ -3,8 +3,8 @@
 The model is a trie of two levels, words and the words seen before them, cut into shards by word. A shard
 holds three Elias-Fano sequences: its words, pointers that add up their counts, and the preceding words,
 each stored relative to its word so that the whole level is sorted. Next to each pair lies the smoothed
-probability it adds, quantised to a byte. A lookup is a successor search for the word and then one for the
-preceding word within it.
+probability it adds, in whole steps of one byte each, or of two in shards where a gain exceeds 255 steps. A
+lookup is a successor search for the word and then one for the preceding word within it.
 
 Probabilities are smoothed towards the single words (Dirichlet): with c for counts in the training part,
 P(w | v) = (c(v w) + M * P(w)) / (c(v) + M) and P(w) = (c(w) + 0.1) / (N + 0.1 * (V + 1)).
@@ -152,11 +152,11 @@ def build_trie(
     rank = np.repeat(np.arange(len(words)), np.diff(np.append(start, len(word))))
     known = counts_of(words, own, frequent, counts)
     chance = (known + 0.1) / (total + 0.1 * (vocabulary + 1))
-    gain = np.log10(1 + n / (M * chance[rank]))
+    steps = np.round(np.log10(1 + n / (M * chance[rank])) / STEP)
     row = (
         table.column("shard")[0].as_py(), monotone.encode(words), monotone.encode(np.cumsum(own)),
         monotone.encode(rank.astype(np.uint64) << np.uint64(32) | before),
-        np.minimum(np.round(gain / STEP), 255).astype(np.uint8),
+        steps.astype(np.min_scalar_type(int(steps.max()))),
     )
     return pa.Table.from_batches([packed([row], TRIE)])
 
@@ -166,7 +166,7 @@ def look_up(frequent: np.ndarray, counts: np.ndarray, texts: pa.Table, trie: pa.
     model = (trie.to_pylist() or [None])[0]
     if model:
         levels = {c: monotone.Monotone(model[c]) for c in ("words", "totals", "pairs")}
-        gains = np.frombuffer(model["gains"], np.uint8)
+        gains = np.frombuffer(model["gains"], f"u{len(model['gains']) // levels['pairs'].n}")
         own = np.diff(levels["totals"].values().astype(np.int64), prepend=0)
     out = []
     for row in texts.to_pylist():
