@@ -199,6 +199,20 @@ def test_pseudonyms_keep_format_and_links():
     assert sorted(pseudonyms.permuted(i, 1000, key, "x") for i in range(1000)) == list(range(1000))
 
 
+@pytest.mark.parametrize("value, kind", [
+    ("07/25/1984", "date"), ("25/07/1984", "date"), ("(743) 555-3824", "local_phone"), ("743.555.3824", "local_phone"),
+    ("1-743-555-3824", "local_phone"), ("06 12 34 56 78", "local_phone"), ("(020) 7946 0958", "local_phone"),
+    ("+1 743.555.3824", "phone"), ("+33 6 12 34 56 78", "phone"), ("+1 (743) 555-3824", "phone"),
+])
+def test_common_forms_of_dates_and_phone_numbers_are_replaced(value, kind):
+    # all values are made up for this test
+    key = b"made-up key for this test"
+    for _ in range(20):
+        new, kinds = pseudonyms.pseudonymised(f"On {value}, he said.", key)
+        assert kinds == [kind] and value not in new
+        value = new[3:-10]
+
+
 def test_empty_tables(spark, scratch):
     empty = spark.createDataFrame([], DOCUMENTS)
     for operator in (

@@ -106,10 +106,22 @@ def new_email(value: str, key: bytes) -> str:
 
 
 def new_phone(value: str, key: bytes) -> str:
-    country = re.match(r"\+[0-9]{1,3}(?=[ (-])|\+", value)[0]
+    country = re.match(r"\+[0-9]{1,3}(?=[ .(-])|\+", value)[0]
     return country + permuted_characters(value[len(country) :], key, "phone" + country)
 
 
+def new_local_phone(value: str, key: bytes) -> str | None:
+    """Nine to eleven digits; a leading zero stays, and no other number gets one."""
+    if not 9 <= len(plain(value)) <= 11:
+        return None
+    zero = re.match(r"\(?0|", value)[0]
+    new = value
+    while True:
+        new = zero + permuted_characters(new[len(zero) :], key, "local" + zero)
+        if KINDS["local_phone"][0].fullmatch(new) and (zero or plain(new)[0] != "0"):
+            return new
+
+
 def new_ssn(value: str, key: bytes) -> str | None:
     """Area 001 to 899 without 666, group 01 to 99, serial 0001 to 9999."""
     area, group, serial = map(int, value.split("-"))
@@ -130,17 +142,24 @@ def new_address(value: str, key: bytes) -> str | None:
 
 
 def new_date(value: str, key: bytes) -> str | None:
-    """Year-month-day, or day and month before the year, between 1900 and 2099."""
+    """Year-month-day, or day and month before the year, between 1900 and 2099.
+
+    The month is read first only where the day cannot be, and the new date is again one of these.
+    """
     mark = "-" if "-" in value else "/" if "/" in value else "."
-    form = f"%Y{mark}%m{mark}%d" if value[4] == mark else f"%d{mark}%m{mark}%Y"
+    month_first = value[4] != mark and int(value[3:5]) > 12
+    form = ("%Y-%m-%d" if value[4] == mark else "%m-%d-%Y" if month_first else "%d-%m-%Y").replace("-", mark)
     try:
         day = dt.datetime.strptime(value, form).toordinal()
     except ValueError:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
-    day = FIRST_DAY + permuted(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
-    return dt.date.fromordinal(day).strftime(form)
+    while True:
+        day = FIRST_DAY + permuted(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
+        date = dt.date.fromordinal(day)
+        if not month_first or date.day > 12:
+            return date.strftime(form)
 
 
 #: How each kind looks, and what replaces a value (None: the value fails its check). Every pattern
@@ -162,7 +181,7 @@ KINDS: dict[str, tuple[re.Pattern, Callable[[str, bytes], str | None]]] = {
     ),
     "phone": (
         re.compile(
-            r"\+(?<![0-9+]{2})[0-9]{1,3}[ -]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ -]?[0-9]{2,4}){2,3}(?![0-9])"
+            r"\+(?<![0-9+]{2})[0-9](?:(?:[ .-]?\(|\)[ .-]?|[ .-])?[0-9]){6,14}(?![0-9])"
         ),
         new_phone,
     ),
@@ -185,6 +204,18 @@ KINDS: dict[str, tuple[re.Pattern, Callable[[str, bytes], str | None]]] = {
         ),
         new_date,
     ),
+    # (743) 555-3824, 743-555-3824, 1-743-555-3824, 06 12 34 56 78, (020) 7946 0958
+    "local_phone": (
+        re.compile(
+            r"[0-9(](?<![A-Za-z0-9+][0-9(])(?<![0-9][.-][0-9])(?:"
+            r"(?<=\()[0-9]{3}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
+            r"|(?<=[1-9])[0-9]{2}([ .-])[0-9]{3}\1[0-9]{4}"
+            r"|(?<=1)([ .-])[0-9]{3}\2[0-9]{3}\2[0-9]{4}"
+            r"|(?:(?<=0)|(?<=\()0)[1-9][0-9]{0,3}(?:\) ?[0-9]{2,8}|([ .-])[0-9]{2,8})(?:[ .-][0-9]{2,4}){0,3}"
+            r")(?![0-9]|[.-][0-9])"
+        ),
+        new_local_phone,
+    ),
 }
 #: A character without which a kind cannot occur.
 SIGNS = {"email": "@", "phone": "+"}
