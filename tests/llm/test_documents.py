@@ -82,6 +82,19 @@ def test_main_text_keeps_the_article_only():
     assert [main_text.main_text(p) for p in (None, "", "<p>", "bare text")] == ["", "", "", "bare text"]
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<div class='content-sidebar-wrap'>", "</div>"), ("<div class='no-sidebar'>", "</div>"),
+    ("<form action='/'>", "</form>"), ("<form><div class='has-sidebar'>", "</div></form>"),
+])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_is_found_inside_wrappers(start, end, tag):
+    page = (
+        f"<body><nav><a>Home</a></nav>{start}<{tag}><p>The tide turns twice a day, and with it the salt.</p></{tag}>"
+        f"<div class='sidebar'><a>More</a></div><form>Sign up</form>{end}<div class='site-footer'>Imprint</div></body>"
+    )
+    assert main_text.main_text(page) == "The tide turns twice a day, and with it the salt."
+
+
 def test_token_archive_round_trip(spark, documents, texts, scratch):
     from tokenizers import Tokenizer
 

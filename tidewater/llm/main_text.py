@@ -5,7 +5,9 @@ the page's lines; each has a text-to-tag ratio, which is smoothed along the page
 compared with a threshold that parts the page's high ratios from its low ones. The regions (marked
 articles, or else the nearest enclosing sections) that hold the high lines are the content, and their short lines
 come with them. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-comments are recognised by tag, role or class and never enter the profile.
+comments are recognised by tag, role or class and never enter the profile. An element that looks like one of
+these but turns out to hold the page's articles or most of its text is a wrapper: the page is then read again
+with it left open.
 
 Defined results: a null or empty page has an empty text; a page without tags is all text; unclosed
 tags end with the page; equal pages have equal texts. Only the named columns are read, so further
@@ -41,6 +43,10 @@ SKIPPED_NAMES = frozenset(
     "promo related respond share sharing sidebar social sponsored subscribe toolbar widget "
     "complementary contentinfo search form dialog alert".split()
 )
+#: Tags and whole class names that never wrap a page's content.
+NEVER_WRAPPERS = frozenset(
+    "script style noscript template svg iframe object head button select textarea comment comments disqus respond".split()
+)
 ARTICLE = frozenset({"article", "main"})
 SECTIONS = frozenset({"div", "section", "td", "body"})
 #: A tag closes these open ones by itself.
@@ -59,11 +65,26 @@ class Line(NamedTuple):
     in_article: bool
 
 
+class Suspect(NamedTuple):
+    """An element to skip unless it is a wrapper, and how much text stood before it."""
+
+    number: int
+    by_part: bool
+    in_article: bool
+    text: int
+    article_text: int
+
+
 class PageReader(HTMLParser):
-    """Collects the lines of a page while its parts stream by."""
+    """Collects the lines of a page while its parts stream by; `wrappers` are the suspects to leave open."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
+        self.n_suspects = 0
+        self.suspects: list[tuple[int, Suspect | None]] = []  # depth; None if never a wrapper
+        self.held: list[tuple[Suspect, int, int]] = []  # closed suspects with the text and article text in them
+        self.text = self.article_text = 0
         self.lines: list[Line] = []
         self.open: list[tuple[str, int, bool, bool]] = []  # tag, region, in an article, skipped
         self.regions = 0
@@ -77,6 +98,26 @@ class PageReader(HTMLParser):
             self.tags = 0
         self.parts = []
 
+    def close_element(self) -> str:
+        if self.suspects and self.suspects[-1][0] == len(self.open):
+            _, suspect = self.suspects.pop()
+            if suspect:
+                self.held.append((suspect, self.text - suspect.text, self.article_text - suspect.article_text))
+        return self.open.pop()[0]
+
+    def found_wrappers(self) -> frozenset[int]:
+        """Suspects that hold most of the text of all articles, or of the page if it has none."""
+        while self.open:
+            self.close_element()
+        found = set()
+        for suspect, text, article_text in self.held:
+            own = article_text if self.article_text else text
+            # a menu or sidebar by its whole name is a wrapper only if articles begin in it
+            if suspect.by_part or self.article_text and not suspect.in_article:
+                if 2 * own > (self.article_text or self.text):
+                    found.add(suspect.number)
+        return frozenset(found)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         _, region, in_article, skipped = self.open[-1] if self.open else ("", 0, False, False)
         if tag not in INLINE and not skipped:
@@ -87,16 +128,20 @@ class PageReader(HTMLParser):
         if tag in VOID:
             return
         while self.open and self.open[-1][0] in CLOSES.get(tag, ()):
-            self.open.pop()
+            self.close_element()
             _, region, in_article, skipped = self.open[-1] if self.open else ("", 0, False, False)
         named = [v for k, v in attrs if v and k in ("class", "id", "role")]
         names = NAME.findall(" ".join(named).lower()) if named else ()
-        skipped = (
-            skipped
-            or tag in SKIPPED
-            or tag == "header" and not in_article
-            or tag not in ("html", "body") and not SKIPPED_NAMES.isdisjoint(names)
-        )
+        by_name = tag not in ("html", "body") and not SKIPPED_NAMES.isdisjoint(names)
+        if tag in SKIPPED or tag == "header" and not in_article or by_name:
+            whole = {tag, *" ".join(named).lower().split()}
+            suspect = None
+            if NEVER_WRAPPERS.isdisjoint(whole):
+                by_part = tag == "form" or tag not in SKIPPED and tag != "header" and SKIPPED_NAMES.isdisjoint(whole)
+                suspect = Suspect(self.n_suspects, by_part, in_article, self.text, self.article_text)
+                self.n_suspects += 1
+            self.suspects.append((len(self.open) + 1, suspect))
+            skipped = skipped or not suspect or suspect.number not in self.wrappers
         if tag in ARTICLE and not in_article:
             in_article = True
             self.regions += 1
@@ -111,11 +156,16 @@ class PageReader(HTMLParser):
             return
         if tag not in INLINE and not self.open[-1][3]:
             self.end_line()
-        while self.open.pop()[0] != tag:
+        while self.close_element() != tag:
             pass
         self.tags += 1
 
     def handle_data(self, data: str) -> None:
+        if all(suspect for _, suspect in self.suspects):
+            size = len(data.strip())
+            self.text += size
+            if self.open and self.open[-1][2]:
+                self.article_text += size
         if not (self.open and self.open[-1][3]):
             self.parts.append(data)
 
@@ -144,12 +194,19 @@ def threshold(values: list[float]) -> float:
     return cut
 
 
-def main_text(html: str | None) -> str:
-    """The page's content lines in page order, parted by an empty line."""
-    reader = PageReader()
-    reader.feed(html or "")
+def read_page(html: str, wrappers: frozenset[int] = frozenset()) -> PageReader:
+    reader = PageReader(wrappers)
+    reader.feed(html)
     reader.close()
     reader.end_line()
+    return reader
+
+
+def main_text(html: str | None) -> str:
+    """The page's content lines in page order, parted by an empty line."""
+    reader = read_page(html or "")
+    if wrappers := reader.found_wrappers():
+        reader = read_page(html, wrappers)
     lines = [line for line in reader.lines if line.in_article] or reader.lines
     if not lines:
         return ""
