@@ -137,6 +137,24 @@ def test_secrets_under_layers_map_to_the_original():
     assert [text[a:b] for _, a, b in found] == ['token: "abcdefgh12', inner, "secret%3Dzzzzzzzz9"] and closed == 0
 
 
+def test_secrets_in_common_forms_of_base64_are_found():
+    # the credentials are made up for this test
+    secret, filler = b"password = hunter2hunter2", bytes(range(128, 256))
+    noise = random.Random(3).randbytes(300)
+    wrapped = base64.encodebytes(b"x" * 45 + b" " + secret + b" " + b"y" * 60).decode()
+    texts = [
+        wrapped, base64.encodebytes(gzip.compress(noise + secret)).decode(),
+        *("/" + "c" * n + "/" + base64.b64encode(secret).decode() for n in range(1, 5)),
+        *(base64.b64encode(data).decode() for data in (
+            b"\xef\xbb\xbf" + secret, secret + b"\0", filler + secret + filler, secret.decode().encode("utf-16"),
+            gzip.compress(b"first") + gzip.compress(secret),
+        )),
+    ]
+    for text in texts:
+        _, found, _, closed = secret_spans.find_secrets(f"See {text} there")
+        assert [kind for kind, _, _ in found] == ["assign"] and closed == 0, text
+
+
 def test_lines_within_an_edit_are_removed(spark):
     rows = [(1, "A line that several texts have.\n\nshort\nshort"), (2, "A line that several texts hav.\nown"), (3, None), (4, "short")]
     got = line_duplicates.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string"))

@@ -14,13 +14,12 @@ Only the named columns are read, so further columns never clash.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -39,7 +38,21 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: One run, or lines wrapped at 40 characters or more with what follows them.
+BASE64 = re.compile(r"(?:(?:[A-Za-z0-9+/_-]{40,}\r?\n[ \t]*)+[A-Za-z0-9+/_-]+|[A-Za-z0-9+/_-]{16,})={0,2}")
+
+#: Text within bytes, as UTF-8 or as ASCII characters in UTF-16. No secret is shorter than 14 characters.
+STRETCHES = {
+    "utf-8": re.compile(
+        rb"(?:[\t-\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|\xed[\x80-\x9f][\x80-\xbf]"
+        rb"|[\xe1-\xec\xee\xef][\x80-\xbf]{2}|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}"
+        rb"|\xf4[\x80-\x8f][\x80-\xbf]{2}){14,}"
+    ),
+    "utf-16-le": re.compile(rb"(?:[\t-\r\x20-\x7e]\x00){14,}"),
+    "utf-16-be": re.compile(rb"(?:\x00[\t-\r\x20-\x7e]){14,}"),
+}
+#: How gzip, bzip2, xz and zlib data begin.
+PACKED = re.compile(rb"\x1f\x8b\x08|BZh[1-9]|\xfd7zXZ\x00|\x78[\x01\x5e\x9c\xda]")
 
 #: Largest size to which one compressed layer may unpack.
 LAYER_BYTES = 64 * 2**20
@@ -66,46 +79,54 @@ def scan(text: str) -> Iterator[Span]:
         yield "hex", m.start(), m.end()
 
 
-def unpacked(data: bytes) -> bytes | None:
-    """The content of gzip, zlib, bzip2 or xz data; None for anything else.
+def unpacked(data: bytes) -> tuple[bytes, bytes]:
+    """The content of all gzip, zlib, bzip2 or xz members that the data begins with, and what follows them.
 
-    Raises OverflowError when there is more of it than LAYER_BYTES.
+    Raises OverflowError when there is more content than LAYER_BYTES.
     """
-    if data[:2] == b"\x1f\x8b":
-        tool = zlib.decompressobj(31)
-    elif data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
-        tool = zlib.decompressobj()
-    elif data[:3] == b"BZh":
-        tool = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        tool = lzma.LZMADecompressor()
-    else:
-        return None
-    try:
-        content = tool.decompress(data, LAYER_BYTES + 1)
-    except (zlib.error, OSError, lzma.LZMAError):
-        return None
-    if len(content) > LAYER_BYTES:
-        raise OverflowError
-    return content
-
+    content = b""
+    while m := PACKED.match(data):
+        sign = m[0][:1]
+        if sign == b"B":
+            tool = bz2.BZ2Decompressor()
+        elif sign == b"\xfd":
+            tool = lzma.LZMADecompressor()
+        else:
+            tool = zlib.decompressobj(31 if sign == b"\x1f" else 15)
+        try:
+            content += tool.decompress(data, LAYER_BYTES + 1 - len(content))
+        except (zlib.error, OSError, lzma.LZMAError):
+            break
+        if len(content) > LAYER_BYTES:
+            raise OverflowError
+        data = tool.unused_data
+    return content, data
 
-def readable(data: bytes) -> str | None:
-    """The data as text, if it is text."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c.isspace() for c in text) else None
 
+def open_bytes(data: bytes, closed: Callable[[], None]) -> Iterator[tuple[str, str, int | None]]:
+    """Stretches of text in decoded bytes: text, encoding and first byte (None if it had to be unpacked).
 
-def open_bytes(data: bytes) -> tuple[str, bool] | None:
-    """Text held by decoded bytes, and whether it had to be unpacked."""
-    packed = False
-    while (content := unpacked(data)) is not None and content != data:
-        data, packed = content, True
-    text = readable(data)
-    return None if text is None else (text, packed)
+    Calls `closed` for each packed part that is too large to open.
+    """
+    work, seen = [(data, False)], {data}
+    while work:
+        data, packed = work.pop()
+        for encoding, pattern in STRETCHES.items():
+            for m in pattern.finditer(data):
+                yield m[0].decode(encoding), encoding, None if packed else m.start()
+        at = 0
+        while m := PACKED.search(data, at):
+            at = m.start() + 1
+            try:
+                content, rest = unpacked(data[m.start() :])
+            except OverflowError:
+                closed()
+                continue
+            if content:
+                at = len(data) - len(rest)
+                if content not in seen:
+                    seen.add(content)
+                    work.append((content, True))
 
 
 def unescaped(run: str) -> str:
@@ -145,42 +166,36 @@ def replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
 def unwrap(layer: Layer, closed: list[int]) -> Iterator[Layer]:
     """Every layer directly under this one; `closed` gets the starts of those too large to open."""
 
-    def text_of(data: bytes, start: int) -> tuple[str, bool] | None:
-        try:
-            return open_bytes(data)
-        except OverflowError:
-            closed.append(start)
-            return None
-
-    def percent_decoded(run: str) -> str | None:
-        opened = text_of(bytes.fromhex(run.replace("%", "")), layer.text.index(run))
-        return opened and opened[0]
+    def percent_decoded(run: str) -> str:
+        data, start = bytes.fromhex(run.replace("%", "")), layer.starts[layer.text.index(run)]
+        inner = [text for text, _, first in open_bytes(data, lambda: closed.append(start)) if first is None]
+        return "\n".join(inner) or data.decode(errors="replace")
 
     if "%" in layer.text and (new := replaced(layer, PERCENT, percent_decoded)):
         yield new
     if "\\" in layer.text and (new := replaced(layer, ESCAPES, unescaped)):
         yield new
     for m in BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
-        except binascii.Error:
-            continue
-        opened = text_of(data, layer.starts[m.start()])
-        if not opened:
-            continue
-        text, packed = opened
         a, b = m.span()
-        if packed:  # a packed text has no characters of its own in the original
-            yield Layer(text, [layer.starts[a]] * len(text), [layer.ends[b - 1]] * len(text))
-        else:
-            byte, starts, ends = 0, [], []
-            for c in text:
-                size = len(c.encode())
-                starts.append(layer.starts[a + byte * 4 // 3])
-                ends.append(layer.ends[min(b - 1, a + (byte + size) * 4 // 3)])
-                byte += size
-            yield Layer(text, starts, ends)
+        places = [i for i in range(a, b) if not layer.text[i].isspace()]
+        run = "".join(m[0].split()).rstrip("=").replace("-", "+").replace("_", "/")
+        too_large: set[int] = set()
+        for skip in range(4):  # the data may begin after other characters of the run
+            part = run[skip:]
+            part = part[: len(part) - (len(part) % 4 == 1)]
+            data = base64.b64decode(part + "=" * (-len(part) % 4))
+            for text, encoding, first in open_bytes(data, lambda: too_large.add(layer.starts[a])):
+                if first is None:  # a packed text has no characters of its own in the original
+                    yield Layer(text, [layer.starts[a]] * len(text), [layer.ends[b - 1]] * len(text))
+                    continue
+                byte, starts, ends = first, [], []
+                for c in text:
+                    size = len(c.encode(encoding))
+                    starts.append(layer.starts[places[skip + byte * 4 // 3]])
+                    ends.append(layer.ends[places[min(len(places) - 1, skip + (byte + size) * 4 // 3)]])
+                    byte += size
+                yield Layer(text, starts, ends)
+        closed += too_large
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span], int, int]:
