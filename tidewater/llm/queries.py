@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import (
     benchmark_overlap,
+    embedding_duplicates,
     language_model,
     line_duplicates,
     main_text,
@@ -21,6 +22,7 @@ from tidewater.llm import (
     source_mixing,
     storage,
     token_archive,
+    whitening,
 )
 
 #: Names the folder with tokenizer files, and the file used when none is given.
@@ -98,6 +100,16 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonyms.pseudonymise(table(spark, data_dir, "documents"), key)
 
 
+def similar_embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings grouped where their cosine is 0.9 or more."""
+    return embedding_duplicates.group_similar_embeddings(table(spark, data_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest components of every embedding, uncorrelated and with variance one."""
+    return whitening.whiten_embeddings(table(spark, data_dir, "embeddings"))
+
+
 def in_file_order(documents: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
     """The documents with columns that restore the order in which their files were written."""
     place = {
