@@ -1,6 +1,8 @@
 """Reading a folder of yearly CSV files: header alignment, charsets, null text, order, build."""
 
+import csv
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater import rules
 from tidewater.plans.build import BuildOptions, CleanBuild
-from tidewater.sources.csv_archive import read_csv_archive
+from tidewater.sources.csv_archive import import_csv_folder, read_csv_archive
 
 
 def _write_files_from_records(data_dir: str, folder: str) -> list[str]:
@@ -78,3 +80,36 @@ def test_headers_align_by_name_and_latin1_is_decoded(spark, scratch):
     clean = {r["Sampling Point"]: r for r in build.clean.collect()}
     assert clean["SITE 2"]["Unit"] == "mg/l" and clean["SITE 2"]["result"] == 0.007
     assert clean["SITE 3"]["result"] == 0.0025
+
+
+def test_quoted_line_breaks_between_tasks(spark, scratch):
+    # Made-up files cut into many small splits, so that quoted fields run over the ends of tasks.
+    rng = random.Random(3)
+    pieces = ['"', ",", "\n", "\r\n", "a", "é", " ", "long " * 30, "\n\n", "NA"]
+    files = {}
+    for name, end in (("2001.csv", "\n"), ("2002.csv", "\r\n")):
+        rows = [["".join(rng.choice(pieces) for _ in range(rng.randrange(6))) for _ in range(3)] for _ in range(400)]
+        with open(os.path.join(scratch, name), "w", newline="", encoding="utf-8") as fh:
+            writer = csv.writer(fh, lineterminator=end)
+            writer.writerow(["result", "determinand.definition", "extra"])
+            writer.writerows(rows[:200])
+            fh.write(end)  # a blank line is no record
+            writer.writerows(rows[200:])
+        files[name] = rows
+    settings = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        splits = spark.read.text(scratch).select("_metadata.file_name", "_metadata.file_block_start").distinct()
+        assert splits.count() > 20
+        got = import_csv_folder(spark, scratch).orderBy("source_file", "record_no").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    for name, rows in files.items():
+        mine = [r for r in got if r.source_file == name]
+        assert [r.record_no for r in mine] == list(range(1, 401))
+        want = [[None if f in rules.NULL_TOKENS else f for f in row] for row in rows]
+        assert [[r.result, r.determinand_definition, r.extra] for r in mine] == want
+        assert all(r.easting is None for r in mine)

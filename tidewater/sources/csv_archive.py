@@ -1,15 +1,10 @@
-"""Read a folder of yearly CSV exports into the `measurements` and `archive_files` tables.
-
-Only the files chosen per year are read. Each file is read by its own header (files of different
-periods order their columns differently and spell the result column `result` or `Result`), with
-standard quoting (fields in double quotes, doubled quotes inside), and the per-file frames are
-united by column name. The charset is decided per file from all of its lines: a file whose bytes
-are not valid UTF-8 anywhere is read as ISO-8859-1. Text a CSV reader takes for a missing value
-(empty, 'NA', 'NaN', ...) becomes null; everything else stays as written, untrimmed.
-
-CSV readers expose no line numbers, so `line_no` is a read position that increases in file order:
-the byte offset of the row's split times 2^24 plus the row's index within its task. Rows keep their
-relative file order, which is all the first-row rules need.
+"""Read yearly CSV exports into tables of text columns like `measurements`.
+
+Each file is read by its own header (files of different periods order their columns differently and spell
+the result column `result` or `Result`), with standard quoting: fields in double quotes, doubled quotes and
+line breaks inside. A file is read by several tasks, see `csv_records`. A file that is not valid UTF-8
+anywhere is read as ISO-8859-1. Text a CSV reader takes for a missing value (empty, 'NA', 'NaN', ...) becomes
+null; everything else stays as written, untrimmed. Columns that a file lacks are null.
 """
 
 from __future__ import annotations
@@ -23,13 +18,7 @@ from pyspark.sql import functions as F
 from tidewater import rules
 from tidewater.functions.parsing import null_if_token
 from tidewater.sources.archive import chosen_files, listing_from_folder
-
-UTF8 = "UTF-8"
-LATIN1 = "ISO-8859-1"
-
-# A field value that never occurs, so empty fields stay empty text until the null tokens apply.
-_NO_NULL = "\u0000\u0001"
-
+from tidewater.sources.csv_records import CSV_OPTIONS, csv_records, field_at, with_fields
 
 BOM_CHARS = "\ufeff"
 
@@ -42,39 +31,26 @@ def _column_name(header: str) -> str:
     return re.sub(r"[^0-9A-Za-z]+", "_", header).strip("_").lower() or "column"
 
 
-def file_charsets(spark: SparkSession, paths: list[str]) -> dict[str, str]:
-    """Charset per file name: UTF-8 when every line decodes, else ISO-8859-1.
-
-    One text scan over all files (the text source keeps each line's bytes as they are, so they
-    can be validated). The result has one entry per file, so it is small.
-    """
-    lines = spark.read.text(paths)
-    per_file = lines.groupBy(F.col("_metadata.file_name").alias("name")).agg(
-        F.count_if(~F.is_valid_utf8("value")).alias("bad")
-    )
-    return {r["name"]: (LATIN1 if r["bad"] else UTF8) for r in per_file.collect()}
+def file_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names that a file's header line stands for, in its order. Only that line is read."""
+    return [_column_name(c) for c in spark.read.options(header=True, **CSV_OPTIONS).csv(path).columns]
 
 
-def read_csv_file(spark: SparkSession, path: str, charset: str, file_name: str) -> DataFrame:
-    """One archive file as raw text columns named like the measurements table, plus provenance.
+def read_csv_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """The data records of the named files as text columns, with `source_file` and `record_no`, from 1.
 
-    A quoted field may hold line breaks, so a file is read by one task from start to end; its rows are
-    numbered as they come.
+    The measurement columns come first, then those that only the files know.
     """
-    raw = (
-        spark.read.options(
-            header=True, quote='"', escape='"', encoding=charset, mode="PERMISSIVE", multiLine=True,
-            nullValue=_NO_NULL, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-            enforceSchema=False,
-        )
-        .csv(path)
-    )
-    renamed = raw.toDF(*[_column_name(c) for c in raw.columns])
-    return renamed.select(
-        *[null_if_token(F.col(c)).alias(c) for c in renamed.columns],
-        F.lit(file_name).alias("source_file"),
-        F.monotonically_increasing_id().alias("line_no"),
-    )
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in names}
+    headers = {name: file_columns(spark, path) for name, path in paths.items()}
+    extra = dict.fromkeys(c for columns in headers.values() for c in columns if c not in rules.MEASUREMENT_COLUMNS)
+    wanted = [*rules.MEASUREMENT_COLUMNS, *extra]
+    places = [(name, [columns.index(c) if c in columns else None for c in wanted]) for name, columns in headers.items()]
+    records = csv_records(spark, list(paths.values())).where("record_no > 0")
+    parsed = with_fields(records, "text", max(1, *map(len, headers.values())))
+    rows = parsed.join(F.broadcast(spark.createDataFrame(places, "source_file string, _places array<int>")), "source_file")
+    fields = [null_if_token(field_at(F.get("_places", F.lit(i)))).alias(c) for i, c in enumerate(wanted)]
+    return rows.select("source_file", "record_no", *fields)
 
 
 def read_csv_archive(
@@ -82,20 +58,16 @@ def read_csv_archive(
 ) -> tuple[DataFrame, DataFrame]:
     """(measurements, archive_files) for the chosen files of a folder of yearly CSV exports.
 
-    Raises FileNotFoundError when no file matches any requested year. Columns a file lacks are null.
+    `line_no` numbers a file's records, the header being 1. Raises FileNotFoundError when no file matches
+    any requested year.
     """
     listing = listing_from_folder(spark, folder)
-    choice = chosen_files(listing, years)
-    base = folder.rstrip("/")
-    paths = {name: f"{base}/{name}" for _, name in choice}
-    charsets = file_charsets(spark, list(paths.values()))
-    frames = [read_csv_file(spark, path, charsets.get(name, UTF8), name) for name, path in paths.items()]
-    measurements = frames[0]
-    for frame in frames[1:]:
-        measurements = measurements.unionByName(frame, allowMissingColumns=True)
-    for c in rules.MEASUREMENT_COLUMNS:
-        if c not in measurements.columns:
-            measurements = measurements.withColumn(c, F.lit(None).cast("string"))
-    ordered = [*rules.MEASUREMENT_COLUMNS, *[c for c in measurements.columns
-                                              if c not in rules.MEASUREMENT_COLUMNS and c not in ("source_file", "line_no")]]
-    return measurements.select(*ordered, "source_file", "line_no"), listing
+    rows = read_csv_files(spark, folder, [name for _, name in chosen_files(listing, years)])
+    columns = [c for c in rows.columns if c not in ("source_file", "record_no")]
+    return rows.select(*columns, "source_file", (F.col("record_no") + 1).alias("line_no")), listing
+
+
+def import_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSV file of a folder as one table of text columns: source_file, record_no, measurement columns."""
+    names = [r.file_name for r in listing_from_folder(spark, folder).collect() if r.file_name.endswith(".csv")]
+    return read_csv_files(spark, folder, names)

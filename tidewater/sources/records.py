@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater import rules
 from tidewater.functions.parsing import null_if_token
+from tidewater.sources.csv_records import field_at, with_fields
 
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
@@ -42,12 +43,6 @@ def decoded_records(records: DataFrame, audit: DataFrame | None = None) -> DataF
     return with_charset.withColumn("text", text)
 
 
-def _csv_fields(text: str, width: int):
-    schema = ", ".join(f"_f{i} STRING" for i in range(width))
-    parsed = F.from_csv(F.col(text), schema, {"escape": '"', "quote": '"', "mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"_f{i}"] for i in range(width)])
-
-
 def record_parse(records: DataFrame, max_fields: int | None = None) -> DataFrame:
     """One row per data record: file_name, record_no and one text column per measurement column.
 
@@ -62,16 +57,15 @@ def record_parse(records: DataFrame, max_fields: int | None = None) -> DataFrame
         widest = headers.agg(F.max(F.size(F.split("text", ",", -1))).alias("w")).first()["w"]
         max_fields = int(widest or 1)
     name_map = F.create_map(*[x for k, v in rules.HEADER_TO_COLUMN.items() for x in (F.lit(k), F.lit(v))])
-    header_cols = headers.select(
-        "file_name",
-        F.transform(_csv_fields("text", max_fields), lambda h: F.coalesce(F.element_at(name_map, h), h)).alias("_names"),
+    header_cols = with_fields(headers.select("file_name", "text"), "text", max_fields).select(
+        "file_name", F.transform("_fields", lambda h: F.coalesce(F.element_at(name_map, h), h)).alias("_names")
     )
-    data = decoded.where(F.col("record_no") > 1).select("file_name", "record_no", _csv_fields("text", max_fields).alias("_fields"))
-    joined = data.join(header_cols, "file_name")
+    places = header_cols.select("file_name", *[F.array_position("_names", F.lit(c)).alias(f"_{c}") for c in rules.MEASUREMENT_COLUMNS])
+    joined = with_fields(decoded.where(F.col("record_no") > 1), "text", max_fields).join(places, "file_name")
 
     def field(col: str):
-        pos = F.array_position("_names", F.lit(col))
-        return null_if_token(F.when(pos > 0, F.element_at("_fields", pos.cast("int"))))
+        place = F.col(f"_{col}")
+        return null_if_token(field_at(F.when(place > 0, (place - 1).cast("int"))))
 
     return joined.select("file_name", "record_no", *[field(c).alias(c) for c in rules.MEASUREMENT_COLUMNS])
 
