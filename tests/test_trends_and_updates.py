@@ -7,11 +7,14 @@ from statistics import median
 
 from pyspark.sql import functions as F
 
+from tests.rows import archive, measurement_rows
 from tidewater.operators.conversions import conversion_usage
 from tidewater.operators.detection_limits import QUANTILES, detection_limit_statistics
 from tidewater.operators.trends import site_trends
 from tidewater.plans import jobs
 from tidewater.plans.build import full_build
+from tidewater.plans.update import KEY_COLUMNS, create_clean_table, kept_rows, read_clean_table, update_clean_table
+from tidewater.sources.bucketed import bucketed_columns, write_in_buckets
 
 
 def test_detection_limits_match_the_product_formula(spark):
@@ -89,3 +92,36 @@ def test_updated_clean_table_equals_a_whole_build(spark, small_dir):
         (r.source_file, r.line_no): first[r.source_file, r.line_no] for r in whole.select(*key).collect()
     }
     assert updated.where(F.col("added_in") > 2023).count() > 0
+
+
+def test_a_late_file_enters_and_replaces_later_rows(spark, scratch):
+    # Made-up rows: the file of 2005 comes after those of 2004 and 2006 and shares a duplicate key with 2006.
+    same = {"sample_date_time": "2005-12-30T10:00:00"}
+    rows = measurement_rows(spark, [
+        {"source_file": "2004.csv"}, {"source_file": "2006.csv", "result": "9", **same},
+        {"source_file": "2005.csv", "result": "7", **same}, {"source_file": "2005.csv", "determinand_definition": None},
+    ])
+    path = f"{scratch}/clean"
+    create_clean_table(rows, archive(spark, ["2004.csv", "2006.csv"]), path, range(2004, 2008), min_test_count=0)
+    assert read_clean_table(spark, path).count() == 2
+    everything = archive(spark, ["2004.csv", "2005.csv", "2006.csv"])
+    for _ in range(2):
+        update_clean_table(rows, everything, path, range(2004, 2008))
+        got = {(r.source_file, r.result, r.added_in) for r in read_clean_table(spark, path).collect()}
+        assert got == {("2004.csv", 0.0125, 2006), ("2005.csv", 0.007, 2005), ("2005.csv", 0.0125, 2005)}
+
+
+def test_an_update_leaves_stored_rows_where_they_are(spark, scratch):
+    key = F.md5(F.col("id").cast("string").cast("binary")).alias("duplicate_key")
+    rows = spark.range(1000).select(key, F.lit(2001).alias("file_year"), F.col("id").alias("line_no"), F.lit("2001.csv").alias("source_file"))
+    write_in_buckets(rows, f"{scratch}/part", "duplicate_key", 8)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with bucketed_columns(spark, f"{scratch}/part", KEY_COLUMNS, "duplicate_key", 8) as part:
+            kept = kept_rows(rows.where("line_no < 10").repartition(3), [part])
+            assert kept.count() == 10
+            plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1  # that of the new rows
