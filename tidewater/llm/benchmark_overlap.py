@@ -42,7 +42,7 @@ def item_patterns(items: list[tuple[object, str | None]]) -> Patterns:
     """Normalised windows of all items, each with its word count and the items that hold it."""
     patterns: Patterns = {}
     for item_id, text in items:
-        words = normalised(text).split()
+        words = [w for w in normalised(text).split(" ") if w]  # other white space can be part of a character
         for i in range(max(1, len(words) - WINDOW + 1) if words else 0):
             window = words[i : i + WINDOW]
             _, owners = patterns.setdefault(f" {' '.join(window)} ", (len(window), []))
