@@ -31,6 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.blocks import meeting_blocks, with_pools
 from tidewater.llm.components import connected_components
 from tidewater.llm.storage import stored
 from tidewater.llm.whitening import usable_vectors
@@ -154,25 +155,6 @@ def leaf_members(vectors: DataFrame, forest: Forest) -> DataFrame:
     return vectors.mapInArrow(deal, "bucket bigint, id bigint, component bigint")
 
 
-def meeting_blocks(members: DataFrame) -> DataFrame:
-    """(bucket, low, high, block, id): pairs of blocks in which the members of each bucket meet.
-
-    `members` has bucket, id and pool. Those with a pool are not compared with others of the same pool.
-    """
-    pool = F.struct("pool")  # unlike a plain null, a struct around it is equal to itself
-    members = members.withColumn("pool", pool)
-    sizes = members.groupBy("bucket", "pool").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    block = F.xxhash64("pool.pool", "part")
-    blocks = sizes.select("bucket", "pool", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).select(
-        "bucket", F.col("pool").alias("other_pool"), block.alias("other")
-    )
-    placed = members.join(sizes, ["bucket", "pool"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    apart = F.col("pool.pool").isNull() | ~F.col("pool").eqNullSafe(F.col("other_pool"))
-    return placed.withColumn("block", block).join(blocks, "bucket").where(apart).select(
-        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id"
-    )
-
-
 def two_blocks(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Ids and unit vectors of a pair of blocks, and the places in both of the first and second block."""
     block, low, high = (table.column(c).to_numpy() for c in ("block", "low", "high"))
@@ -192,7 +174,7 @@ def group_links(members: DataFrame, vectors: DataFrame, cosine: float) -> DataFr
         a, b = spanning_links(near)
         return pa.table({"a": ids[a], "b": ids[b]})
 
-    met = meeting_blocks(members).join(vectors.select("id", "vector"), "id")
+    met = meeting_blocks(members, BLOCK).join(vectors.select("id", "vector"), "id")
     return met.groupBy("bucket", "low", "high").applyInArrow(compare, "a bigint, b bigint").where("a <> b").distinct()
 
 
@@ -210,7 +192,7 @@ def link_counts(members: DataFrame, vectors: DataFrame, cosine: float) -> DataFr
             return pa.table({"id": ids[left], "n": n})
         return pa.table({"id": ids[np.append(left, right)], "n": np.append(n, copies[left] @ near)})
 
-    met = meeting_blocks(members).join(vectors.select("id", "copies", "vector"), "id")
+    met = meeting_blocks(members, BLOCK).join(vectors.select("id", "copies", "vector"), "id")
     counted = met.groupBy("bucket", "low", "high").applyInArrow(compare, "id bigint, n bigint")
     return counted.groupBy("id").agg(F.sum("n").alias("n"))
 
@@ -255,9 +237,7 @@ def group_similar_embeddings(embeddings: DataFrame, cosine: float = 0.9) -> Data
     )
     forest = Forest.fit(sample[np.unique(groups)], count, cosine)
     dealt = stored(leaf_members(settled, forest))
-    large = dealt.groupBy("bucket", "component").count().where(F.col("count") >= BLOCK)
-    pools = large.select("bucket", "component", F.col("component").alias("pool"))
-    members = dealt.join(pools, ["bucket", "component"], "left").select("bucket", "id", "pool")
+    members = with_pools(dealt, BLOCK).select("bucket", "id", "pool")
     found = links.unionByName(group_links(members, unique, cosine))
 
     vectors = unique.select("id", "copies", "vector")

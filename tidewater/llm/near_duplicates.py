@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.blocks import meeting_blocks, with_pools
 from tidewater.llm.components import connected_components
 from tidewater.llm.rows import map_rows
 from tidewater.llm.storage import stored, stored_table
@@ -40,9 +41,9 @@ MISS = 1e-5
 #: Minima compared before a pair is judged again.
 BATCH = 32
 #: Documents compared with each other at once.
-BLOCK = 128
+BLOCK = 256
 #: Shingles hashed at once, which bounds the memory a very long document takes.
-CHUNK = 50_000
+CHUNK = 2_000
 
 
 def band_count(threshold: float) -> int:
@@ -165,33 +166,14 @@ def unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(grouped.join(spread.where("low < high"), "bucket", "left_semi"))
 
 
-def meeting_blocks(grouped: DataFrame, values: DataFrame) -> DataFrame:
+def met_in_blocks(grouped: DataFrame, values: DataFrame) -> DataFrame:
     """Pairs of blocks that together hold every two documents of one bucket in different groups.
 
-    A group of BLOCK documents or more fills blocks of its own, which need not meet each other; smaller
-    groups share blocks. `values` has the columns that each document brings along.
+    Only ids are dealt out; the columns of `values` join them where they are compared.
     """
-    sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    pool = F.when(F.col("n") >= BLOCK, F.col("component"))
-    sizes = sizes.withColumn("pool", pool)
-    pools = sizes.groupBy("bucket", "pool").agg(F.sum("n").alias("pooled")).alias("p")
-    placed = (
-        grouped.join(sizes, ["bucket", "component"])
-        .alias("g")
-        .join(pools, (F.col("g.bucket") == F.col("p.bucket")) & F.col("g.pool").eqNullSafe(F.col("p.pool")))
-        .select("g.*", F.pmod(F.xxhash64("g.id"), F.ceil(F.col("pooled") / BLOCK)).alias("part"))
-    )
-    brought = [c for c in values.columns if c != "id"]
-    blocks = stored(
-        placed.join(values, "id")
-        .groupBy("bucket", "pool", "part")
-        .agg(F.collect_list(F.struct("id", "component", *brought)).alias("members"))
-        .withColumn("block", F.xxhash64(F.coalesce("pool", F.lit(-1)), "part"))
-    )
-    a, b = blocks.alias("a"), blocks.alias("b")
-    apart = F.coalesce(F.col("a.pool") != F.col("b.pool"), F.lit(True))
-    met = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.block") <= F.col("b.block")) & apart)
-    return met.select(F.col("a.members").alias("left"), F.col("b.members").alias("right"))
+    met = meeting_blocks(with_pools(grouped, BLOCK), BLOCK).join(values, "id")
+    member = F.struct("block", "id", "component", *[c for c in values.columns if c != "id"])
+    return met.groupBy("bucket", "low", "high").agg(F.collect_list(member).alias("members")).drop("bucket")
 
 
 def joining_pairs(
@@ -205,7 +187,7 @@ def joining_pairs(
     judge = SignatureJudge(threshold, count)
     for batch in batches:
         for row in batch.to_pylist():
-            left, right = row["left"], row["right"]
+            left, right = ([m for m in row["members"] if m["block"] == row[side]] for side in ("low", "high"))
             groups, others = (np.array([m["component"] for m in side]) for side in (left, right))
             i, j = np.nonzero(groups[:, None] != others)
             signs = (judge.matrix([m["signature"] for m in side]) for side in (left, right))
@@ -258,12 +240,12 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
 
     # documents of different groups: first who may belong together, then what their full sets say
     groups = stored(connected_components(links))
-    met = meeting_blocks(unsettled(crowded.select("bucket", "id"), groups), signatures)
+    met = met_in_blocks(unsettled(crowded.select("bucket", "id"), groups), signatures)
     maybe = met.mapInArrow(partial(joining_pairs, threshold, count, None), pair)
     clusters = connected_components(links.unionByName(maybe)).select("id", F.col("component").alias("bucket"))
     open_ends = unsettled(clusters, groups)
     values = signatures.join(full_sets(documents, open_ends, words), "id")
-    found = meeting_blocks(open_ends, values).mapInArrow(partial(joining_pairs, threshold, count, percent), pair)
+    found = met_in_blocks(open_ends, values).mapInArrow(partial(joining_pairs, threshold, count, percent), pair)
     links = links.unionByName(found)
 
     groups = unique.join(connected_components(links), "id", "left").select(
