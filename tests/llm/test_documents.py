@@ -192,7 +192,7 @@ def test_gains_of_rare_words_in_a_large_corpus_are_whole():
         pa.Table.from_batches(language_model.pack_tokens(1, none, held_out, [batch])) for held_out in (False, True)
     )
     trie = language_model.build_trie(none, none, total, 10, train)
-    got = language_model.look_up(none, none, score, trie).column("gains")[0].as_py()
+    got = language_model.add_up(language_model.look_up(none, none, score, trie)).column("gains")[0].as_py()
     m = language_model.M
     exact = 3 * math.log10(1 + (total + 1.1) / (1.1 * m)) - 2 * math.log10(1 + 1 / m)
     assert abs(got - exact) <= 3 * language_model.STEP

@@ -46,8 +46,11 @@ STEP = 0.02
 END = 1
 
 COUNTS = pa.schema({"word": pa.int64(), "n": pa.int64()})
-PAIRS = pa.schema({"shard": pa.int64(), "words": pa.binary(), "runs": pa.binary(), "before": pa.binary(), "n": pa.binary(), "docs": pa.binary()})
+PAIRS = pa.schema({"shard": pa.int64(), "batch": pa.int64(), "words": pa.binary(), "runs": pa.binary(), "before": pa.binary(), "n": pa.binary(), "docs": pa.binary()})
 TRIE = pa.schema({"shard": pa.int64(), "words": pa.binary(), "totals": pa.binary(), "pairs": pa.binary(), "gains": pa.binary()})
+#: What one shard adds to the documents of one batch, packed.
+PARTIAL = pa.schema({"batch": pa.int64(), "sums": pa.binary()})
+SUMS = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("n_known", "<u4"), ("words", "<f8"), ("gains", "<f8")])
 SCORES = pa.schema({
     "doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "words": pa.float64(), "gains": pa.float64()
 })
@@ -102,6 +105,7 @@ def pack_tokens(
     for batch in batches:
         word, before, doc = tokens(batch, held_out)
         ids = np.array(batch.column("doc_id").to_pylist(), np.int64)
+        number = xxhash.xxh3_64_intdigest(ids.tobytes()) >> 1
         shard = np.where(np.isin(word, frequent), before, word) % np.uint64(shards)
         order = np.lexsort((before, word, shard))
         word, before, doc, shard = word[order], before[order], doc[order], shard[order]
@@ -119,7 +123,7 @@ def pack_tokens(
                 w, v = w[first], v[first]
             start = np.flatnonzero(np.append(True, w[1:] != w[:-1]))
             runs = np.diff(np.append(start, len(w))).astype(np.uint32)
-            rows.append((int(s), *map(squeezed, (w[start], runs, v, n)), docs))
+            rows.append((int(s), number, *map(squeezed, (w[start], runs, v, n)), docs))
         yield packed(rows, PAIRS)
 
 
@@ -162,7 +166,7 @@ def build_trie(
 
 
 def look_up(frequent: np.ndarray, counts: np.ndarray, texts: pa.Table, trie: pa.Table) -> pa.Table:
-    """Every document's sums over the tokens that one shard knows about."""
+    """Per batch, the sums of its documents over the tokens that one shard knows about."""
     model = (trie.to_pylist() or [None])[0]
     if model:
         levels = {c: monotone.Monotone(model[c]) for c in ("words", "totals", "pairs")}
@@ -184,10 +188,19 @@ def look_up(frequent: np.ndarray, counts: np.ndarray, texts: pa.Table, trie: pa.
         # each word but the end mark is also what stands before the next token
         gain -= np.where(word == END, 0, np.log10(1 + count / M))
         sums = [np.bincount(place, x, len(ids)) for x in (count > 0, np.log10(count + 0.1), gain)]
-        n = np.bincount(place, minlength=len(ids))
-        columns = [ids, n, sums[0].astype(np.int64), sums[1], sums[2]]
-        out.append(pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=SCORES))
-    return pa.Table.from_batches(out, SCORES)
+        packed_sums = np.empty(len(ids), SUMS)
+        for name, values in zip(SUMS.names, (ids, np.bincount(place, minlength=len(ids)), *sums)):
+            packed_sums[name] = values
+        out.append({"batch": row["batch"], "sums": zstandard.compress(packed_sums.tobytes(), 1)})
+    return pa.Table.from_pylist(out, PARTIAL)
+
+
+def add_up(table: pa.Table) -> pa.Table:
+    """The documents of one batch with their sums over all shards."""
+    parts = np.concatenate([np.frombuffer(zstandard.decompress(x.as_py()), SUMS) for x in table.column("sums")])
+    ids, place = np.unique(parts["doc_id"], return_inverse=True)
+    totals = [np.bincount(place, parts[name]) for name in SUMS.names[1:]]
+    return pa.Table.from_arrays([pa.array(x).cast(f.type) for x, f in zip((ids, *totals), SCORES)], schema=SCORES)
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -217,9 +230,9 @@ def score_documents(documents: DataFrame) -> DataFrame:
 
     model = tokens_by_shard(held_out=False).applyInArrow(build, from_arrow_schema(TRIE))
     scored = tokens_by_shard(held_out=True).cogroup(model.groupBy("shard")).applyInArrow(
-        score, from_arrow_schema(SCORES)
+        score, from_arrow_schema(PARTIAL)
     )
-    sums = scored.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in SCORES.names[1:]])
+    sums = scored.groupBy("batch").applyInArrow(add_up, from_arrow_schema(SCORES))
     whole = math.log10(size.n + 0.1 * (size.words + 1))
     base = F.col("words") - F.col("n_tokens") * whole
     start = math.log10(1 + (ends.n if ends else 0) / M)
