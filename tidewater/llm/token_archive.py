@@ -44,7 +44,7 @@ LEVEL = 3
 #: Compressed bytes after which a block is closed.
 BLOCK_BYTES = 4_000_000
 #: Words whose ids a worker remembers; it starts afresh beyond that.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 #: New words given to the tokenizer together.
 WORDS_AT_ONCE = 10_000
 
@@ -120,10 +120,11 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids begin, with the end appended."""
         texts = texts.fill_null("")
-        if not self.by_word:
+        # a special token in capitals is plain text, which lower-casing would hide
+        if not self.by_word or pc.any(pc.match_substring_regex(texts, r"<\|[^|\s]*[A-Z]")).as_py():
             ids, sizes = self.whole(texts.to_pylist())
             return ids, np.concatenate([[0], np.cumsum(sizes)])
-        spaced = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([.,;:!?*#$%&]+)(\s|$)", r"\1 \2\3")
+        spaced = pc.replace_substring_regex(pc.ascii_lower(texts), r"([^\PLİ])([.,;:!?*#$%&]+)(\s|$)", r"\1 \2\3")
         words = pc.ascii_split_whitespace(spaced)
         coded = words.flatten().dictionary_encode()
         place = self.places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
@@ -185,6 +186,8 @@ def pack_documents(
                 frames, size, number = [], 0, number + 1
     if frames:
         yield block()
+    encoder(model.value).forget()  # the worker may wait long for its next task
+    pa.default_memory_pool().release_unused()
 
 
 def write_token_archive(
@@ -200,8 +203,9 @@ def write_token_archive(
         model = spark.sparkContext.broadcast(file.read())
     tokenizer = encoder(model.value)
     id_bytes = 2 if tokenizer.tokenizer.get_vocab_size() <= 2**16 else 4
-    sample = documents.select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), F.xxhash64("doc_id").alias("h"))
-    texts = [r.text for r in sample.orderBy("h", "text").limit(SAMPLE_DOCUMENTS).collect()]
+    drawn = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).collect()
+    sample = documents.where(F.col("doc_id").isin([r.doc_id for r in drawn])).orderBy("doc_id")
+    texts = [r.text for r in sample.select("doc_id", F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).collect()]
     ids, starts = tokenizer.encode(pa.array(texts, pa.string()))
     dictionary = train_dictionary([
         np.append(ids[a:b], END_ID).astype(f"<u{id_bytes}").tobytes() for a, b in pairwise(starts)
