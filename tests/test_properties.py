@@ -1,12 +1,15 @@
 """Properties of the build and its operators: accounting, uniqueness, idempotence, plans."""
 
+import datetime as dt
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidewater import rules
+from tidewater.operators.quality import qa_checks
 from tidewater.operators.quantiles import exact_quantiles
+from tidewater.operators.statistics import monthly_test_series
 from tidewater.plans import jobs
 from tidewater.plans.build import STAGES, full_build
 
@@ -177,3 +180,13 @@ def test_duplicate_conflicts_compare_with_the_kept_row_only(spark):
         "Test string, result double, Unit string",
     )
     assert {(r.line_no, r.kept_line_no) for r in duplicate_conflicts(df).collect()} == {(3, 1), (4, 1), (7, 5)}
+
+
+def test_means_of_very_small_results_keep_their_digits(spark):
+    rows = spark.createDataFrame([("T", "mg/l", dt.datetime(2020, 5, d), 1.2345678e-12) for d in (1, 2)], "Test string, Unit string, Date timestamp_ntz, result double")
+    assert monthly_test_series(rows).first()["mean"] == pytest.approx(1.2345678e-12, rel=1e-12)
+
+
+def test_checks_leave_rows_where_deduplication_put_them(spark, small_dir):
+    plan = qa_checks(full_build(spark, small_dir).clean)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(Date") == 1 and plan.count("Window ") == 1

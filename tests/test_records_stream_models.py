@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duckdb_frame
+from tests.rows import archive, measurement_rows
 from tidewater import rules
 from tidewater.operators import models as M
-from tidewater.plans import jobs
-from tidewater.plans.build import full_build
+from tidewater.plans import jobs, report_set
+from tidewater.plans.build import BuildOptions, CleanBuild, full_build
+from tidewater.plans.report_set import read_report, write_report_set
 
 
 def test_record_parse_round_trips_to_measurements(spark, small_dir):
@@ -150,6 +152,42 @@ def test_report_set_writes_every_table(spark, small_dir):
     assert {"test_statistics", "qa_checks", "run_audit", "filter_funnel"} <= set(listing)
 
 
+def test_a_failed_report_run_leaves_the_one_before(spark, scratch, monkeypatch):
+    # All rows are made up; the second run breaks off after half of its tables.
+    def run(result):
+        rows = measurement_rows(spark, [{"result": result}])
+        write_report_set(CleanBuild(rows, archive(spark, ["2020.csv"]), BuildOptions(min_test_count=0)), scratch)
+
+    run("1000")
+    monkeypatch.setattr(report_set.Q, "filter_funnel", None)
+    with pytest.raises(TypeError):
+        run("2000")
+    assert read_report(spark, scratch, "test_statistics").first()["max"] == 1.0
+    monkeypatch.undo()
+    run("3000")
+    assert read_report(spark, scratch, "test_statistics").first()["max"] == 3.0
+    assert read_report(spark, scratch, "coverage").count() == 9
+
+
+@pytest.mark.parametrize("error", [1e6, 1e8, 3e8, 1e9, 2e9, 1e10, 1e300])
+def test_errors_of_any_size_are_anomalies(spark, error):
+    rows = [("S", "T", "mg/l", "Winter", None, 1 + i / 100, "f", i) for i in range(13)] + [("S", "T", "mg/l", "Winter", None, error, "f", 99)]
+    schema = "`Sampling Point` string, Test string, Unit string, Season string, Date timestamp_ntz, result double, source_file string, line_no long"
+    assert [r.line_no for r in M.result_anomaly_scores(spark.createDataFrame(rows, schema)).collect() if r.is_anomaly] == [99]
+
+
+def test_forecast_beats_the_overall_mean_on_a_held_out_year(spark, data_root):
+    clean = jobs.clean_full(spark, f"{data_root}/sf0.01").select("`Sampling Point`", "Test", "Unit", "Date", "result")
+    history, later = clean.where(F.year("Date") < 2023).cache(), clean.where(F.year("Date") == 2023)
+    keys = ["Sampling Point", "Test", "Unit"]
+    seen = later.groupBy(*[f"`{k}`" for k in keys], F.trunc("Date", "month").cast("date").alias("forecast_month")).agg(F.avg("result").alias("seen"))
+    overall = history.groupBy("Test", "Unit").agg(F.avg("result").alias("overall"))
+    both = M.monthly_mean_forecast(history).join(seen, [*keys, "forecast_month"]).join(overall, ["Test", "Unit"])
+    share = both.select((F.abs(F.col("forecast_mean") - F.col("seen")) < F.abs(F.col("overall") - F.col("seen"))).cast("int").alias("closer"))
+    got = share.agg(F.avg("closer").alias("share"), F.count("*").alias("n")).first()
+    assert got.n > 20 and got.share > 0.6, got
+
+
 def test_reference_sql_helper_runs(small_dir):
     assert len(duckdb_frame("SELECT count(*) AS n FROM measurements", small_dir)) == 1
 
@@ -167,7 +205,7 @@ def test_forecast_matches_a_brute_force_computation(spark, small_dir):
     want = {}
     for key, g in annual.groupby(keys):
         x, y = g["year"].astype(float).to_numpy(), g["a"].to_numpy()
-        slope = float(np.cov(x, y, ddof=1)[0, 1] / np.var(x, ddof=1)) if len(x) > 1 and np.var(x) > 0 else 0.0
+        slope = float(np.cov(x, y, ddof=1)[0, 1] / np.var(x, ddof=1)) if len(x) > 2 else 0.0
         last = int(g["year"].max())
         for month, mg in monthly.merge(g[keys].drop_duplicates(), on=keys).groupby("month"):
             want[(*key, last + 1, month)] = mg["m"].mean() + slope * (last + 1 - mg["year"].mean())

@@ -47,26 +47,17 @@ def site_position_clustering(positions: DataFrame, k: int = 12, seed: int = 7) -
 
 # ---------------------------------------------------------------- anomaly scores
 
-def _without_row(prefix: str) -> tuple[Column, Column, Column]:
-    """Count, mean and standard deviation of a group's finite results without the row at hand."""
-    counted = is_finite(F.col("result"))
-    n, mean, squares = F.col(f"{prefix}_n"), F.col(f"{prefix}_mean"), F.col(f"{prefix}_squares")
-    x = F.col("result")
-    rest_mean = mean - F.try_divide(x - mean, n - 1)
-    rest_squares = F.greatest(squares - (x - mean) * (x - rest_mean), F.lit(0.0))
-    return (
-        F.when(counted, n - 1).otherwise(n),
-        F.when(counted, rest_mean).otherwise(mean),
-        F.sqrt(F.when(counted, F.try_divide(rest_squares, n - 2)).otherwise(F.try_divide(squares, n - 1))),
-    )
+# Distance between the quartiles of a normal distribution, in standard deviations.
+QUARTILE_DISTANCE = 1.349
 
 
 def result_anomaly_scores(clean: DataFrame, min_rows: int = 4, threshold: float = 3.5) -> DataFrame:
-    """Score every clean row against the other rows of its site, test, unit and season.
+    """Score every clean row against the results of its site, test, unit and season.
 
-    The row itself is left out of its baseline, so one gross error in a small group stands out.
-    Groups with fewer than `min_rows` other rows or no spread among them fall back to the same test,
-    unit and season over all sites. score = (result - expected) / spread; `is_anomaly` when
+    The baseline is the median, its spread the distance between the quartiles, which no error moves however
+    large it is, while errors are fewer than a quarter of the results. Groups with fewer than `min_rows`
+    other rows or without spread fall back to the same test, unit and season over all sites.
+    score = (result - expected) / spread, in standard deviations of a normal distribution; `is_anomaly` when
     |score| > `threshold`. Infinite results never enter a baseline and are anomalies where there is one;
     missing keys are keys of their own; rows without a usable baseline get a null score.
     """
@@ -76,19 +67,18 @@ def result_anomaly_scores(clean: DataFrame, min_rows: int = 4, threshold: float
     value = F.when(is_finite(F.col("result")), F.col("result"))
 
     def baseline(by: list[str], prefix: str) -> DataFrame:
-        return rows.groupBy(*by).agg(
-            F.count(value).alias(f"{prefix}_n"), F.avg(value).alias(f"{prefix}_mean"),
-            (F.coalesce(F.var_pop(value), F.lit(0.0)) * F.count(value)).alias(f"{prefix}_squares"),
-        )
+        quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], 10_000)
+        return rows.groupBy(*by).agg(F.count(value).alias(f"{prefix}_n"), quartiles.alias(f"{prefix}_q"))
 
     by_site, by_test = list(keys), [k for k in keys if k != "_site"]
     scored = rows.join(baseline(by_site, "_s"), by_site).join(baseline(by_test, "_t"), by_test)
-    site_n, site_mean, site_spread = _without_row("_s")
-    test_n, test_mean, test_spread = _without_row("_t")
-    use_site = (site_n >= min_rows) & (site_spread > 0)
-    use_test = (test_n >= min_rows) & (test_spread > 0)
-    expected = F.when(use_site, site_mean).when(use_test, test_mean)
-    spread = F.when(use_site, site_spread).when(use_test, test_spread)
+
+    def usable(prefix: str) -> Column:
+        return (F.col(f"{prefix}_n") > min_rows) & (F.col(f"{prefix}_q")[2] > F.col(f"{prefix}_q")[0])
+
+    use_site, use_test = usable("_s"), usable("_t")
+    quartiles = F.when(use_site, F.col("_s_q")).when(use_test, F.col("_t_q"))
+    expected, spread = quartiles[1], (quartiles[2] - quartiles[0]) / QUARTILE_DISTANCE
     score = (F.col("result") - expected) / spread
     return scored.select(
         _c("Sampling Point"), "Test", "Unit", "Season", "Date", "result",
@@ -182,13 +172,13 @@ def unit_inference_accuracy(removal_stages: DataFrame, holdout_every: int = 5) -
 
 # ---------------------------------------------------------------- forecasts
 
-def monthly_mean_forecast(clean: DataFrame) -> DataFrame:
+def monthly_mean_forecast(clean: DataFrame, min_trend_years: int = 3) -> DataFrame:
     """Next-year monthly means per (site, test, unit): month climatology plus a linear year trend.
 
     For each group, the mean of every (year, month) is computed; a month's forecast is the average
     of its yearly means shifted by the group's least-squares trend of annual means per year, from
     the average year of that month's history to the year after the group's last year. Groups with
-    one year of history have no trend.
+    fewer than `min_trend_years` years of history have no trend.
     """
     keys = ["Sampling Point", "Test", "Unit"]
     rows = clean.where(_c("Date").isNotNull() & _c("Sampling Point").isNotNull() & _c("Test").isNotNull() & _c("Unit").isNotNull())
@@ -199,7 +189,7 @@ def monthly_mean_forecast(clean: DataFrame) -> DataFrame:
     trend = annual.groupBy(*[_c(k) for k in keys]).agg(
         F.count("*").alias("years"), F.max("year").alias("last_year"),
         F.covar_samp(F.col("year").cast("double"), "a").alias("_cov"), F.var_samp(F.col("year").cast("double")).alias("_var"),
-    ).withColumn("slope_per_year", F.when(F.col("_var") > 0, F.col("_cov") / F.col("_var")).otherwise(F.lit(0.0)))
+    ).withColumn("slope_per_year", F.when((F.col("_var") > 0) & (F.col("years") >= min_trend_years), F.col("_cov") / F.col("_var")).otherwise(F.lit(0.0)))
     clim = monthly.groupBy(*[_c(k) for k in keys], "month").agg(
         F.avg("m").alias("clim"), F.avg(F.col("year").cast("double")).alias("mean_year"), F.count("*").alias("month_years")
     )

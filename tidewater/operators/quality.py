@@ -51,28 +51,34 @@ def top_units(clean: DataFrame, k: int = 25) -> DataFrame:
     return top_values(clean, "Unit", k)
 
 
-def _overview_row(clean: DataFrame) -> DataFrame:
-    """One row of whole-table figures shared by the coverage, overview and summary tables."""
-    return clean.agg(
-        F.count("*").alias("total_rows"),
-        F.count_distinct(_c("Sampling Point")).alias("unique_sampling_points"),
-        F.count_distinct(_c("Test")).alias("unique_tests"),
-        F.count_distinct(_c("Type")).alias("unique_types"),
-        F.count_distinct(_c("Unit")).alias("unique_units"),
-        F.min("Date").alias("date_min"),
-        F.max("Date").alias("date_max"),
-        F.count_distinct("SourceYear").alias("years_covered"),
-        F.min("SourceYear").alias("year_min"),
-        F.max("SourceYear").alias("year_max"),
-        F.count("Latitude").alias("rows_with_coordinates"),
-        F.count_if(F.coalesce(F.col("outlier_flag"), F.lit(False))).alias("outliers_flagged")
-        if "outlier_flag" in clean.columns else F.lit(0).cast("long").alias("outliers_flagged"),
+def overview(clean: DataFrame) -> DataFrame:
+    """One row of whole-table figures shared by the coverage, overview and summary tables.
+
+    Rows are first counted per combination of the columns whose values are to be told apart. Distinct counts
+    multiply what they read, and then read those combinations only.
+    """
+    told_apart = {"unique_sampling_points": "Sampling Point", "unique_tests": "Test", "unique_types": "Type",
+                  "unique_units": "Unit", "years_covered": "SourceYear"}
+    flagged = F.count_if(F.coalesce("outlier_flag", F.lit(False))) if "outlier_flag" in clean.columns else F.lit(0).cast("long")
+    combinations = clean.groupBy(*[_c(c) for c in told_apart.values()]).agg(
+        F.count("*").alias("_rows"), F.min("Date").alias("_first"), F.max("Date").alias("_last"),
+        F.count("Latitude").alias("_placed"), flagged.alias("_flagged"),
+    )
+
+    def total(c: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+    return combinations.agg(
+        total("_rows").alias("total_rows"), *[F.count_distinct(_c(c)).alias(name) for name, c in told_apart.items()],
+        F.min("_first").alias("date_min"), F.max("_last").alias("date_max"),
+        F.min("SourceYear").alias("year_min"), F.max("SourceYear").alias("year_max"),
+        total("_placed").alias("rows_with_coordinates"), total("_flagged").alias("outliers_flagged"),
     )
 
 
-def coverage(clean: DataFrame, mode: str = "full") -> DataFrame:
-    """Nine coverage metrics as (Metric, Value) text pairs."""
-    row = _overview_row(clean)
+def coverage(clean: DataFrame, mode: str = "full", figures: DataFrame | None = None) -> DataFrame:
+    """Nine coverage metrics as (Metric, Value) text pairs, from the `overview` if that is given."""
+    row = figures or overview(clean)
     metrics = [
         ("Total Rows", F.col("total_rows").cast("string")),
         ("Unique Sampling Points", F.col("unique_sampling_points").cast("string")),
@@ -88,9 +94,9 @@ def coverage(clean: DataFrame, mode: str = "full") -> DataFrame:
     return row.select(F.inline(pairs))
 
 
-def qa_overview(clean: DataFrame) -> DataFrame:
-    """One row: size, distinct counts, date and year ranges, coordinate coverage."""
-    return _overview_row(clean).select(
+def qa_overview(clean: DataFrame, figures: DataFrame | None = None) -> DataFrame:
+    """One row: size, distinct counts, date and year ranges, coordinate coverage; from the `overview` if given."""
+    return (figures or overview(clean)).select(
         "total_rows", "unique_sampling_points", "unique_tests", "unique_types", "unique_units",
         F.to_date("date_min").alias("date_start"), F.to_date("date_max").alias("date_end"),
         "year_min", "year_max", "rows_with_coordinates",
@@ -101,12 +107,18 @@ def qa_overview(clean: DataFrame) -> DataFrame:
 def qa_checks(clean: DataFrame, outlier_pct_limit: float = 5.0) -> DataFrame:
     """Four computed checks: duplicate keys, null results, null dates, outlier share."""
     has_flag = "outlier_flag" in clean.columns
-    row = clean.agg(
-        F.count("*").alias("_n"),
-        (F.count("*") - F.count_distinct(F.struct(*[_c(k) for k in rules.DEDUP_KEY]))).alias("duplicate_keys"),
-        F.count_if(F.col("result").isNull()).alias("null_results"),
-        F.count_if(F.col("Date").isNull()).alias("null_dates"),
-        (F.count_if(F.coalesce("outlier_flag", F.lit(False))) if has_flag else F.lit(0).cast("long")).alias("outliers"),
+    # grouped by the key, rows stay where the removal of duplicates has put them
+    per_key = clean.groupBy(*[_c(k) for k in rules.DEDUP_KEY]).agg(
+        F.count("*").alias("_rows"), F.count_if(F.col("result").isNull()).alias("_null_results"),
+        (F.count_if(F.coalesce("outlier_flag", F.lit(False))) if has_flag else F.lit(0).cast("long")).alias("_outliers"),
+    )
+
+    def total(c: Column | str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+    row = per_key.agg(
+        total("_rows").alias("_n"), total(F.col("_rows") - 1).alias("duplicate_keys"), total("_null_results").alias("null_results"),
+        total(F.when(F.col("Date").isNull(), F.col("_rows"))).alias("null_dates"), total("_outliers").alias("outliers"),
     )
 
     def pct(c: str) -> Column:
@@ -152,10 +164,14 @@ def duplicate_conflicts(staged: DataFrame) -> DataFrame:
     )
 
 
-def unit_consistency(clean: DataFrame, order: tuple[str, ...] = ("file_year", "line_no")) -> DataFrame:
-    """Tests with several units, units listed in the order of their first clean row in read order."""
+def unit_consistency(clean: DataFrame) -> DataFrame:
+    """Tests with several units, units listed in the order of their first clean row in read order.
+
+    The first line of each file year comes first, as the least of plain numbers needs no sorted rows.
+    """
     rows = clean.where(_c("Test").isNotNull() & _c("Unit").isNotNull())
-    first_seen = rows.groupBy("Test", "Unit").agg(F.min(F.struct(*[F.col(o) for o in order])).alias("_first"))
+    first_lines = rows.groupBy("Test", "Unit", "file_year").agg(F.min("line_no").alias("line_no"))
+    first_seen = first_lines.groupBy("Test", "Unit").agg(F.min(F.struct("file_year", "line_no")).alias("_first"))
     per_test = first_seen.groupBy("Test").agg(
         F.array_sort(F.collect_list(F.struct(F.col("_first"), F.col("Unit")))).alias("_units")
     )
@@ -252,9 +268,11 @@ def run_audit(counts: DataFrame, clean_with_grid: DataFrame, n_stages: int) -> D
     return row.select(F.inline(items))
 
 
-def run_result_summary(counts: DataFrame, clean: DataFrame, n_stages: int) -> DataFrame:
-    """One-row data-quality summary of a run, as the build returns it."""
-    row = _attach_one_row(_totals(counts, n_stages), _overview_row(clean))
+def run_result_summary(
+    counts: DataFrame, clean: DataFrame, n_stages: int, figures: DataFrame | None = None
+) -> DataFrame:
+    """One-row data-quality summary of a run, as the build returns it; from the `overview` if that is given."""
+    row = _attach_one_row(_totals(counts, n_stages), figures or overview(clean))
     return row.select(
         F.col("total_rows").alias("final_rows"), F.col("raw").cast("long").alias("total_raw_rows"),
         (F.col("kept") - F.col("total_rows")).cast("long").alias("duplicates_removed"),

@@ -1,4 +1,4 @@
-"""Exact, linearly interpolated quantiles per group without holding any group in one task.
+"""Exact means, deviations and interpolated quantiles per group without holding any group in one task.
 
 A single test can hold a third of all rows, so neither `percentile` (one in-memory buffer per group)
 nor a window over the whole group (one task per group) is safe. The plan here:
@@ -11,7 +11,10 @@ nor a window over the whole group (one task per group) is safe. The plan here:
    into each bucket's starting rank with a running sum per group;
 4. rank values only within their (group, bucket) with a running sum, so the window partitions are
    bucket-sized, not group-sized;
-5. keep the few values whose rank interval holds a needed order statistic and interpolate.
+5. pick the values whose rank interval holds a needed order statistic and interpolate.
+
+Everything follows from the counts of step 1, so the rows themselves are read once. Means come from the sums
+of the value ranges, deviations from a second look at the counted values once the mean is known.
 
 Interpolation follows numpy's linear method: h = (n - 1) q, i = floor(h), t = h - i,
 x_i + (x_{i+1} - x_i) t for t < 0.5, else x_{i+1} - (x_{i+1} - x_i)(1 - t). A median is the
@@ -22,10 +25,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 DEFAULT_BUCKETS = 32
 # Parts into which each group's values are dealt when they meet the group's cut points.
 SALTS = 32
+# Column of an already counted table that says how many rows each of its own stands for.
+ROWS = "_rows"
+# Decimals keep 18 places, which gives means from here on at least twelve digits.
+LEAST_EXACT_MEAN = 1e-6
 
 
 def _lerp(a: Column, b: Column, t: Column) -> Column:
@@ -65,35 +73,50 @@ def with_running_total(
     return ranged.join(starts, [*keys, "_b"]).withColumn(name, total).drop("_start")
 
 
-def exact_quantiles(
-    df: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    probs: dict[str, float],
-    medians: tuple[str, ...] = (),
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """One row per group with `n` and a column per entry of `probs` (name -> q) and `medians`.
+def value_counts(df: DataFrame, group_cols: list[str], value_col: str = "result") -> DataFrame:
+    """Rows per group and distinct value (`_v`, `_c`), leaving out null values and null group keys.
 
-    Rows with a null value or a null group key are ignored; groups with no such row are absent.
+    A `df` that is counted already says in ROWS how many rows each of its own stands for.
     """
-    g = [F.col(f"`{c}`") for c in group_cols]
-    keys = list(group_cols)
-    v = F.col(f"`{value_col}`")
-    present = v.isNotNull()
-    for c in g:
-        present = present & c.isNotNull()
-    counts = df.where(present).groupBy(*g, v.alias("_v")).agg(F.count("*").alias("_c"))
+    present = F.col(f"`{value_col}`").isNotNull()
+    for c in group_cols:
+        present = present & F.col(f"`{c}`").isNotNull()
+    rows = F.sum(ROWS) if ROWS in df.columns else F.count("*")
+    return df.where(present).groupBy(*[F.col(f"`{c}`") for c in group_cols], F.col(f"`{value_col}`").alias("_v")).agg(rows.alias("_c"))
+
+
+def group_mean(by_group: WindowSpec) -> Column:
+    """The mean of a group from the sums of its value ranges, whatever their order.
+
+    Values are summed as decimals, so that a mean on a rounding tie rounds the same way on every run. The
+    ordinary sum is taken where a value does not fit a decimal, or the mean is too small for its digits.
+    """
+    n = F.sum("_bc").over(by_group)
+    exact = F.try_sum("_exact").over(by_group).cast("double") / n
+    fits = (F.sum("_unfit").over(by_group) == 0) & (F.abs(exact) >= LEAST_EXACT_MEAN)
+    return F.when(fits, exact).otherwise(F.sum("_plain").over(by_group) / n)
 
-    counts = with_value_ranges(counts, keys, buckets)
 
-    per_bucket = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+def distributions(
+    counts: DataFrame, keys: list[str], probs: dict[str, float], medians: tuple[str, ...] = (),
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """One row per group of `value_counts`: n, min, max, mean, std (of a sample), and the named quantiles."""
+    counts = with_value_ranges(counts, keys, buckets)
+    fitting = F.col("_v").try_cast("decimal(27,18)")
+    per_bucket = counts.groupBy(*keys, "_b").agg(
+        F.sum("_c").alias("_bc"), F.min("_v").alias("_least"), F.max("_v").alias("_most"),
+        F.try_sum(fitting * F.col("_c").cast("decimal(10,0)")).alias("_exact"),
+        F.count_if(fitting.isNull()).alias("_unfit"), F.sum(F.col("_v") * F.col("_c")).alias("_plain"),
+    )
     by_group = Window.partitionBy(*keys)
     offsets = per_bucket.select(
         *keys,
         "_b",
         (F.sum("_bc").over(by_group.orderBy("_b")) - F.col("_bc")).alias("_off"),
         F.sum("_bc").over(by_group).alias("n"),
+        F.min("_least").over(by_group).alias("min"), F.max("_most").over(by_group).alias("max"),
+        group_mean(by_group).alias("mean"),
     )
     ranked = counts.join(offsets, [*keys, "_b"], "inner")
     within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -107,7 +130,6 @@ def exact_quantiles(
 
     n = F.col("n")
     picks: list[Column] = []
-    needed: list[Column] = []
     for name, qv in probs.items():
         h = (n - F.lit(1)).cast("double") * F.lit(float(qv))
         i = F.floor(h)
@@ -115,19 +137,17 @@ def exact_quantiles(
         picks += [F.max(F.when(covers(i), F.col("_v"))).alias(f"_{name}_a"),
                   F.max(F.when(covers(j), F.col("_v"))).alias(f"_{name}_b"),
                   F.first(h - i).alias(f"_{name}_t")]
-        needed += [covers(i), covers(j)]
     for name in medians:
         lo = F.floor((n - F.lit(1)) / F.lit(2))
         hi = F.floor(n / F.lit(2))
         picks += [F.max(F.when(covers(lo), F.col("_v"))).alias(f"_{name}_a"),
                   F.max(F.when(covers(hi), F.col("_v"))).alias(f"_{name}_b")]
-        needed += [covers(lo), covers(hi)]
-    keep = needed[0]
-    for c in needed[1:]:
-        keep = keep | c
-    picked = ranked.where(keep).groupBy(*keys).agg(F.first("n").alias("n"), *picks)
+    squares = F.sum(F.col("_c") * F.pow(F.col("_v") - F.col("mean"), F.lit(2.0)))
+    whole = [F.first(c).alias(c) for c in ("n", "min", "max", "mean")]
+    picked = ranked.groupBy(*keys).agg(*whole, squares.alias("_squares"), *picks)
 
-    out = [*[F.col(f"`{k}`") for k in keys], "n"]
+    std = F.when(n > 1, F.sqrt(F.col("_squares") / (n - F.lit(1)))).alias("std")
+    out = [*[F.col(f"`{k}`") for k in keys], "n", "min", "max", "mean", std]
     for name in probs:
         a, b, t = F.col(f"_{name}_a"), F.col(f"_{name}_b"), F.col(f"_{name}_t")
         out.append(F.when(t == F.lit(0.0), a).otherwise(_lerp(a, b, t)).alias(name))
@@ -135,3 +155,15 @@ def exact_quantiles(
         a, b = F.col(f"_{name}_a"), F.col(f"_{name}_b")
         out.append(F.when(a == b, a).otherwise((a + b) / F.lit(2.0)).alias(name))
     return picked.select(*out)
+
+
+def exact_quantiles(
+    df: DataFrame, group_cols: list[str], value_col: str, probs: dict[str, float], medians: tuple[str, ...] = (),
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """One row per group with `n` and a column per entry of `probs` (name -> q) and `medians`.
+
+    Rows with a null value or a null group key are ignored; groups with no such row are absent.
+    """
+    found = distributions(value_counts(df, group_cols, value_col), group_cols, probs, medians, buckets)
+    return found.select(*[F.col(f"`{c}`") for c in (*group_cols, "n", *probs, *medians)])

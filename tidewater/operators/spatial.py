@@ -14,18 +14,17 @@ from tidewater.functions.parsing import is_finite
 from tidewater.plans import build_sql as S
 
 
-def site_positions(clean_with_grid: DataFrame, order: tuple[str, ...] = ("file_year", "line_no")) -> DataFrame:
+def site_positions(clean_with_grid: DataFrame) -> DataFrame:
     """Each labelled site's grid position taken from its first clean row (read order) that has one.
 
-    A partially aggregated minimum of (order, position) per site, so a site with a huge number of
-    rows is reduced map-side.
+    Rows are first reduced to the earliest line per site, position and file year, which needs no sorting.
     """
     rows = clean_with_grid.where(
         F.col("`Sampling Point`").isNotNull() & F.col("Easting").isNotNull() & F.col("Northing").isNotNull()
     )
-    first = rows.groupBy(F.col("`Sampling Point`").alias("site")).agg(
-        F.min(F.struct(*[F.col(o) for o in order], F.col("Easting"), F.col("Northing"))).alias("_first")
-    )
+    site = F.col("`Sampling Point`").alias("site")
+    first_lines = rows.groupBy(site, "Easting", "Northing", "file_year").agg(F.min("line_no").alias("line_no"))
+    first = first_lines.groupBy("site").agg(F.min(F.struct("file_year", "line_no", "Easting", "Northing")).alias("_first"))
     return first.select("site", F.col("_first.Easting").alias("easting"), F.col("_first.Northing").alias("northing"))
 
 

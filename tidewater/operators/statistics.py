@@ -2,7 +2,7 @@
 
 Each function takes the clean table (public column names) and returns one report. Groups with a
 null key are left out. Rounded statistics use four decimals, ties to even on the binary value.
-Quantiles are exact (see `quantiles.exact_quantiles`); moments are ordinary partial aggregates.
+Means, deviations and quantiles all follow from counts of distinct results (see `quantiles`).
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater import rules
 from tidewater.functions.parsing import round_half_even_4, season_ordinal
-from tidewater.operators.quantiles import exact_quantiles
+from tidewater.operators.quantiles import ROWS, distributions, value_counts
 from tidewater.plans import build_sql as S
 
 
@@ -20,26 +20,6 @@ def _c(name: str):
     return F.col(f"`{name}`")
 
 
-# Scale of the exact sums behind means: 18 decimals, 20 integer digits.
-_SUM_TYPE = "decimal(38,18)"
-
-
-def exact_mean(col: str = "result"):
-    """Mean whose value does not depend on row order or partitioning.
-
-    Values are summed as exact decimals and the sum is divided once in double precision, so a
-    mean lying on a rounding tie rounds the same way on every run. Falls back to the ordinary
-    floating-point mean when a value or the sum does not fit the decimal (infinite or huge values).
-    """
-    dec = _c(col).try_cast(_SUM_TYPE)
-    exact_sum = F.try_sum(dec)
-    exact = F.when(
-        (F.count(dec) == F.count(_c(col))) & exact_sum.isNotNull(),
-        exact_sum.cast("double") / F.count(_c(col)).cast("double"),
-    )
-    return F.coalesce(exact, F.avg(_c(col)))
-
-
 def _non_null(df: DataFrame, *cols: str) -> DataFrame:
     cond = None
     for c in cols:
@@ -47,33 +27,27 @@ def _non_null(df: DataFrame, *cols: str) -> DataFrame:
     return df.where(cond)
 
 
+def result_counts(clean: DataFrame) -> DataFrame:
+    """Rows per type, test, unit, season and result: all that the statistics below need of the clean table.
+
+    Written once, it serves them all in place of the clean table and is far smaller.
+    """
+    return clean.groupBy("Type", "Test", "Unit", "Season", "result").agg(F.count("*").alias(ROWS))
+
+
 def test_statistics(clean: DataFrame) -> DataFrame:
     """Per (Test, Unit): count, min, max, mean, median, std, p10, p25, p75, p90 of `result`."""
-    rows = _non_null(clean, "Test", "Unit")
-    keys = ["Test", "Unit"]
-    moments = rows.groupBy(*[_c(k) for k in keys]).agg(
-        F.count("*").alias("count"),
-        F.min("result").alias("min"),
-        F.max("result").alias("max"),
-        exact_mean("result").alias("mean"),
-        F.stddev_samp("result").alias("std"),
-    )
-    qs = exact_quantiles(rows, keys, "result", {"p10": 0.1, "p25": 0.25, "p75": 0.75, "p90": 0.9}, medians=("median",))
-    out = moments.join(qs.drop("n"), keys)
+    keys, probs = ["Test", "Unit"], {"p10": 0.1, "p25": 0.25, "p75": 0.75, "p90": 0.9}
+    out = distributions(value_counts(clean, keys), keys, probs, ("median",))
     stats = ["min", "max", "mean", "median", "std", "p10", "p25", "p75", "p90"]
-    return out.select(*[_c(k) for k in keys], "count", *[round_half_even_4(s).alias(s) for s in stats])
+    return out.select(*keys, F.col("n").alias("count"), *[round_half_even_4(s).alias(s) for s in stats])
 
 
 def type_test_stats(clean: DataFrame) -> DataFrame:
     """Per (Type, Test), units pooled: count, mean, median, std of `result`."""
-    rows = _non_null(clean, "Type", "Test")
     keys = ["Type", "Test"]
-    moments = rows.groupBy(*[_c(k) for k in keys]).agg(
-        F.count("*").alias("count"), exact_mean("result").alias("mean"), F.stddev_samp("result").alias("std")
-    )
-    qs = exact_quantiles(rows, keys, "result", {}, medians=("median",))
-    out = moments.join(qs.drop("n"), keys)
-    return out.select(*[_c(k) for k in keys], "count", *[round_half_even_4(s).alias(s) for s in ("mean", "median", "std")])
+    out = distributions(value_counts(clean, keys), keys, {}, ("median",))
+    return out.select(*keys, F.col("n").alias("count"), *[round_half_even_4(s).alias(s) for s in ("mean", "median", "std")])
 
 
 def seasonal_stats(clean: DataFrame, dense: bool = True) -> DataFrame:
@@ -83,13 +57,10 @@ def seasonal_stats(clean: DataFrame, dense: bool = True) -> DataFrame:
     null mean and median. The grid is built by exploding the four season names per test, not by a
     cross join.
     """
-    rows = _non_null(clean, "Date", "Test")
     keys = ["Season", "Test"]
-    moments = rows.groupBy(*[_c(k) for k in keys]).agg(F.count("*").alias("count"), exact_mean("result").alias("mean"))
-    qs = exact_quantiles(rows, keys, "result", {}, medians=("median",))
-    stats = moments.join(qs.drop("n"), keys)
+    stats = distributions(value_counts(clean, keys), keys, {}, ("median",)).select(*keys, F.col("n").alias("count"), "mean", "median")
     if dense:
-        grid = rows.select("Test").distinct().select(
+        grid = stats.select("Test").distinct().select(
             F.explode(F.array(*[F.lit(s) for s in rules.SEASONS])).alias("Season"), "Test"
         )
         stats = grid.join(stats, keys, "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
@@ -107,9 +78,7 @@ def monthly_test_series(clean: DataFrame) -> DataFrame:
     """Per (Test, Unit, month) over dated rows: n, mean and median of `result` (not rounded)."""
     rows = _non_null(clean, "Date", "Test", "Unit").withColumn("month", F.trunc(F.to_date("Date"), "month"))
     keys = ["Test", "Unit", "month"]
-    moments = rows.groupBy(*keys).agg(F.count("*").alias("n"), exact_mean("result").alias("mean"))
-    qs = exact_quantiles(rows, keys, "result", {}, medians=("median",))
-    return moments.join(qs.drop("n"), keys).select("Test", "Unit", "month", "n", "mean", "median")
+    return distributions(value_counts(rows, keys), keys, {}, ("median",)).select(*keys, "n", "mean", "median")
 
 
 def rows_per_year(clean: DataFrame) -> DataFrame:
@@ -155,7 +124,7 @@ def type_mix_per_year(clean: DataFrame) -> DataFrame:
 def _mean_sql(x: str = '"result"') -> str:
     dec = f"TRY_CAST({x} AS DECIMAL(38,18))"
     return (
-        f"coalesce(CASE WHEN count({dec}) = count({x}) THEN CAST(CAST(sum({dec}) AS VARCHAR) AS DOUBLE)"
+        f"coalesce(CASE WHEN count({dec}) = count({x}) AND abs(avg({x})) >= 1e-6 THEN CAST(CAST(sum({dec}) AS VARCHAR) AS DOUBLE)"
         f" / CAST(count({x}) AS DOUBLE) END, avg({x}))"
     )
 

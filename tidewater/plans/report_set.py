@@ -4,11 +4,12 @@ The clean table is written first, once, as zstd Parquet (public columns plus the
 and exported as CSV from that copy. All reports then read the written table, not the build's plan,
 so the expensive cleaning runs once and every report's lineage starts at durable storage: a lost
 executor recomputes from the written table, never from the raw archive. Outputs are folders named
-`<table>_<mode>` under `output_dir`, replacing earlier output.
+`<table>_<mode>` in the run's own folder under `output_dir`.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ class ReportSwitches:
 
 
 def _write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
 
 
 def _sorted_report(name: str, df: DataFrame) -> DataFrame:
@@ -60,6 +61,10 @@ def write_report_set(
 ) -> DataFrame:
     """Write the clean table and the enabled reports; return (table, path, rows) per written table.
 
+    Every run has a folder of its own and counts once it is listed in `runs`, so a run that stops half-way
+    leaves the set before it complete. `read_report` reads from the latest run. Earlier ones stay until their
+    folders are deleted.
+
     Raises ValueError when no row survives the build.
     """
     sw = switches or ReportSwitches()
@@ -67,11 +72,12 @@ def write_report_set(
     mode = build.options.mode
     out = output_dir.rstrip("/")
 
+    run = uuid.uuid4().hex
+
     def path(name: str) -> str:
-        return f"{out}/{name}_{mode}"
+        return f"{out}/{run}/{name}_{mode}"
 
-    # Deduplication keeps a row of every key, so the rows before it tell whether any will be left; an
-    # earlier output stays as it is if none is.
+    # Deduplication keeps a row of every key, so the rows before it tell whether any will be left.
     if build.staged.isEmpty():
         raise ValueError("no row survived the cleaning filters; check the input files and mode")
 
@@ -86,20 +92,28 @@ def write_report_set(
     written: list[tuple[str, str]] = [("clean", clean_path)] if sw.write_parquet else []
     if sw.write_csv:
         (
-            public.write.mode("overwrite")
+            public.write
             .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                      timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
             .csv(path("clean_csv"))
         )
         written.append(("clean_csv", path("clean_csv")))
 
+    def once(name: str, df: DataFrame) -> DataFrame:
+        """A table that several reports start from, written and read back."""
+        _write_parquet(df, path(name))
+        written.append((name, path(name)))
+        return spark.read.parquet(path(name))
+
+    figures = once("overview", Q.overview(public)) if sw.generate_stats or sw.generate_qa_report or sw.save_log else None
     reports: dict[str, DataFrame] = {}
     if sw.generate_stats:
+        results = once("result_counts", ST.result_counts(public))
         reports.update(
-            test_statistics=ST.test_statistics(public),
-            type_test_stats=ST.type_test_stats(public),
-            seasonal_stats=ST.seasonal_stats(public),
-            coverage=Q.coverage(public, mode),
+            test_statistics=ST.test_statistics(results),
+            type_test_stats=ST.type_test_stats(results),
+            seasonal_stats=ST.seasonal_stats(results),
+            coverage=Q.coverage(public, mode, figures),
             rows_per_year=ST.rows_per_year(public),
             multi_unit_tests=ST.multi_unit_tests(public),
         )
@@ -107,7 +121,7 @@ def write_report_set(
             reports["outlier_summary"] = ST.outlier_summary(public)
     if sw.generate_qa_report:
         reports.update(
-            qa_overview=Q.qa_overview(public),
+            qa_overview=Q.qa_overview(public, figures),
             qa_checks=Q.qa_checks(public),
             top_types=Q.top_types(public),
             top_tests=Q.top_tests(public),
@@ -116,20 +130,21 @@ def write_report_set(
         )
     if sw.save_log:
         # One pass over the raw rows gives every row count of the accounting tables.
-        _write_parquet(build.stage_counts, path("stage_counts"))
-        written.append(("stage_counts", path("stage_counts")))
-        counts = spark.read.parquet(path("stage_counts"))
+        counts = once("stage_counts", build.stage_counts)
         reports.update(
             rare_test_summary=Q.rare_test_summary(C.test_frequencies(build.raw), build.options.min_test_count),
             file_retention=Q.file_retention(counts, build.choice),
             filter_funnel=Q.filter_funnel(counts, with_grid, STAGES),
             run_audit=Q.run_audit(counts, with_grid, len(STAGES)),
-            run_result_summary=Q.run_result_summary(counts, public, len(STAGES)),
+            run_result_summary=Q.run_result_summary(counts, public, len(STAGES), figures),
         )
     for name, df in reports.items():
         _write_parquet(_sorted_report(name, df), path(name))
         written.append((name, path(name)))
 
+    done = spark.createDataFrame([(mode, run)], "mode string, folder string").withColumn("written_at", F.current_timestamp())
+    done.coalesce(1).write.mode("append").parquet(f"{out}/runs")
+
     listing = spark.createDataFrame(written, "table string, path string")
     counts = [spark.read.parquet(p).agg(F.count("*").alias("rows")).select(F.lit(t).alias("table"), "rows")
               for t, p in written if t != "clean_csv"]
@@ -139,6 +154,13 @@ def write_report_set(
     return listing.join(rows, "table", "left")
 
 
+def read_report(spark: SparkSession, output_dir: str, name: str, mode: str = "full") -> DataFrame:
+    """A table of the latest complete run of a mode."""
+    out = output_dir.rstrip("/")
+    last = spark.read.parquet(f"{out}/runs").where(F.col("mode") == mode).orderBy(F.desc("written_at")).first()
+    return spark.read.parquet(f"{out}/{last.folder}/{name}_{mode}")
+
+
 def run_build(
     spark: SparkSession,
     data_dir: str,
