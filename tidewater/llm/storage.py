@@ -30,8 +30,12 @@ def stored(df: DataFrame) -> DataFrame:
     With `spark.cleaner.referenceTracking.cleanCheckpoints` on, Spark deletes the files once nothing
     refers to them.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    shared_folder(spark)
+    kept = df.checkpoint()
+    # Shuffle files go when the driver collects garbage. It has little, so in a long job they would pile up.
+    spark.sparkContext._jvm.System.gc()
+    return kept
 
 
 def stored_table(df: DataFrame) -> DataFrame:
