@@ -25,7 +25,7 @@ LEAST_CHARS = 20
 
 
 def is_filled(line: Column) -> Column:
-    return F.length(F.btrim(line)) > 0
+    return F.length(F.btrim(line, F.lit(" \t\r\x0b\x0c"))) > 0
 
 
 def text_lines(text: Column) -> Column:
