@@ -28,6 +28,14 @@ ROUNDS = 10
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 
+def keyed_bytes(message: bytes, key: bytes, size: int) -> bytes:
+    """As many bytes as asked for that only the key tells from random ones."""
+    starts = range(0, size, 64)
+    return b"".join(
+        hashlib.blake2b(message + (start.to_bytes(8) if start else b""), key=key, digest_size=min(64, size)).digest() for start in starts
+    )
+
+
 def permuted(value: int, size: int, key: bytes, kind: str) -> int:
     """A keyed permutation of 0..size-1: a balanced Feistel network, repeated while it falls outside."""
     half = max(1, ((size - 1).bit_length() + 1) // 2)
@@ -37,7 +45,7 @@ def permuted(value: int, size: int, key: bytes, kind: str) -> int:
         left, right = value >> half, value & mask
         for i in range(ROUNDS):
             message = f"{kind}:{size}:{i}:".encode() + right.to_bytes(width)
-            mixed = hashlib.blake2b(message, key=key, digest_size=min(64, width + 8)).digest()
+            mixed = keyed_bytes(message, key, width + 8)
             left, right = right, left ^ (int.from_bytes(mixed) & mask)
         value = left << half | right
         if value < size:
