@@ -118,6 +118,13 @@ class PageReader(HTMLParser):
                     found.add(suspect.number)
         return frozenset(found)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Passes over declarations that the parser does not know, up to the end of the tag."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         _, region, in_article, skipped = self.open[-1] if self.open else ("", 0, False, False)
         if tag not in INLINE and not skipped:
