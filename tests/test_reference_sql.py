@@ -3,9 +3,10 @@
 import pytest
 
 from tests.compare import assert_same_rows
-from tidewater.operators import exploration, quality, spatial, statistics
+from tidewater.operators import correlations, exploration, quality, slash_dates, spatial, statistics, unread_files
 from tidewater.plans import jobs
 from tidewater.sources import records
+from tidewater.streaming import latest_results
 
 CASES = {
     **{n: jobs for n in (
@@ -23,6 +24,11 @@ CASES = {
         "cross_file_measurements", "late_filed_rows", "site_coordinate_changes", "label_variants_per_site",
         "grid_square_summary")},
     "sites_within_radius": spatial,
+    "site_against_neighbours": spatial,
+    "test_correlations": correlations,
+    "slash_date_recovery": slash_dates,
+    "year_file_differences": unread_files,
+    "stream_latest_results": latest_results,
     "encoding_audit": records,
 }
 

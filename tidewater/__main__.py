@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--min-test-count", type=int, default=50)
     ap.add_argument("--years", type=_years, default=tuple(range(2000, 2026)))
     ap.add_argument("--no-outlier-flag", action="store_true")
+    ap.add_argument("--read-slash-dates", action="store_true", help="date samples written like 03/04/2009 09:30")
     ap.add_argument("--no-stats", action="store_true")
     ap.add_argument("--no-qa", action="store_true")
     ap.add_argument("--no-log", action="store_true")
@@ -37,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     args = ap.parse_args(argv)
 
     spark = build_session(args.master)
-    options = BuildOptions(args.mode, args.years, args.min_test_count, not args.no_outlier_flag)
+    options = BuildOptions(args.mode, args.years, args.min_test_count, not args.no_outlier_flag, args.read_slash_dates)
     switches = ReportSwitches(not args.no_csv, not args.no_parquet, not args.no_stats, not args.no_qa, not args.no_log)
     result = run_build(spark, args.data_dir, args.output_dir, options, switches, csv_folder=args.csv)
     result.orderBy("table").show(100, truncate=False)

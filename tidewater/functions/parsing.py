@@ -41,6 +41,11 @@ def strip_space(c: Column | str) -> Column:
     return F.btrim(as_column(c), F.lit(WHITE_SPACE))
 
 
+def single_spaced(c: Column | str) -> Column:
+    """Text without outer white space, each inner run of it as one space."""
+    return F.regexp_replace(strip_space(c), f"[{WHITE_SPACE}]+", " ")
+
+
 def null_if_token(c: Column | str, tokens: tuple[str, ...] = rules.NULL_TOKENS) -> Column:
     """Turn the text a CSV reader treats as missing (empty, 'NA', 'NaN', ...) into null."""
     col = as_column(c)

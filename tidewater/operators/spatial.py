@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.parsing import is_finite
+from tidewater.functions.parsing import is_finite, single_spaced
 from tidewater.plans import build_sql as S
 
 
@@ -47,6 +47,35 @@ def sites_within_radius(positions: DataFrame, radius_m: float = 1000.0) -> DataF
     return pairs.select("site_a", "site_b", dist.alias("distance_m")).where(F.col("distance_m") <= F.lit(radius_m))
 
 
+def site_against_neighbours(clean_with_grid: DataFrame, radius_m: float = 10000.0) -> DataFrame:
+    """Each site's median per type, test and unit beside the median of the medians of the sites around it.
+
+    Labels that differ in white space only are one site. Rows are reduced to one median per site and quantity
+    before sites meet.
+    """
+    rows = clean_with_grid.withColumn("Sampling Point", single_spaced("`Sampling Point`"))
+    quantity = ["Type", "Test", "Unit"]
+    positions = site_positions(rows)
+    medians = (
+        rows.withColumnRenamed("Sampling Point", "site").dropna(subset=["site", "Test", "Unit"])
+        .where(is_finite(F.col("result"))).groupBy("site", *quantity).agg(F.median("result").alias("median"))
+        .join(positions.select("site"), "site", "left_semi")
+    )
+    pairs = sites_within_radius(positions, radius_m)
+    both_ways = F.array(*[
+        F.struct(F.col(a).alias("site"), F.col(b).alias("other")) for a, b in (("site_a", "site_b"), ("site_b", "site_a"))
+    ])
+    around = (
+        pairs.select(F.inline(both_ways))
+        .join(medians.withColumnsRenamed({"site": "other", "median": "level"}), "other")
+        .groupBy("site", *quantity).agg(F.count("*").alias("neighbours"), F.median("level").alias("neighbour_median"))
+    )
+    return medians.join(around, ["site", *quantity], "left").select(
+        F.col("site").alias("sampling_point"), *quantity, "median",
+        F.coalesce("neighbours", F.lit(0)).cast("long").alias("neighbours"), "neighbour_median",
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 # Pairs of clean full-mode sites within one kilometre (brute force over all pairs).
@@ -55,3 +84,15 @@ SITES_WITHIN_RADIUS_SQL = S.clean_ctes() + """, pos AS (
   FROM clean WHERE "Sampling Point" IS NOT NULL AND "Easting" IS NOT NULL AND "Northing" IS NOT NULL GROUP BY 1)
 SELECT a.site AS site_a, b.site AS site_b, sqrt(pow(a.e - b.e, 2) + pow(a.n - b.n, 2)) AS distance_m
 FROM pos a JOIN pos b ON a.site < b.site WHERE sqrt(pow(a.e - b.e, 2) + pow(a.n - b.n, 2)) <= 1000.0"""
+
+
+# Each site's medians against those of all sites within ten kilometres (brute force over all pairs).
+SITE_AGAINST_NEIGHBOURS_SQL = S.clean_ctes() + f""", s AS (
+  SELECT *, regexp_replace({S.strip('"Sampling Point"')}, '{S.WS}+', ' ', 'g') AS site FROM clean),
+pos AS (SELECT site, arg_min("Easting", (file_year, line_no)) AS e, arg_min("Northing", (file_year, line_no)) AS n
+  FROM s WHERE site IS NOT NULL AND "Easting" IS NOT NULL AND "Northing" IS NOT NULL GROUP BY 1),
+m AS (SELECT site, e, n, "Type", "Test", "Unit", median(result) AS median FROM s JOIN pos USING (site)
+  WHERE "Test" IS NOT NULL AND "Unit" IS NOT NULL AND isfinite(result) GROUP BY ALL)
+SELECT a.site AS sampling_point, a."Type", a."Test", a."Unit", a.median, count(b.site) AS neighbours, median(b.median) AS neighbour_median
+FROM m a LEFT JOIN m b ON a."Type" = b."Type" AND a."Test" = b."Test" AND a."Unit" = b."Unit" AND a.site <> b.site
+  AND sqrt(pow(a.e - b.e, 2) + pow(a.n - b.n, 2)) <= 10000.0 GROUP BY 1, 2, 3, 4, 5"""

@@ -20,7 +20,7 @@ converted per row with no join.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tidewater import rules
 from tidewater.functions.geo import with_wgs84
 from tidewater.operators import cleaning as C
+from tidewater.operators.slash_dates import with_slash_dates_read
 from tidewater.sources.archive import chosen_files, chosen_rows, read_table
 
 # Removal stages in the order the build applies them.
@@ -55,18 +56,21 @@ class BuildOptions:
     a threshold of 0 or less keeps every test) or 'electrochemistry' (the fixed panel of tests).
     years: which yearly files to use; they also set duplicate precedence (earlier years first).
     flag_outliers: add `outlier_flag`.
+    read_slash_dates: also date samples whose time is written with slashes, in the order of day and month
+    that fits most such values of their file. Otherwise they stay undated.
     """
 
     mode: str = "full"
     years: tuple[int, ...] = rules.DEFAULT_YEARS
     min_test_count: int = rules.DEFAULT_MIN_TEST_COUNT
     flag_outliers: bool = True
+    read_slash_dates: bool = False
 
     def normalised(self) -> BuildOptions:
         mode = self.mode.strip().lower()
         if mode not in rules.MODES:
             raise ValueError(f"unknown mode {self.mode!r}; choose one of {', '.join(rules.MODES)}")
-        return BuildOptions(mode, tuple(self.years), self.min_test_count, self.flag_outliers)
+        return replace(self, mode=mode, years=tuple(self.years))
 
 
 class CleanBuild:
@@ -85,7 +89,7 @@ class CleanBuild:
         self.options = (options or BuildOptions()).normalised()
         self.choice = chosen_files(archive_files, self.options.years)
         self.archive_files = archive_files
-        self.measurements = measurements
+        self.measurements = with_slash_dates_read(measurements) if self.options.read_slash_dates else measurements
 
     @classmethod
     def from_folder(

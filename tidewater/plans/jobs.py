@@ -26,6 +26,9 @@ from tidewater.operators import quality as Q
 from tidewater.operators import spatial as G
 from tidewater.operators import statistics as ST
 from tidewater.operators import trends as TR
+from tidewater.operators.correlations import test_correlations as correlate_tests
+from tidewater.operators.slash_dates import slash_date_recovery as recover_slash_dates
+from tidewater.operators.unread_files import year_file_differences as compare_year_files
 from tidewater.operators.conversions import conversion_usage
 from tidewater.plans import build_sql as S
 from tidewater.plans.build import STAGES, BuildOptions, CleanBuild, full_build
@@ -33,6 +36,8 @@ from tidewater.plans.update import create_clean_table, read_clean_table, update_
 from tidewater.session import checkpoint_root
 from tidewater.sources import archive as A
 from tidewater.sources import records as R
+from tidewater.streaming.batches import run_aggregate_stream
+from tidewater.streaming.latest_results import current_latest_results, latest_per_file
 from tidewater.streaming.running_counts import current_counts, run_test_count_stream
 
 
@@ -240,6 +245,26 @@ def label_variants_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.label_variants_per_site(full_build(spark, data_dir).raw)
 
 
+def year_file_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of yearly files that a build leaves unread, compared with the file chosen for their year."""
+    return compare_year_files(_measurements(spark, data_dir), A.read_table(spark, data_dir, "archive_files"))
+
+
+def slash_date_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample times written with slashes, read in the order of day and month that fits their file."""
+    return recover_slash_dates(_measurements(spark, data_dir))
+
+
+def test_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank correlation of every two quantities measured in the same water samples."""
+    return correlate_tests(full_build(spark, data_dir).clean)
+
+
+def site_against_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's usual level of every quantity beside that of the sites within ten kilometres."""
+    return G.site_against_neighbours(full_build(spark, data_dir).clean_with_grid)
+
+
 def grid_square_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows, sites and tests per 10 km grid square."""
     return X.grid_square_summary(full_build(spark, data_dir).clean_with_grid)
@@ -325,6 +350,16 @@ def stream_test_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_counts(spark, f"{base}/counts", A.read_table(spark, data_dir, "archive_files"))
 
 
+def stream_latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest result per site, type and test, kept by a restartable stream over the archive's rows."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    base = f"{checkpoint_root(spark)}/stream_latest_results/{key}"
+    run_aggregate_stream(
+        spark, data_dir, latest_per_file, f"{base}/checkpoint", f"{base}/latest", file_glob="measurements.parquet"
+    )
+    return current_latest_results(spark, f"{base}/latest", A.read_table(spark, data_dir, "archive_files"))
+
+
 # ---------------------------------------------------------------- models
 
 def site_position_clustering(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:

@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 
 from tidewater import rules
 from tidewater.sources.archive import chosen_files
+from tidewater.streaming.batches import run_aggregate_stream
+
+
+def counts_per_file(measurements: DataFrame) -> DataFrame:
+    """Rows per file and non-null test."""
+    tests = measurements.where(F.col("determinand_definition").isNotNull())
+    return tests.groupBy("source_file", F.col("determinand_definition").alias("Test")).agg(F.count("*").alias("n"))
 
 
 def run_test_count_stream(
@@ -32,27 +39,9 @@ def run_test_count_stream(
     `source_folder` is watched for Parquet files of measurement rows (only names matching
     `file_glob`, if given).
     """
-    options = {"pathGlobFilter": file_glob} if file_glob else {}
-    schema = spark.read.options(**options).parquet(source_folder).schema
-    rows = spark.readStream.options(maxFilesPerTrigger=max_files_per_trigger, **options).schema(schema)
-    counts = (
-        rows.parquet(source_folder)
-        .where(F.col("determinand_definition").isNotNull())
-        .groupBy("source_file", F.col("determinand_definition").alias("Test"))
-        .agg(F.count("*").alias("n"))
-    )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
-
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
+    run_aggregate_stream(
+        spark, source_folder, counts_per_file, checkpoint_dir, output_dir, file_glob, max_files_per_trigger
     )
-    query.awaitTermination()
 
 
 def current_counts(
