@@ -3,11 +3,13 @@
 The standard library's parser streams a page's tags and text. Text runs between block-level tags are
 the page's lines; each has a text-to-tag ratio, which is smoothed along the page with a Gaussian and
 compared with a threshold that parts the page's high ratios from its low ones. The regions (marked
-articles, or else the nearest enclosing sections) that hold the high lines are the content, and their short lines
-come with them. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
+articles, or else the nearest enclosing sections) that hold the high lines are the content; their short lines
+come with them, and so does a heading right before them. Every marked article with text of its own stays, however
+short; one that only links elsewhere must have high lines. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
 comments are recognised by tag, role or class and never enter the profile. An element that looks like one of
-these but turns out to hold the page's articles or most of its text is a wrapper: the page is then read again
-with it left open.
+these but turns out to hold the page's articles or most of its text is a wrapper, and one such as
+`social-history`, which has a topic in its name and prose in it, is a section: the page is then read again with
+them left open.
 
 Defined results: a null or empty page has an empty text; a page without tags is all text; unclosed
 tags end with the page; equal pages have equal texts. Only the named columns are read, so further
@@ -47,6 +49,18 @@ SKIPPED_NAMES = frozenset(
 NEVER_WRAPPERS = frozenset(
     "script style noscript template svg iframe object head button select textarea comment comments disqus respond".split()
 )
+#: Parts of names that say where or how something is shown, not what it is about.
+LAYOUT_NAMES = frozenset(
+    "area bar block bottom box btn button buttons card center col column container content divider embed footer frame "
+    "grid group head header icon icons img inline inner item items js left link links list main media medium message "
+    "mid module outer overlay page panel post posts row right section signup site slot small stories sticky text title "
+    "top unit ui view wrap wrapper".split()
+)
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+#: A section is prose from this many characters per tag on, if links hold less than half of its text.
+PROSE_RATIO = 20
+#: Lines that may stand between a heading and the content it belongs to.
+HEADING_GAP = 2
 ARTICLE = frozenset({"article", "main"})
 SECTIONS = frozenset({"div", "section", "td", "body"})
 #: A tag closes these open ones by itself.
@@ -63,16 +77,26 @@ class Line(NamedTuple):
     tags: int
     region: int
     in_article: bool
+    heading: bool
+    only_links: bool
+
+
+class Totals(NamedTuple):
+    """Characters, characters in articles, characters in links, and tags."""
+
+    text: int
+    article_text: int
+    links: int
+    tags: int
 
 
 class Suspect(NamedTuple):
-    """An element to skip unless it is a wrapper, and how much text stood before it."""
+    """An element to skip unless it is a wrapper or a section."""
 
     number: int
     by_part: bool
+    has_topic: bool
     in_article: bool
-    text: int
-    article_text: int
 
 
 class PageReader(HTMLParser):
@@ -82,9 +106,11 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.wrappers = wrappers
         self.n_suspects = 0
-        self.suspects: list[tuple[int, Suspect | None]] = []  # depth; None if never a wrapper
-        self.held: list[tuple[Suspect, int, int]] = []  # closed suspects with the text and article text in them
-        self.text = self.article_text = 0
+        self.suspects: list[tuple[int, Suspect | None, Totals]] = []  # depth, None if never a wrapper, totals before
+        self.held: list[tuple[Suspect, Totals]] = []  # closed suspects and what they hold
+        self.text = self.article_text = self.links = self.n_tags = 0
+        self.open_links = 0
+        self.only_links = True
         self.lines: list[Line] = []
         self.open: list[tuple[str, int, bool, bool]] = []  # tag, region, in an article, skipped
         self.regions = 0
@@ -94,28 +120,35 @@ class PageReader(HTMLParser):
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             _, region, in_article, _ = self.open[-1] if self.open else ("", 0, False, False)
-            self.lines.append(Line(text, self.tags, region, in_article))
+            heading = any(o[0] in HEADINGS for o in self.open)
+            self.lines.append(Line(text, self.tags, region, in_article, heading, self.only_links))
             self.tags = 0
-        self.parts = []
+        self.parts, self.only_links = [], True
+
+    def totals(self) -> Totals:
+        return Totals(self.text, self.article_text, self.links, self.n_tags)
 
     def close_element(self) -> str:
         if self.suspects and self.suspects[-1][0] == len(self.open):
-            _, suspect = self.suspects.pop()
+            _, suspect, before = self.suspects.pop()
             if suspect:
-                self.held.append((suspect, self.text - suspect.text, self.article_text - suspect.article_text))
-        return self.open.pop()[0]
+                self.held.append((suspect, Totals(*(now - then for now, then in zip(self.totals(), before)))))
+        tag = self.open.pop()[0]
+        self.open_links -= tag == "a"
+        return tag
 
     def found_wrappers(self) -> frozenset[int]:
-        """Suspects that hold most of the text of all articles, or of the page if it has none."""
+        """Suspects that hold most of the text of all articles, or of the page if it has none, or prose on a topic."""
         while self.open:
             self.close_element()
-        found = set()
-        for suspect, text, article_text in self.held:
-            own = article_text if self.article_text else text
+        found, page = set(), self.totals()
+        for suspect, held in self.held:
+            own = held.article_text if page.article_text else held.text
             # a menu or sidebar by its whole name is a wrapper only if articles begin in it
-            if suspect.by_part or self.article_text and not suspect.in_article:
-                if 2 * own > (self.article_text or self.text):
-                    found.add(suspect.number)
+            may_wrap = suspect.by_part or page.article_text and not suspect.in_article
+            prose = held.text > PROSE_RATIO * (held.tags + 1) and 2 * held.links < held.text
+            if may_wrap and 2 * own > (page.article_text or page.text) or suspect.has_topic and prose:
+                found.add(suspect.number)
         return frozenset(found)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -130,6 +163,7 @@ class PageReader(HTMLParser):
         if tag not in INLINE and not skipped:
             self.end_line()
         self.tags += 1
+        self.n_tags += 1
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
@@ -137,7 +171,8 @@ class PageReader(HTMLParser):
         while self.open and self.open[-1][0] in CLOSES.get(tag, ()):
             self.close_element()
             _, region, in_article, skipped = self.open[-1] if self.open else ("", 0, False, False)
-        named = [v for k, v in attrs if v and k in ("class", "id", "role")]
+        # the id of a heading repeats its words
+        named = [v for k, v in attrs if v and (k in ("class", "role") or k == "id" and tag not in HEADINGS)]
         names = NAME.findall(" ".join(named).lower()) if named else ()
         by_name = tag not in ("html", "body") and not SKIPPED_NAMES.isdisjoint(names)
         if tag in SKIPPED or tag == "header" and not in_article or by_name:
@@ -145,9 +180,11 @@ class PageReader(HTMLParser):
             suspect = None
             if NEVER_WRAPPERS.isdisjoint(whole):
                 by_part = tag == "form" or tag not in SKIPPED and tag != "header" and SKIPPED_NAMES.isdisjoint(whole)
-                suspect = Suspect(self.n_suspects, by_part, in_article, self.text, self.article_text)
+                topic = {n for n in names if not n.isdigit()} - SKIPPED_NAMES - LAYOUT_NAMES
+                has_topic = tag != "form" and by_part and bool(topic) and NEVER_WRAPPERS.isdisjoint(names)
+                suspect = Suspect(self.n_suspects, by_part, has_topic, in_article)
                 self.n_suspects += 1
-            self.suspects.append((len(self.open) + 1, suspect))
+            self.suspects.append((len(self.open) + 1, suspect, self.totals()))
             skipped = skipped or not suspect or suspect.number not in self.wrappers
         if tag in ARTICLE and not in_article:
             in_article = True
@@ -157,6 +194,7 @@ class PageReader(HTMLParser):
             self.regions += 1
             region = self.regions
         self.open.append((tag, region, in_article, skipped))
+        self.open_links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if not any(o[0] == tag for o in self.open):
@@ -168,13 +206,16 @@ class PageReader(HTMLParser):
         self.tags += 1
 
     def handle_data(self, data: str) -> None:
-        if all(suspect for _, suspect in self.suspects):
-            size = len(data.strip())
+        size = len(data.strip())
+        if all(suspect for _, suspect, _ in self.suspects):
             self.text += size
             if self.open and self.open[-1][2]:
                 self.article_text += size
+            if self.open_links:
+                self.links += size
         if not (self.open and self.open[-1][3]):
             self.parts.append(data)
+            self.only_links = self.only_links and (not size or bool(self.open_links))
 
 
 def smoothed(ratios: list[float]) -> list[float]:
@@ -219,8 +260,18 @@ def main_text(html: str | None) -> str:
         return ""
     profile = smoothed([len(line.text) / (line.tags + 1) for line in lines])
     cut = threshold(profile)
-    regions = {line.region for line, value in zip(lines, profile) if value >= cut}
-    return "\n\n".join(line.text for line in lines if line.region in regions)
+    regions = {
+        line.region for line, value in zip(lines, profile) if value >= cut or line.in_article and not line.only_links
+    }
+    kept, content_at = [], len(lines) + HEADING_GAP + 1  # from the end; where the content after a line begins
+    for at in range(len(lines) - 1, -1, -1):
+        if lines[at].region in regions:
+            content_at = at
+            kept.append(lines[at].text)
+        elif lines[at].heading and content_at - at <= HEADING_GAP + 1:
+            kept += (line.text for line in reversed(lines[at:content_at]))
+            content_at = at
+    return "\n\n".join(reversed(kept))
 
 
 def describe(row: dict) -> dict:
