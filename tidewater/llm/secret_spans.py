@@ -2,12 +2,14 @@
 
 The plain text is scanned first. Every encoded layer found in it (percent-encoding, Unicode escapes,
 base64, and compressed bytes inside either) is then unwrapped and put on a worklist; each layer is
-scanned and unwrapped in turn until nothing new appears. A layer seen before is not opened again, so
-data that decodes to itself ends. Every layer remembers which characters of the original text its own
+scanned and unwrapped in turn until nothing new appears. A layer seen before at the same place is not opened
+again, so data that decodes to itself ends. Compressed data is unpacked and scanned piece by piece, so memory
+does not grow with what it unpacks to. Every layer remembers which characters of the original text its own
 characters came from, so each secret found is reported as a span of the original.
 
 Defined results: a null or empty text has no secrets; equal spans found on several ways count once;
-a compressed layer that unpacks to more than LAYER_BYTES is left closed and counted in `n_unopened`.
+compressed data that holds itself, or lies deeper than MOST_NESTED compressed layers, is left closed and counted
+in `n_unopened`. Within compressed data, an encoded run of more than RUN_BYTES without a break is decoded in parts.
 Only the named columns are read, so further columns never clash.
 """
 
@@ -19,7 +21,7 @@ import hashlib
 import lzma
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -54,8 +56,15 @@ STRETCHES = {
 #: How gzip, bzip2, xz and zlib data begin.
 PACKED = re.compile(rb"\x1f\x8b\x08|BZh[1-9]|\xfd7zXZ\x00|\x78[\x01\x5e\x9c\xda]")
 
-#: Largest size to which one compressed layer may unpack.
-LAYER_BYTES = 64 * 2**20
+SIGN_BYTES = 6
+#: What goes on inside an encoded run, so that no piece should end there.
+RUN_CHARS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=%\\-\r\n"
+
+PIECE_BYTES = 2**20
+#: How much of a piece is read again with the next one, for secrets that lie across their border.
+OVERLAP_BYTES = 4096
+RUN_BYTES = 16 * 2**20
+MOST_NESTED = 50
 
 Span = tuple[str, int, int]
 
@@ -79,54 +88,121 @@ def scan(text: str) -> Iterator[Span]:
         yield "hex", m.start(), m.end()
 
 
-def unpacked(data: bytes) -> tuple[bytes, bytes]:
-    """The content of all gzip, zlib, bzip2 or xz members that the data begins with, and what follows them.
-
-    Raises OverflowError when there is more content than LAYER_BYTES.
-    """
-    content = b""
-    while m := PACKED.match(data):
-        sign = m[0][:1]
-        if sign == b"B":
-            tool = bz2.BZ2Decompressor()
-        elif sign == b"\xfd":
-            tool = lzma.LZMADecompressor()
-        else:
-            tool = zlib.decompressobj(31 if sign == b"\x1f" else 15)
-        try:
-            content += tool.decompress(data, LAYER_BYTES + 1 - len(content))
-        except (zlib.error, OSError, lzma.LZMAError):
-            break
-        if len(content) > LAYER_BYTES:
-            raise OverflowError
-        data = tool.unused_data
-    return content, data
-
-
-def open_bytes(data: bytes, closed: Callable[[], None]) -> Iterator[tuple[str, str, int | None]]:
-    """Stretches of text in decoded bytes: text, encoding and first byte (None if it had to be unpacked).
-
-    Calls `closed` for each packed part that is too large to open.
-    """
-    work, seen = [(data, False)], {data}
-    while work:
-        data, packed = work.pop()
+class Content:
+    """Texts in unpacked bytes that arrive piece by piece, and in whatever is packed in them."""
+
+    def __init__(self, closed: Callable[[], None], outer: tuple[bytes, ...] = ()) -> None:
+        self.closed = closed
+        self.outer = outer  # how each packed part around this one begins
+        self.held = b""  # not scanned yet, after some overlap
+        self.overlap = 0
+        self.sign = b""  # may begin a packed part
+        self.part: PackedPart | None = None
+
+    def feed(self, piece: bytes) -> Iterator[str]:
+        yield from self.texts(piece)
+        yield from self.packed_texts(piece)
+
+    def finish(self) -> Iterator[str]:
+        yield from self.texts(b"", last=True)
+        if self.part:
+            yield from self.part.content.finish()
+
+    def texts(self, piece: bytes, last: bool = False) -> Iterator[str]:
+        data = self.held + piece
+        cut = len(data) if last else len(data.rstrip(RUN_CHARS))
+        if len(data) - cut > RUN_BYTES:
+            cut = len(data)
+        if cut <= self.overlap:
+            self.held = data
+            return
+        self.overlap = min(cut, OVERLAP_BYTES)
+        self.held = data[cut - self.overlap :]
         for encoding, pattern in STRETCHES.items():
-            for m in pattern.finditer(data):
-                yield m[0].decode(encoding), encoding, None if packed else m.start()
-        at = 0
-        while m := PACKED.search(data, at):
-            at = m.start() + 1
+            for m in pattern.finditer(data, 0, cut):
+                yield m[0].decode(encoding)
+
+    def packed_texts(self, piece: bytes) -> Iterator[str]:
+        data = self.sign + piece
+        self.sign = b""
+        while data:
+            if not self.part:
+                m = PACKED.search(data)
+                if not m:
+                    self.sign = data[1 - SIGN_BYTES :]
+                    return
+                data = data[m.start() :]
+                begins = data[:1024]
+                if begins in self.outer or len(self.outer) == MOST_NESTED:
+                    self.closed()
+                    data = data[1:]
+                    continue
+                self.part = PackedPart(Content(self.closed, (*self.outer, begins)))
+            rest = yield from self.part.feed(data)
+            if rest is None:
+                return
+            self.part, data = None, rest
+
+
+class PackedPart:
+    """Unpacks gzip, zlib, bzip2 or xz members that follow each other, as their bytes arrive."""
+
+    def __init__(self, content: Content) -> None:
+        self.content = content
+        self.tool = None
+        self.sign = b""
+
+    def feed(self, data: bytes) -> Generator[str, None, bytes | None]:
+        """Yields texts; returns the bytes behind the last member, or None if it may go on."""
+        data, self.sign = self.sign + data, b""
+        while True:
+            if not self.tool:
+                m = PACKED.match(data)
+                if not m:
+                    if len(data) < SIGN_BYTES:
+                        self.sign = data
+                        return None
+                    yield from self.content.finish()
+                    return data
+                self.tool = unpacker(m[0])
             try:
-                content, rest = unpacked(data[m.start() :])
-            except OverflowError:
-                closed()
-                continue
-            if content:
-                at = len(data) - len(rest)
-                if content not in seen:
-                    seen.add(content)
-                    work.append((content, True))
+                for piece in unpacked(self.tool, data):
+                    yield from self.content.feed(piece)
+            except (zlib.error, OSError, EOFError, lzma.LZMAError):
+                yield from self.content.finish()
+                return data[1:]
+            if not self.tool.eof:
+                return None
+            data, self.tool = self.tool.unused_data, None
+
+
+def unpacker(sign: bytes):
+    """What unpacks data that begins with this sign."""
+    if sign[:1] == b"B":
+        return bz2.BZ2Decompressor()
+    if sign[:1] == b"\xfd":
+        return lzma.LZMADecompressor()
+    return zlib.decompressobj(31 if sign[:1] == b"\x1f" else 15)
+
+
+def unpacked(tool, data: bytes) -> Iterator[bytes]:
+    """What the data unpacks to, in pieces; stops where more data is needed or the member ends."""
+    while True:
+        piece = tool.decompress(data, PIECE_BYTES)
+        if piece:
+            yield piece
+        data = getattr(tool, "unconsumed_tail", b"")
+        if tool.eof or (not data and len(piece) < PIECE_BYTES and getattr(tool, "needs_input", True)):
+            return
+
+
+def packed_texts(data: bytes, closed: Callable[[], None]) -> Iterator[str]:
+    """Texts in everything that is packed in the data."""
+    content = Content(closed)
+    for at in range(0, len(data), PIECE_BYTES):
+        yield from content.packed_texts(data[at : at + PIECE_BYTES])
+    if content.part:
+        yield from content.part.content.finish()
 
 
 def unescaped(run: str) -> str:
@@ -163,57 +239,64 @@ def replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     return Layer("".join(parts), starts, ends)
 
 
-def unwrap(layer: Layer, closed: list[int]) -> Iterator[Layer]:
-    """Every layer directly under this one; `closed` gets the starts of those too large to open."""
+def unwrap(layer: Layer, closed: set[int]) -> Iterator[Layer]:
+    """Every layer directly under this one; `closed` gets the starts of those left closed."""
 
-    def percent_decoded(run: str) -> str:
-        data, start = bytes.fromhex(run.replace("%", "")), layer.starts[layer.text.index(run)]
-        inner = [text for text, _, first in open_bytes(data, lambda: closed.append(start)) if first is None]
-        return "\n".join(inner) or data.decode(errors="replace")
+    def from_packed(data: bytes, a: int, b: int) -> Iterator[Layer]:
+        start, end = layer.starts[a], layer.ends[b - 1]
+        for text in packed_texts(data, lambda: closed.add(start)):  # it has no characters of its own in the original
+            yield Layer(text, [start] * len(text), [end] * len(text))
 
-    if "%" in layer.text and (new := replaced(layer, PERCENT, percent_decoded)):
-        yield new
+    if "%" in layer.text:
+        for m in PERCENT.finditer(layer.text):
+            yield from from_packed(bytes.fromhex(m[0].replace("%", "")), *m.span())
+        if new := replaced(layer, PERCENT, lambda run: bytes.fromhex(run.replace("%", "")).decode(errors="replace")):
+            yield new
     if "\\" in layer.text and (new := replaced(layer, ESCAPES, unescaped)):
         yield new
     for m in BASE64.finditer(layer.text):
         a, b = m.span()
         places = [i for i in range(a, b) if not layer.text[i].isspace()]
         run = "".join(m[0].split()).rstrip("=").replace("-", "+").replace("_", "/")
-        too_large: set[int] = set()
+        plain: set[str] = set()  # packed data that could not be made smaller shows its texts as they are
         for skip in range(4):  # the data may begin after other characters of the run
             part = run[skip:]
             part = part[: len(part) - (len(part) % 4 == 1)]
             data = base64.b64decode(part + "=" * (-len(part) % 4))
-            for text, encoding, first in open_bytes(data, lambda: too_large.add(layer.starts[a])):
-                if first is None:  # a packed text has no characters of its own in the original
-                    yield Layer(text, [layer.starts[a]] * len(text), [layer.ends[b - 1]] * len(text))
-                    continue
-                byte, starts, ends = first, [], []
-                for c in text:
-                    size = len(c.encode(encoding))
-                    starts.append(layer.starts[places[skip + byte * 4 // 3]])
-                    ends.append(layer.ends[places[min(len(places) - 1, skip + (byte + size) * 4 // 3)]])
-                    byte += size
-                yield Layer(text, starts, ends)
-        closed += too_large
+            for encoding, pattern in STRETCHES.items():
+                for found in pattern.finditer(data):
+                    byte, starts, ends = found.start(), [], []
+                    text = found[0].decode(encoding)
+                    for c in text:
+                        size = len(c.encode(encoding))
+                        starts.append(layer.starts[places[skip + byte * 4 // 3]])
+                        ends.append(layer.ends[places[min(len(places) - 1, skip + (byte + size) * 4 // 3)]])
+                        byte += size
+                    plain.add(text)
+                    yield Layer(text, starts, ends)
+            yield from (inner for inner in from_packed(data, a, b) if inner.text not in plain)
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span], int, int]:
-    """Secrets of the plain text, of all layers together, layers opened, and layers left closed."""
+    """Secrets of the plain text, of all layers together, texts unwrapped, and packed parts left closed."""
     base = sorted(scan(text), key=order)
     found = set(base)
-    work = [Layer(text, range(len(text)), range(1, len(text) + 1))]
-    seen = {text}
-    closed: list[int] = []
-    while work:
-        for inner in unwrap(work.pop(), closed):
-            if inner.text in seen:
-                continue
-            seen.add(inner.text)
-            work.append(inner)
-            for kind, a, b in scan(inner.text):
-                found.add((kind, min(inner.starts[a:b]), max(inner.ends[a:b])))
-    return base, sorted(found, key=order), len(seen) - 1, len(closed)
+    closed: set[int] = set()
+    seen: set[tuple[bytes, int, int]] = set()
+    work = [unwrap(Layer(text, range(len(text)), range(1, len(text) + 1)), closed)]
+    while work:  # one layer of each depth is open at a time
+        inner = next(work[-1], None)
+        if inner is None:
+            work.pop()
+            continue
+        content = hashlib.blake2b(inner.text.encode(errors="surrogatepass"), digest_size=16).digest()
+        if (known := (content, inner.starts[0], inner.ends[-1])) in seen:
+            continue
+        seen.add(known)
+        work.append(unwrap(inner, closed))
+        for kind, a, b in scan(inner.text):
+            found.add((kind, min(inner.starts[a:b]), max(inner.ends[a:b])))
+    return base, sorted(found, key=order), len(seen), len(closed)
 
 
 def order(span: Span) -> tuple[int, int, int]:
