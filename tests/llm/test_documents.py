@@ -230,6 +230,12 @@ def test_pseudonyms_keep_format_and_links():
     assert sorted(pseudonyms.permuted(i, 1000, key, "x") for i in range(1000)) == list(range(1000))
 
 
+def test_one_address_in_two_spellings_stays_linked():
+    # the addresses are made up for this test
+    one, other = (pseudonyms.new_email(a, b"made-up key for this test") for a in ("Jo.Doe@Mail.example.org", "jo.doe@mail.example.org"))
+    assert one.lower() == other and one[0].isupper() and other != "jo.doe@mail.example.org"
+
+
 @pytest.mark.parametrize("value, kind", [
     ("07/25/1984", "date"), ("25/07/1984", "date"), ("(743) 555-3824", "local_phone"), ("743.555.3824", "local_phone"),
     ("1-743-555-3824", "local_phone"), ("06 12 34 56 78", "local_phone"), ("(020) 7946 0958", "local_phone"),

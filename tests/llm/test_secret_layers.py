@@ -41,10 +41,10 @@ def test_a_secret_across_two_pieces_is_found():
 
 def test_packed_parts_longer_than_a_piece_are_opened_in_packed_data():
     noise = random.Random(1).randbytes(3 * PIECE_BYTES)
-    inner = gzip.compress(noise + b" " + SECRET.encode())
+    inner = bz2.compress(noise + b" " + SECRET.encode())
     for pack in (gzip.compress, bz2.compress, lzma.compress, zlib.compress):
         run = encoded(pack(noise[:100] + inner + b"the end"))
-        assert run in spans(f"{run} x")  # a secret that packing left readable has a narrower span as well
+        assert spans(f"{run} x") == [run]
 
 
 def test_every_place_of_a_repeated_layer_is_reported():

@@ -109,8 +109,10 @@ def new_iban(value: str, key: bytes) -> str | None:
 
 
 def new_email(value: str, key: bytes) -> str:
+    """One address has one pseudonym, whatever its case, which stays as it was letter by letter."""
     name, dot, top = value.rpartition(".")
-    return permuted_characters(name, key, "email") + dot + top
+    new = permuted_characters(name.lower(), key, "email")
+    return "".join(n.upper() if old in ascii_uppercase else n for n, old in zip(new, name)) + dot + top
 
 
 def new_phone(value: str, key: bytes) -> str:
