@@ -129,6 +129,18 @@ def test_stream_follows_the_file_choice_as_files_arrive(spark, scratch):
     assert counts_after("2021.csv", 4, ["2020_a.csv", "2020.csv", "2021.csv"]) == [5]
 
 
+def test_streams_read_a_table_of_several_files(spark, scratch):
+    # All rows are made up; the table is a folder of two files, then of four.
+    def arrive(*dates):
+        rows = measurement_rows(spark, [{"sample_date_time": f"{d}T10:00:00"} for d in dates])
+        rows.repartition(2).write.mode("append").parquet(f"{scratch}/measurements.parquet")
+        return [str(r.Date.date()) for r in jobs.stream_latest_results(spark, scratch).collect()]
+
+    archive(spark, ["2020.csv"]).write.parquet(f"{scratch}/archive_files.parquet")
+    assert arrive("2020-01-05", "2020-03-05") == ["2020-03-05"]
+    assert arrive("2020-02-05", "2020-04-05", "2020-01-06") == ["2020-04-05"]
+
+
 def test_byte_order_mark_of_a_latin_file(spark):
     from tidewater.sources.records import record_parse
 

@@ -355,7 +355,7 @@ def stream_latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     base = f"{checkpoint_root(spark)}/stream_latest_results/{key}"
     run_aggregate_stream(
-        spark, data_dir, latest_per_file, f"{base}/checkpoint", f"{base}/latest", file_glob="measurements.parquet"
+        spark, A.table_pattern(data_dir, "measurements"), latest_per_file, f"{base}/checkpoint", f"{base}/latest"
     )
     return current_latest_results(spark, f"{base}/latest", A.read_table(spark, data_dir, "archive_files"))
 

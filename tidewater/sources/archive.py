@@ -21,6 +21,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """A path pattern for the table `name` only, be it one file or a folder: streams take no path of a single file."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def listing_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """File listing of an archive folder on any Hadoop file system: file_name, size_bytes, modified_at.
 

@@ -28,19 +28,19 @@ def counts_per_file(measurements: DataFrame) -> DataFrame:
 
 def run_test_count_stream(
     spark: SparkSession,
-    source_folder: str,
+    source: str,
     checkpoint_dir: str,
     output_dir: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Process every measurement row available now, then stop; rerunning picks up only new files.
 
-    `source_folder` is watched for Parquet files of measurement rows (only names matching
-    `file_glob`, if given).
+    `source`, a folder or a path pattern, is watched for Parquet files of measurement rows (only
+    names matching `file_glob`, if given).
     """
     run_aggregate_stream(
-        spark, source_folder, counts_per_file, checkpoint_dir, output_dir, file_glob, max_files_per_trigger
+        spark, source, counts_per_file, checkpoint_dir, output_dir, file_glob, max_files_per_trigger
     )
 
 
