@@ -134,11 +134,12 @@ def test_streams_read_a_table_of_several_files(spark, scratch):
     def arrive(*dates):
         rows = measurement_rows(spark, [{"sample_date_time": f"{d}T10:00:00"} for d in dates])
         rows.repartition(2).write.mode("append").parquet(f"{scratch}/measurements.parquet")
-        return [str(r.Date.date()) for r in jobs.stream_latest_results(spark, scratch).collect()]
+        latest = jobs.stream_latest_results(spark, scratch).collect()
+        return [r.n for r in jobs.stream_test_counts(spark, scratch).collect()], [str(r.Date.date()) for r in latest]
 
     archive(spark, ["2020.csv"]).write.parquet(f"{scratch}/archive_files.parquet")
-    assert arrive("2020-01-05", "2020-03-05") == ["2020-03-05"]
-    assert arrive("2020-02-05", "2020-04-05", "2020-01-06") == ["2020-04-05"]
+    assert arrive("2020-01-05", "2020-03-05") == ([2], ["2020-03-05"])
+    assert arrive("2020-02-05", "2020-04-05", "2020-01-06") == ([5], ["2020-04-05"])
 
 
 def test_byte_order_mark_of_a_latin_file(spark):

@@ -346,7 +346,7 @@ def stream_test_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     base = f"{checkpoint_root(spark)}/stream_test_counts/{key}"
-    run_test_count_stream(spark, data_dir, f"{base}/checkpoint", f"{base}/counts", file_glob="measurements.parquet")
+    run_test_count_stream(spark, A.table_pattern(data_dir, "measurements"), f"{base}/checkpoint", f"{base}/counts")
     return current_counts(spark, f"{base}/counts", A.read_table(spark, data_dir, "archive_files"))
 
 
