@@ -92,6 +92,13 @@ def test_every_unitless_row_gets_a_prediction_row(spark, odd_dir):
     assert jobs.missing_unit_inference(spark, odd_dir).count() == missing
 
 
+def test_clusters_read_the_rows_once(spark, scratch):
+    sites = [("A", 0.0, 0.0), ("B", 50.0, 0.0), ("C", 90000.0, 0.0)]
+    spark.createDataFrame(sites, "site string, easting double, northing double").write.parquet(f"{scratch}/sites")
+    regions = M.site_position_clustering(spark.read.parquet(f"{scratch}/sites"), k=2)
+    assert regions.inputFiles() == [] and regions.count() == 3
+
+
 def test_clusters_cover_each_site_once(spark, small_dir):
     out = jobs.site_position_clustering(spark, small_dir, k=4)
     assert out.count() == out.select("site").distinct().count()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import parsing as P
 from tidewater.functions import units as U
 from tidewater.functions.parsing import is_finite
+from tidewater.session import compiled_in_parts
 
 
 def _c(name: str) -> Column:
@@ -27,8 +28,10 @@ def site_position_clustering(positions: DataFrame, k: int = 12, seed: int = 7) -
     """Group sites into `k` regions by k-means on their grid positions.
 
     Returns site, easting, northing, cluster, the cluster centre and the site's distance to it (m).
-    Fewer sites than `k` give one cluster per site.
+    Fewer sites than `k` give one cluster per site. The positions are stored first, as every step reads them.
     """
+    with compiled_in_parts(positions.sparkSession):
+        positions = positions.checkpoint()
     n_sites = positions.count()
     k = max(1, min(k, n_sites))
     features = VectorAssembler(inputCols=["easting", "northing"], outputCol="_xy").transform(positions)

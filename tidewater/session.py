@@ -7,6 +7,9 @@ session's `spark.checkpoint.dir` setting; nothing here picks a machine-local fol
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Settings the build relies on: adaptive execution (skew splits, partition coalescing), UTC session
@@ -46,3 +49,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not path:
         raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
     return path.rstrip("/")
+
+
+@contextmanager
+def compiled_in_parts(spark: SparkSession) -> Iterator[None]:
+    """For steps that run within it, let Spark compile long row expressions in parts.
+
+    The JVM leaves methods of more than 8000 bytes of code to its interpreter, and a whole cleaning step compiled
+    as one method is longer than that.
+    """
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "8000")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
