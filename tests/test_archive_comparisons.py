@@ -74,3 +74,12 @@ def test_neighbours_are_other_sites_with_the_same_quantity(spark):
     )
     got = {r.sampling_point: (r["median"], r.neighbours, r.neighbour_median) for r in site_against_neighbours(clean).collect()}
     assert got == {"SITE 1": (2.0, 2, 15.0), "NEAR": (10.0, 2, 11.0), "FAR": (20.0, 2, 6.0), "NONE": (5.0, 0, None)}
+
+
+def test_sites_meet_without_reading_the_rows_again(spark, scratch):
+    columns = "`Sampling Point` string, Easting double, Northing double, Type string, Test string, Unit string, result double, file_year int, line_no long"
+    rows = [(s, e, 0.0, "RIVER", "T", "mg/l", 1.0, 2020, i) for i, (s, e) in enumerate([("A", 0.0), ("B", 50.0), ("C", 90000.0)])]
+    spark.createDataFrame(rows, columns).write.parquet(f"{scratch}/clean")
+    clean = spark.read.parquet(f"{scratch}/clean")
+    found = site_against_neighbours(clean)
+    assert found.inputFiles() == [] and [r.neighbours for r in found.orderBy("sampling_point").collect()] == [1, 1, 0]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import is_finite, single_spaced
 from tidewater.plans import build_sql as S
+from tidewater.session import compiled_in_parts
 
 
 def site_positions(clean_with_grid: DataFrame) -> DataFrame:
@@ -50,16 +51,26 @@ def sites_within_radius(positions: DataFrame, radius_m: float = 1000.0) -> DataF
 def site_against_neighbours(clean_with_grid: DataFrame, radius_m: float = 10000.0) -> DataFrame:
     """Each site's median per type, test and unit beside the median of the medians of the sites around it.
 
-    Labels that differ in white space only are one site. Rows are reduced to one median per site and quantity
-    before sites meet.
+    Labels that differ in white space only are one site. Rows are read once and reduced to one median and the
+    first position per site and quantity, which are stored before sites meet.
     """
     rows = clean_with_grid.withColumn("Sampling Point", single_spaced("`Sampling Point`"))
     quantity = ["Type", "Test", "Unit"]
-    positions = site_positions(rows)
-    medians = (
-        rows.withColumnRenamed("Sampling Point", "site").dropna(subset=["site", "Test", "Unit"])
-        .where(is_finite(F.col("result"))).groupBy("site", *quantity).agg(F.median("result").alias("median"))
-        .join(positions.select("site"), "site", "left_semi")
+    place = F.struct("file_year", "line_no", "Easting", "Northing")
+    levels = (
+        rows.withColumnRenamed("Sampling Point", "site").where("site is not null").groupBy("site", *quantity)
+        .agg(
+            F.median(F.when(is_finite(F.col("result")), F.col("result"))).alias("median"),
+            F.min(F.when(F.col("Easting").isNotNull() & F.col("Northing").isNotNull(), place)).alias("first"),
+        )
+    )
+    with compiled_in_parts(rows.sparkSession):
+        levels = levels.checkpoint()
+    positions = levels.groupBy("site").agg(F.min("first").alias("first")).where("first is not null").select(
+        "site", F.col("first.Easting").alias("easting"), F.col("first.Northing").alias("northing")
+    )
+    medians = levels.where("Test is not null and Unit is not null and median is not null").select("site", *quantity, "median").join(
+        positions.select("site"), "site", "left_semi"
     )
     pairs = sites_within_radius(positions, radius_m)
     both_ways = F.array(*[
