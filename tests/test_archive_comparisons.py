@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.rows import archive, measurement_rows
 from tidewater.operators.correlations import test_correlations as correlate
 from tidewater.operators.slash_dates import slash_date_recovery
@@ -54,6 +56,14 @@ def test_unread_rows_are_same_changed_or_missing(spark):
     assert year_file_differences(rows, archive(spark, ["2020.csv"])).count() == 0
 
 
+def test_only_years_with_an_unread_file_are_compared(spark):
+    changes = [("2019.csv", "no number"), ("2020.csv", "1"), ("2020_b.csv", "1")]
+    rows = measurement_rows(spark, [{"source_file": f, "measurement_uri": uri} for f, uri in changes])
+    read = rows.withColumn("measurement_uri", F.col("measurement_uri").cast("int").cast("string"))  # fails on rows of 2019
+    listing = archive(spark, [f for f, _ in changes])
+    assert [(r.source_file, r.status) for r in year_file_differences(read, listing).collect()] == [("2020_b.csv", "same")]
+
+
 def test_correlations_rank_ties_and_infinite_results(spark):
     values = {"A": [1.0, 2.0, 2.0, float("inf")], "B": [9.0, 5.0, 5.0, 1.0], "C": [3.0, 3.0, 3.0, 3.0]}
     rows = [("S", "RIVER", dt.datetime(2020, 1, day + 1), test, "mg/l", v) for test, vs in values.items() for day, v in enumerate(vs)]

@@ -32,14 +32,16 @@ def year_file_differences(
     """One row per row of an unread file: whether the chosen file has it the same, changed or not at all.
 
     A changed row is held against the row of the chosen file with its identifier that differs in the fewest
-    columns; of equals, the first line. Identifiers name one measurement, so few rows meet under one.
+    columns; of equals, the first line. Identifiers name one measurement, so few rows meet under one. Chosen files
+    of years without an unread file are not read.
     """
     choice = chosen_files(archive_files, years)
     unread = unread_files(archive_files, choice)
     compared = [c for c in measurements.columns if c not in ("source_file", "line_no")]
-    digest = F.md5(F.to_json(F.struct(*compared)).cast("binary"))  # leaves out nulls, so they differ from empty text
+    digest = F.unhex(F.md5(F.to_json(F.struct(*compared)).cast("binary")))  # leaves out nulls, so they differ from empty text
     new = chosen_rows(measurements, unread or choice).where(F.lit(bool(unread))).withColumn("digest", digest)
-    old = chosen_rows(measurements, choice).withColumn("digest", digest)
+    years_compared = {year for year, _ in unread}
+    old = chosen_rows(measurements, [c for c in choice if c[0] in years_compared] or choice).withColumn("digest", digest)
 
     row, uri = ["file_year", "digest"], ["file_year", "measurement_uri"]
     different = new.join(old.select(row), row, "left_anti").select("file_year", "digest", *compared).dropDuplicates(row)
