@@ -5,6 +5,7 @@ import math
 import random
 from statistics import median
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import archive, measurement_rows
@@ -14,6 +15,7 @@ from tidewater.operators.trends import site_trends
 from tidewater.plans import jobs
 from tidewater.plans.build import full_build
 from tidewater.plans.update import KEY_COLUMNS, create_clean_table, kept_rows, read_clean_table, update_clean_table
+from tidewater.session import compiled_in_parts
 from tidewater.sources.bucketed import bucketed_columns, write_in_buckets
 
 
@@ -125,3 +127,12 @@ def test_an_update_leaves_stored_rows_where_they_are(spark, scratch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1  # that of the new rows
+
+
+def test_long_steps_are_compiled_in_parts_only_where_asked(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    with pytest.raises(ZeroDivisionError), compiled_in_parts(spark):
+        assert spark.conf.get(name) == "8000"
+        1 / 0
+    assert spark.conf.get(name) == before != "8000"

@@ -26,6 +26,7 @@ from tidewater import rules
 from tidewater.functions.geo import with_wgs84
 from tidewater.operators import cleaning as C
 from tidewater.plans.build import BuildOptions, CleanBuild
+from tidewater.session import compiled_in_parts
 from tidewater.sources.archive import year_file_selection
 from tidewater.sources.bucketed import bucketed_columns, write_in_buckets
 
@@ -67,7 +68,8 @@ def _write_version(
     """Write the version after `before` from all test counts and the rows that may enter."""
     folder, least = uuid.uuid4().hex, before.min_test_count
     own = f"{path}/{folder}"
-    candidates = candidates.checkpoint()  # cleaned once, read for the part, its keys and the waiting rows
+    with compiled_in_parts(spark):
+        candidates = candidates.checkpoint()  # cleaned once, read for the part, its keys and the waiting rows
     counts.write.parquet(f"{own}/counts")
     entering, waiting = candidates, candidates.limit(0)
     if least > 0:
