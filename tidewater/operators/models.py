@@ -77,7 +77,8 @@ def result_anomaly_scores(clean: DataFrame, min_rows: int = 4, threshold: float
     scored = rows.join(baseline(by_site, "_s"), by_site).join(baseline(by_test, "_t"), by_test)
 
     def usable(prefix: str) -> Column:
-        return (F.col(f"{prefix}_n") > min_rows) & (F.col(f"{prefix}_q")[2] > F.col(f"{prefix}_q")[0])
+        others = F.col(f"{prefix}_n") - is_finite(F.col("result")).cast("int")  # infinite results are not among the counted
+        return (others >= min_rows) & (F.col(f"{prefix}_q")[2] > F.col(f"{prefix}_q")[0])
 
     use_site, use_test = usable("_s"), usable("_t")
     quartiles = F.when(use_site, F.col("_s_q")).when(use_test, F.col("_t_q"))
