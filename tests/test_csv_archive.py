@@ -3,6 +3,7 @@
 import csv
 import os
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -113,3 +114,18 @@ def test_quoted_line_breaks_between_tasks(spark, scratch):
         want = [[None if f in rules.NULL_TOKENS else f for f in row] for row in rows]
         assert [[r.result, r.determinand_definition, r.extra] for r in mine] == want
         assert all(r.easting is None for r in mine)
+
+
+def test_the_jvm_can_compile_the_reading_of_wide_files(spark, scratch, capsys):
+    # It runs methods of more than 8000 bytes of code step by step, several times as slow.
+    columns = [*rules.MEASUREMENT_COLUMNS, *[f"extra_{i}" for i in range(12)]]
+    with open(os.path.join(scratch, "2001.csv"), "w") as fh:
+        fh.write(",".join(columns) + "\n" + ",".join(f"v{i}" for i in range(len(columns))) + "\n")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is known only after a run
+    try:
+        import_csv_folder(spark, scratch).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000, sizes

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.parsing import null_if_token
+
 LATIN1 = "ISO-8859-1"
 #: Stands for no null text, as the field value never occurs; empty fields then stay empty text.
 NO_NULL = "\u0000\u0001"
@@ -34,9 +36,10 @@ def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
     so_far = Window.partitionBy(*split).orderBy(place).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lines = lines.withColumn("_quotes", quotes).withColumn("_odd", (F.sum("_quotes").over(so_far) - F.col("_quotes")) % 2)
+    lines = lines.select("*", quotes.alias("_quotes"), (F.replace("value", F.lit("\r"), F.lit("")) != "").alias("_filled"))
+    lines = lines.withColumn("_odd", (F.sum("_quotes").over(so_far) - F.col("_quotes")) % 2)
 
-    filled = F.rtrim("value", F.lit("\r")) != ""
+    filled = F.col("_filled")
     totals = lines.groupBy(*split).agg(
         (F.sum("_quotes") % 2).alias("_flips"), F.count_if((F.col("_odd") == 0) & filled).alias("_even_lines"),
         F.count_if((F.col("_odd") == 1) & filled).alias("_odd_lines"), F.count_if(~F.is_valid_utf8("value")).alias("_bad"),
@@ -69,18 +72,23 @@ def csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     joined = lines.where("not _whole").groupBy("source_file", F.col("_record").alias("record_no")).agg(
         F.array_join(F.transform(parts, lambda part: part["text"]), "\n").alias("text")
     )
-    return whole.unionByName(joined).withColumn("text", F.regexp_replace("text", "\r\\z", ""))
+    text = F.col("text")
+    without_end = F.when(text.endswith("\r"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+    return whole.unionByName(joined).withColumn("text", without_end)
 
 
 def with_fields(records: DataFrame, text: str, width: int) -> DataFrame:
     """The records with `_fields`, the fields of their text as an array, in place of the text.
 
-    The parser's row goes through a generator, which keeps it from being run anew for every field.
+    Text that stands for a missing value is null. One expression checks all fields: the check written out for
+    each column makes a method too long for the JVM to compile. The parser's row goes through a generator, which
+    keeps it from being run anew for every field.
     """
     schema = ", ".join(f"_f{i} string" for i in range(width))
     others = [c for c in records.columns if c != text]
     parsed = records.select(*others, F.inline(F.array(F.from_csv(F.col(text), schema, CSV_OPTIONS | {"multiLine": "true"}))))
-    return parsed.select(*others, F.array(*[f"_f{i}" for i in range(width)]).alias("_fields"))
+    fields = F.array(*[f"_f{i}" for i in range(width)])
+    return parsed.select(*others, F.transform(fields, lambda field: null_if_token(field)).alias("_fields"))
 
 
 def field_at(position: Column) -> Column:

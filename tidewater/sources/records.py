@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater import rules
-from tidewater.functions.parsing import null_if_token
 from tidewater.sources.csv_records import field_at, with_fields
 
 UTF8 = "UTF-8"
@@ -65,7 +64,7 @@ def record_parse(records: DataFrame, max_fields: int | None = None) -> DataFrame
 
     def field(col: str):
         place = F.col(f"_{col}")
-        return null_if_token(field_at(F.when(place > 0, (place - 1).cast("int"))))
+        return field_at(F.when(place > 0, (place - 1).cast("int")))
 
     return joined.select("file_name", "record_no", *[field(c).alias(c) for c in rules.MEASUREMENT_COLUMNS])
 
